@@ -42,13 +42,21 @@ def build_snapshot(facts: DataFrame, snapshot_date: str | dt.date = DEFAULT_SNAP
     return rollup_facts(facts).withColumn("snapshot_date", _as_date(snapshot_date))
 
 
+def as_snapshot_table_rows(rows: DataFrame) -> DataFrame:
+    """Snapshot rows in the stored table's column order and types."""
+    return rows.select(F.col("date_id").cast("int"), F.col("campaign_id").cast("long"),
+                       F.col("category_id").cast("long"), F.col("merchant_id").cast("long"),
+                       F.col("total_revenue").cast("decimal(28,2)"), F.col("total_conversions").cast("long"),
+                       F.col("snapshot_date").cast("date"))
+
+
 def write_snapshot_partition(snapshot_rows: DataFrame, table_path: str) -> None:
     """Write snapshot rows into a table partitioned by ``snapshot_date``.
 
     Only the partitions present in ``snapshot_rows`` are replaced; other dates stay
     as they are, and writing the same rows again gives the same table.
     """
-    (snapshot_rows.select(*SNAPSHOT_COLUMNS).write.mode("overwrite")
+    (as_snapshot_table_rows(snapshot_rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(table_path))
 
 
@@ -213,3 +221,9 @@ SELECT merchant_id, date_id, snapshot_revenue, fact_revenue, snapshot_revenue -
 FROM both_sides
 WHERE snapshot_revenue <> fact_revenue OR snapshot_conversions <> fact_conversions
 """
+
+REFRESH_SNAPSHOT_PARTITION_SQL = """
+SELECT date_id, campaign_id, category_id, merchant_id, total_revenue, total_conversions, snapshot_date
+FROM conversion_snapshot WHERE snapshot_date <> DATE '2025-12-11'
+UNION ALL
+""" + BUILD_SNAPSHOT_SQL
