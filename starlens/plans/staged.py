@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators import keyed_table
+from starlens.operators.dedupe import latest_per_key
 from starlens.plans import conversions, snapshots
 from starlens.plans.jobs import category_campaign_line
 from starlens.session import read_marker, rename_path, work_folder, write_marker
@@ -99,6 +101,36 @@ def build_snapshot_table(spark: SparkSession, facts: DataFrame, table_path: str,
                                                                    .cast("date"))
 
 
+def ingest_day(ts_col: str = "ingest_ts"):
+    """``yyyyMMdd`` key of the UTC calendar day of a timestamp, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_format(day, "yyyyMMdd").cast("int")
+
+
+def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: str, batch_col: str = "batch") -> DataFrame:
+    """Merge arrival batches, in batch order, into a keyed conversion table; returns the table.
+
+    ``arrivals`` carries a ``batch_col`` (for example the ingest day). Batches up to
+    the last one recorded as merged are skipped; the rest are merged in one job,
+    each as its own partition of the keyed table, so merging a batch twice changes
+    nothing. A row replaces the stored version of its id when its ``ingest_ts`` is
+    greater or equal (a later batch wins a tie); within a batch the greatest
+    ``ingest_ts`` wins. The last merged batch is recorded afterwards, so a restart
+    resumes after it.
+    """
+    progress = f"{target}/_last_merged_batch"
+    last = read_marker(spark, progress)
+    pending = arrivals if last is None else arrivals.where(F.col(batch_col) > F.lit(int(last)))
+    newest = pending.agg(F.max(batch_col).alias("b")).first()["b"]
+    if newest is not None:
+        latest = latest_per_key(pending, ["conversion_id", batch_col], "ingest_ts")
+        versions = latest.withColumnRenamed(batch_col, keyed_table.BATCH)
+        (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(keyed_table.BATCH).parquet(f"{target}/versions"))
+        write_marker(spark, progress, str(int(newest)))
+    return keyed_table.read_latest(spark, f"{target}/versions", "conversion_id", "ingest_ts")
+
+
 # ------------------------------------------------------------ table-reading jobs
 
 
@@ -127,6 +159,17 @@ def run_refresh_snapshot_partition(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.refresh_snapshot_partition(spark, read_table(spark, base, "conversion_facts"), table)
 
 
+def run_upsert_conversion_facts(spark: SparkSession, base: str) -> DataFrame:
+    facts = read_table(spark, base, "conversion_facts")
+    arrivals = facts.withColumn("batch", ingest_day())
+    merged = merge_conversion_batches(spark, arrivals, work_folder(spark, "conversion-table"))
+    return merged.select(*facts.columns)
+
+
+def run_write_deduplicated_facts(spark: SparkSession, base: str) -> DataFrame:
+    return write_deduplicated_facts(read_table(spark, base, "conversion_facts"), work_folder(spark, "conversions"))
+
+
 def run_build_snapshot_table(spark: SparkSession, base: str) -> DataFrame:
     return build_snapshot_table(spark, read_table(spark, base, "conversion_facts"), work_folder(spark, "snapshot"))
 

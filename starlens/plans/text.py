@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.text import WORD_ALPHABET, clean_words, is_blank, raw_tokens
+from starlens.operators.sketches import frequent_items
 from starlens.operators.topk import checked_k, top_k, top_k_per_group
 from starlens.tables import read_table
 
@@ -109,6 +110,18 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words.rollup("file_name").agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 
+def approx_top_k_words(lines: DataFrame, eps: float = 0.0001) -> DataFrame:
+    """Frequent raw tokens with estimated counts, in memory bounded by ``1 / eps`` counters.
+
+    Every token seen more than ``eps * N`` times (``N`` tokens in all) is returned,
+    with an estimate between its true count minus ``eps * N`` and its true count.
+    """
+    k = max(int(round(1 / eps)) - 1, 1)
+    tokens = lines.select(F.explode(raw_tokens("line")).alias("word"))
+    found = frequent_items(tokens, "word", k)
+    return found.select(F.col("item").alias("word"), "estimated_count")
+
+
 # ------------------------------------------------------------ table-reading jobs
 
 
@@ -152,6 +165,10 @@ def run_approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     return approx_distinct_words(_lines(spark, base))
 
 
+def run_approx_top_k_words(spark: SparkSession, base: str) -> DataFrame:
+    return approx_top_k_words(_lines(spark, base))
+
+
 
 # ------------------------------------------------------ reference SQL (DuckDB)
 
