@@ -198,7 +198,7 @@ def read_landed_lines(spark: SparkSession, folder: str, feed: str | None = None)
     are per file; landing files are drop-sized, and many files spread over tasks.
     A trailing newline does not make an extra line; ``\\r`` line ends are removed.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(folder)
              .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
     body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line"))

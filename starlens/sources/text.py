@@ -23,7 +23,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole and split into lines, so a single file must fit in a
     task's memory; many files spread over many tasks.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
              .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
     body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line"))

@@ -1,8 +1,9 @@
 """Streaming sources over landing folders.
 
-Files are picked up as they appear; ``max_files`` bounds how many a micro-batch
-takes, which bounds the work of each batch. Schemas are explicit: a streaming file
-source never infers them.
+Files are picked up as they appear, in sub-folders too; ``max_files`` bounds how
+many a micro-batch takes, which bounds the work of each batch. Schemas are
+explicit: a streaming file source never infers them, and folder names are never
+read as extra columns.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from starlens import schemas
 def conversion_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     """Conversion rows from Parquet files landing under ``landing``."""
     return (spark.readStream.schema(schemas.CONVERSION_FACTS).option("maxFilesPerTrigger", max_files)
-            .parquet(landing))
+            .option("recursiveFileLookup", True).parquet(landing))
 
 
 def text_line_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     """Corpus lines (``line_id``, ``file_name``, ``line_no``, ``line``) from Parquet files."""
-    return spark.readStream.schema(schemas.TEXT_LINES).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return (spark.readStream.schema(schemas.TEXT_LINES).option("maxFilesPerTrigger", max_files)
+            .option("recursiveFileLookup", True).parquet(landing))
 
 
 def landed_file_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
