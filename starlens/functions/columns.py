@@ -58,3 +58,22 @@ def plain_decimal(c: Column | str, scale: int = 2) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, null when the denominator is 0 or null."""
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
+
+
+def strip_control(c: Column | str) -> Column:
+    """Remove characters up to U+0020 (spaces, tabs, line breaks, control characters) from both ends.
+
+    ``F.trim`` removes spaces only.
+    """
+    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+
+
+def strip_prefix(c: Column | str, prefix: str) -> Column:
+    """The text without a leading ``prefix``; text without it is unchanged."""
+    text = _col(c)
+    return F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
+
+
+def join_leading(parts: Column, sep: str) -> Column:
+    """All elements of an array but the last, joined with ``sep``."""
+    return F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), sep)

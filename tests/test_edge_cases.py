@@ -270,3 +270,13 @@ def test_blank_lines_add_nothing_to_word_counts(spark, scratch_dir):
     write_text(folder, "a.txt", "alpha beta\n\n   \nalpha\n")
     counts = {r.word: r.word_count for r in text.word_counts(scan_text_lines(spark, folder), 1).collect()}
     assert counts == {"alpha": 2, "beta": 1}
+
+
+def test_text_helpers(spark):
+    from starlens.functions.columns import join_leading, plain_decimal, strip_control, strip_prefix
+
+    df = spark.createDataFrame([("\t x y \n", "C:name", "a|b|c", Decimal("-12.5"))],
+                               "s string, t string, k string, d decimal(18,2)")
+    row = df.select(strip_control("s").alias("s"), strip_prefix("t", "C:").alias("t"),
+                    join_leading(F.split("k", "[|]"), "|").alias("k"), plain_decimal("d").alias("d")).first()
+    assert tuple(row) == ("x y", "name", "a|b", "-12.50")
