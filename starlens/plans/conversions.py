@@ -91,26 +91,52 @@ def merchant_revenue_report(facts: DataFrame, merchants: DataFrame, lo: int | No
     """Revenue per merchant name and country for facts dated in ``[lo, hi]``.
 
     Merchants sharing a name and country merge into one row. The date filter is
-    applied to the facts before the join, so it reaches the Parquet scan.
+    applied to the facts before anything else, so it reaches the Parquet scan; the
+    facts are then summed per merchant id (partially, before the shuffle), and only
+    one row per merchant meets the dimension. Summing per id first and per name after
+    gives the bag-join result: each matching dimension row takes the id's whole sum.
     """
-    in_range = filter_date_range(facts, lo, hi)
-    return revenue_by_merchant_name(join_conversion_merchant(in_range, merchants))
+    per_id = (filter_date_range(facts, lo, hi).groupBy("merchant_id")
+              .agg(F.sum("conversion_value").alias("revenue")))
+    dim = merchants.select("merchant_id", "merchant_name", "country")
+    joined = join_dimension(per_id, dim, "merchant_id")
+    return joined.groupBy("merchant_name", "country").agg(F.sum("revenue").alias("total_revenue"))
 
 
 def category_campaign_report(facts: DataFrame, categories: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Revenue and joined-row count per category name and campaign name."""
-    rows = join_conversion_category_campaign(join_conversion_category(facts, categories), campaigns)
-    return rows.groupBy("category_name", "campaign_name").agg(
-        F.sum("conversion_value").alias("total_revenue"),
-        F.count(F.lit(1)).alias("conversion_count"))
+    """Revenue and joined-row count per category name and campaign name.
+
+    Facts are first reduced to one row per (category id, campaign id) with their sum
+    and row count; the two dimension joins then run on those few rows. A campaign id
+    exported twice multiplies its sums and counts, as the row-level bag join would.
+    """
+    per_ids = facts.groupBy("category_id", "campaign_id").agg(
+        F.sum("conversion_value").alias("revenue"), F.count(F.lit(1)).alias("rows"))
+    with_category = join_dimension(per_ids, categories.select("category_id", "category_name"), "category_id")
+    joined = join_dimension(with_category, campaigns.select("campaign_id", "campaign_name"), "campaign_id")
+    return joined.groupBy("category_name", "campaign_name").agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("rows").cast("long").alias("conversion_count"))
+
+
+def _per_user(facts: DataFrame) -> DataFrame:
+    """One row per non-null user id with the sum of its values (partial aggregation before the shuffle)."""
+    return (facts.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.sum("conversion_value").alias("revenue")))
 
 
 def cohort_country_report(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct converting users and their revenue per user country and cohort month."""
-    rows = join_conversion_user(facts, users)
-    return rows.groupBy("country", "cohort_month").agg(
+    """Distinct converting users and their revenue per user country and cohort month.
+
+    Facts are summed per user before the join, so the join and the distinct count
+    handle one row per user instead of one per event; a user exported twice still
+    contributes once per dimension row.
+    """
+    dim = users.select("user_id", "cohort_month", "country")
+    joined = _per_user(facts).join(dim, "user_id")
+    return joined.groupBy("country", "cohort_month").agg(
         F.count_distinct("user_id").alias("distinct_users"),
-        F.sum("conversion_value").alias("total_revenue"))
+        F.sum("revenue").alias("total_revenue"))
 
 
 def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -119,10 +145,11 @@ def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, rsd: flo
     The sketch is merged across partitions, so memory per group stays fixed however
     many users a group holds.
     """
-    rows = join_conversion_user(facts, users)
-    return rows.groupBy("country", "cohort_month").agg(
+    dim = users.select("user_id", "cohort_month", "country")
+    joined = _per_user(facts).join(dim, "user_id")
+    return joined.groupBy("country", "cohort_month").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"),
-        F.sum("conversion_value").alias("total_revenue"))
+        F.sum("revenue").alias("total_revenue"))
 
 
 def top_merchants_by_revenue(facts: DataFrame, merchants: DataFrame, lo: int | None = 20250101,
@@ -138,14 +165,18 @@ def top_merchants_by_revenue(facts: DataFrame, merchants: DataFrame, lo: int | N
 
 
 def revenue_by_country_month(facts: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Monthly revenue, rows and distinct merchants per merchant country."""
-    rows = join_dimension(facts.select("merchant_id", "date_id", "conversion_value"),
-                          merchants.select("merchant_id", "country"), "merchant_id")
-    return (rows.withColumn("month", month_of_key("date_id"))
-            .groupBy("country", "month")
-            .agg(F.sum("conversion_value").alias("revenue"),
-                 F.count(F.lit(1)).alias("conversions"),
-                 F.count_distinct("merchant_id").alias("merchants")))
+    """Monthly revenue, rows and distinct merchants per merchant country.
+
+    Facts are summed per (merchant, month) first; the join and the distinct count
+    then see one row per merchant and month.
+    """
+    per = (facts.withColumn("month", month_of_key("date_id")).groupBy("merchant_id", "month")
+           .agg(F.sum("conversion_value").alias("revenue"), F.count(F.lit(1)).alias("rows")))
+    rows = join_dimension(per, merchants.select("merchant_id", "country"), "merchant_id")
+    return rows.groupBy("country", "month").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("rows").cast("long").alias("conversions"),
+        F.count_distinct("merchant_id").alias("merchants"))
 
 
 FUNNEL_STEPS = ("PAGE_VISIT", "ADD_TO_CART", "CHECKOUT", "PURCHASE")
@@ -198,15 +229,17 @@ def user_cohorts(users: DataFrame) -> DataFrame:
 
 
 def cohort_monthly_activity(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Retention grid: distinct active users per signup cohort and month offset."""
+    """Retention grid: distinct active users per signup cohort and month offset.
+
+    Facts are reduced to distinct (user, month) pairs before they meet the
+    one-row-per-user cohort table, so each pair is counted once.
+    """
     cohorts = user_cohorts(users)
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    activity = (facts.select("user_id", "date_id").where(F.col("user_id").isNotNull())
-                .join(cohorts, "user_id")
-                .withColumn("month_offset",
-                            (month_index(date_from_key("date_id")) - F.col("__cohort_index")).cast("int"))
-                .select("cohort_month", "month_offset", "user_id")
-                .distinct()
+    active = (facts.where(F.col("user_id").isNotNull())
+              .select("user_id", month_index(date_from_key("date_id")).alias("__month")).distinct())
+    activity = (active.join(cohorts, "user_id")
+                .withColumn("month_offset", (F.col("__month") - F.col("__cohort_index")).cast("int"))
                 .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_users")))
     return activity.join(sizes, "cohort_month").select("cohort_month", "month_offset", "active_users",
                                                         "cohort_size")
@@ -268,14 +301,22 @@ def merchant_namesakes(merchants: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- deduplicated facts
 
 
-def dedupe_conversion_facts(facts: DataFrame) -> DataFrame:
-    """Current state of each conversion: the latest arrival (greatest ``ingest_ts``) per id."""
+def dedupe_conversion_facts(facts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current state of each conversion: the latest arrival (greatest ``ingest_ts``) per id.
+
+    ``columns`` narrows the result (and the shuffle) to what a caller needs; the id
+    and ``ingest_ts`` are always kept.
+    """
+    if columns is not None:
+        keep = ["conversion_id"] + [c for c in facts.columns if c in columns and c not in ("conversion_id",
+                                                                                          "ingest_ts")]
+        facts = facts.select(*keep, "ingest_ts")
     return latest_per_key(facts, "conversion_id", "ingest_ts")
 
 
 def daily_merchant_revenue(facts: DataFrame) -> DataFrame:
     """Revenue, rows and distinct users per merchant and day over deduplicated facts."""
-    current = dedupe_conversion_facts(facts)
+    current = dedupe_conversion_facts(facts, ["merchant_id", "date_id", "conversion_value", "user_id"])
     return current.groupBy("merchant_id", "date_id").agg(
         F.sum("conversion_value").alias("revenue"),
         F.count(F.lit(1)).alias("conversions"),

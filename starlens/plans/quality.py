@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.plans.conversions import (join_conversion_category, join_conversion_category_campaign,
-                                        join_conversion_merchant, join_conversion_user)
+from starlens.operators.joins import join_dimension
 from starlens.tables import read_table
 
 # Each dimension and the fact column that references its first column.
@@ -33,16 +32,17 @@ def dimension_key_duplicates(dims: dict[str, DataFrame]) -> DataFrame:
 def orphan_fact_keys(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose key is null or matches no dimension row, per key kind and value.
 
-    A left anti join keeps exactly those rows (a null key never matches). The
-    fact rows are reduced per key value before anything else.
+    Facts are first summed per key value (partially, before the shuffle), then a
+    left anti join against the dimension's keys keeps the values with no match (a
+    null key never matches).
     """
     parts = []
     for name, key in DIMENSION_KEYS:
-        keys = dims[name].select(key).distinct()
-        orphans = facts.select(key, "conversion_value").join(keys, key, "left_anti")
-        parts.append(orphans.groupBy(F.col(key).alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("conversion_value").alias("fact_revenue"))
-                     .select(F.lit(key).alias("key_kind"), "key_value", "fact_rows", "fact_revenue"))
+        per_value = facts.groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"),
+                                          F.sum("conversion_value").alias("fact_revenue"))
+        orphans = per_value.join(dims[name].select(key), key, "left_anti")
+        parts.append(orphans.select(F.lit(key).alias("key_kind"), F.col(key).alias("key_value"), "fact_rows",
+                                    "fact_revenue"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -54,21 +54,28 @@ def cross_report_totals(facts: DataFrame, merchants: DataFrame, categories: Data
     """Grand totals of the merchant, category-campaign, cohort and snapshot reports beside the facts'.
 
     Each report contributes its joined row count and revenue; ``revenue_gap`` is its
-    revenue minus the facts'. The five one-row totals are combined with a window
-    over five rows, so no join is needed.
+    revenue minus the facts'. Facts are summed per join key before each join, so
+    fan-out from a repeated dimension key is counted exactly without joining every
+    fact row. The five one-row totals are combined with a window over five rows.
     """
-    def total(name: str, rows: DataFrame, value: str) -> DataFrame:
-        return rows.agg(F.count(F.lit(1)).alias("joined_rows"),
-                        F.sum(value).cast("decimal(28,2)").alias("total_revenue")) \
-            .select(F.lit(name).alias("report"), "joined_rows", "total_revenue")
-
-    cc_rows = join_conversion_category_campaign(join_conversion_category(facts, categories), campaigns)
+    def per(keys: list[str]) -> DataFrame:
+        return facts.groupBy(*keys).agg(F.sum("conversion_value").alias("revenue"),
+                                        F.count(F.lit(1)).alias("rows"))
+
+    def total(name: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.sum("rows").cast("long").alias("joined_rows"),
+                        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")) \
+            .select(F.lit(name).alias("report"), F.coalesce("joined_rows", F.lit(0).cast("long"))
+                    .alias("joined_rows"), "total_revenue")
+
+    cc = join_dimension(join_dimension(per(["category_id", "campaign_id"]), categories.select("category_id"),
+                                       "category_id"), campaigns.select("campaign_id"), "campaign_id")
     parts = [
-        total("facts", facts, "conversion_value"),
-        total("merchant", join_conversion_merchant(facts, merchants), "conversion_value"),
-        total("category_campaign", cc_rows, "conversion_value"),
-        total("cohort", join_conversion_user(facts, users), "conversion_value"),
-        total("snapshot", snapshot, "total_revenue"),
+        total("facts", per([])),
+        total("merchant", join_dimension(per(["merchant_id"]), merchants.select("merchant_id"), "merchant_id")),
+        total("category_campaign", cc),
+        total("cohort", per(["user_id"]).join(users.select("user_id"), "user_id")),
+        total("snapshot", snapshot.select(F.col("total_revenue").alias("revenue"), F.lit(1).alias("rows"))),
     ]
     out = parts[0]
     for p in parts[1:]:

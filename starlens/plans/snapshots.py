@@ -115,7 +115,8 @@ def reconcile_snapshot_with_facts(snapshot: DataFrame, facts: DataFrame) -> Data
     snap = latest_snapshot_rows(snapshot).groupBy("merchant_id", "date_id").agg(
         F.sum("total_revenue").alias("snapshot_revenue"),
         F.sum("total_conversions").alias("snapshot_conversions"))
-    fact = dedupe_conversion_facts(facts).groupBy("merchant_id", "date_id").agg(
+    current = dedupe_conversion_facts(facts, ["merchant_id", "date_id", "conversion_value"])
+    fact = current.groupBy("merchant_id", "date_id").agg(
         F.sum("conversion_value").alias("fact_revenue"),
         F.count(F.lit(1)).alias("fact_conversions"))
     both = snap.join(fact, ["merchant_id", "date_id"], "full_outer")

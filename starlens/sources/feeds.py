@@ -92,9 +92,11 @@ def _classify(lines: DataFrame, header_name: str, n_fields: int, typed: dict[str
     ``typed`` expressions read the split line through ``_at``; ``valid`` are the
     conditions (over the typed columns) that an accepted line must meet.
     """
-    out = lines.withColumn("__fields", F.split(F.col("line"), ",", -1))
-    for name, expr in typed.items():
-        out = out.withColumn(name, expr)
+    # The split is produced by a generator (one element per line) so that filters on
+    # the typed columns, which Catalyst pushes down, read the split fields instead of
+    # splitting the line again for every field they test.
+    split = lines.select("*", F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("__fields"))
+    typed_rows = split.select("*", *[expr.alias(name) for name, expr in typed.items()])
     blank = F.col("line").rlike("^[ \\t\\n\\r\\f\\x0B]*$")
     header = F.coalesce(F.upper(F.trim(_at(0))) == F.lit(header_name), F.lit(False))
     wrong_count = F.size(F.col("__fields")) != F.lit(n_fields)
@@ -102,10 +104,9 @@ def _classify(lines: DataFrame, header_name: str, n_fields: int, typed: dict[str
     for cond in valid:
         ok = ok & F.coalesce(cond, F.lit(False))
     status = F.when(blank | header, "skipped").when(wrong_count | ~ok, "rejected").otherwise("accepted")
-    reason = F.when(wrong_count, "field_count").otherwise("bad_value")
-    return (out.withColumn("status", status)
-            .withColumn("reason", F.when(F.col("status") == "rejected", reason))
-            .drop("__fields"))
+    reason = F.when(~(blank | header) & wrong_count, "field_count").when(~(blank | header) & ~ok, "bad_value")
+    return typed_rows.select(*[c for c in typed_rows.columns if c != "__fields"], status.alias("status"),
+                             reason.alias("reason"))
 
 
 def classify_conversion_lines(lines: DataFrame) -> DataFrame:
