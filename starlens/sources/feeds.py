@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlens.sources.text import scan_numbered_lines
+
 INTEGER = "^-?[0-9]+$"
 WHOLE_OR_CENTS = "^-?[0-9]+([.][0-9]{1,2})?$"
 CENTS = "^[0-9]{1,2}$"
@@ -193,19 +195,13 @@ def feed_rejects(feed_lines: DataFrame) -> DataFrame:
 
 
 def read_landed_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """Lines of every file under ``folder`` with ``file_name`` and 1-based ``line_no``.
+    """Lines of every file under ``folder`` with ``file_name`` and 1-based per-file ``line_no``.
 
-    Each file is read whole (``wholetext``) and split into lines, because line numbers
-    are per file; landing files are drop-sized, and many files spread over tasks.
-    A trailing newline does not make an extra line; ``\\r`` line ends are removed.
+    Files are read in splits, so a very large landed file is spread over many tasks.
     """
-    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(folder)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
-    body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line"))
-    out = lines.select(F.lit(None).cast("bigint").alias("line_id"), F.lit(feed).cast("string").alias("feed"),
-                       "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    return out
+    lines = scan_numbered_lines(spark, folder)
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.lit(feed).cast("string").alias("feed"),
+                        "file_name", "line_no", "line")
 
 
 def ingest_conversion_folder(spark: SparkSession, landing: str, output: str) -> dict[str, str]:

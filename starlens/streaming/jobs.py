@@ -25,6 +25,7 @@ from starlens.operators.keyed_table import BATCH, read_batches, read_latest, res
 from starlens.plans.snapshots import SNAPSHOT_KEYS
 from starlens.session import path_exists
 from starlens.sources.feeds import accepted_conversions, classify_conversion_lines, rejected_lines
+from starlens.sources.text import number_lines
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -165,19 +166,19 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- feed ingest
 
 
-def start_feed_ingest(file_stream: DataFrame, accepted_sink: str, rejected_sink: str, checkpoint: str,
+def start_feed_ingest(line_stream: DataFrame, accepted_sink: str, rejected_sink: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Parse landed conversion files as they appear, quarantining invalid lines.
 
-    ``file_stream`` has one row per file (``file_name``, ``value``), see
-    :func:`starlens.streaming.sources.landed_file_stream`. The checkpoint lists the
-    files of each micro-batch, so each file is parsed once, even across restarts.
+    ``line_stream`` comes from :func:`starlens.streaming.sources.landed_line_stream`.
+    The checkpoint lists the files of each micro-batch, so each file is parsed once,
+    even across restarts, and a replayed batch replaces its own output.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
-        lines = batch.select("file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("pos", "line")).select(
+        read_order = batch.withColumn("__seq", F.monotonically_increasing_id())
+        lines = number_lines(read_order).select(
             F.lit(None).cast("bigint").alias("line_id"), F.lit("conversions").alias("feed"), "file_name",
-            (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+            "line_no", "line")
         classified = classify_conversion_lines(lines).persist()
         try:
             write_batch(accepted_conversions(classified), accepted_sink, batch_id)
@@ -185,7 +186,7 @@ def start_feed_ingest(file_stream: DataFrame, accepted_sink: str, rejected_sink:
         finally:
             classified.unpersist()
 
-    return _start(file_stream, checkpoint, trigger, ingest)
+    return _start(line_stream, checkpoint, trigger, ingest)
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:

@@ -26,8 +26,13 @@ def text_line_stream(spark: SparkSession, landing: str, max_files: int = 1) -> D
             .option("recursiveFileLookup", True).parquet(landing))
 
 
-def landed_file_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    """One row per landed text file: ``file_name`` (its path) and ``value`` (its whole text)."""
-    files = (spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", max_files)
+def landed_line_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+    """Lines of text files landing under ``landing``: ``file_name``, split offset ``__block`` and ``line``.
+
+    A file always falls into a single micro-batch, so per-file line numbers can be
+    computed inside each batch (see :func:`starlens.sources.text.number_lines`).
+    """
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files)
              .option("recursiveFileLookup", True).load(landing))
-    return files.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("__block"), F.col("value").alias("line"))

@@ -280,3 +280,44 @@ def test_text_helpers(spark):
     row = df.select(strip_control("s").alias("s"), strip_prefix("t", "C:").alias("t"),
                     join_leading(F.split("k", "[|]"), "|").alias("k"), plain_decimal("d").alias("d")).first()
     assert tuple(row) == ("x y", "name", "a|b", "-12.50")
+
+
+def test_line_numbers_run_across_input_splits(spark, scratch_dir):
+    from starlens.sources.text import scan_numbered_lines
+
+    folder = os.path.join(scratch_dir, "big")
+    write_text(folder, "a.txt", "".join(f"line {i:05d} of the first file\n" for i in range(1, 3001)))
+    write_text(folder, "b.txt", "only line\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = scan_numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    first = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("a.txt"))
+    assert first == [(i, f"line {i:05d} of the first file") for i in range(1, 3001)]
+    assert [(r.line_no, r.line) for r in rows if r.file_name.endswith("b.txt")] == [(1, "only line")]
+
+
+def test_sessions_cross_hour_and_day_edges(spark):
+    from starlens.plans.analytics import sessionize_user_events
+
+    start = dt.datetime(2025, 3, 1, 22, 50)
+    gaps_minutes = [0, 20, 20, 20, 20, 30, 31, 5, 600, 1]   # made-up event gaps
+    rows, t = [], start
+    for i, gap in enumerate(gaps_minutes):
+        t = t + dt.timedelta(minutes=gap)
+        rows.append(fact(i + 1, user=9, event=t, ingest=t, kind="purchase" if i % 3 == 0 else "PAGE_VISIT"))
+    facts = spark.createDataFrame(rows, FACT_DDL)
+    got = sorted((r.session_start, r.session_end, r.events, r.purchases) for r in
+                 sessionize_user_events(facts).collect())
+    times = [r[11] for r in rows]
+    sessions, current = [], [0]
+    for i in range(1, len(times)):
+        if (times[i] - times[i - 1]) > dt.timedelta(minutes=30):
+            sessions.append(current)
+            current = []
+        current.append(i)
+    sessions.append(current)
+    expected = sorted((times[s[0]], times[s[-1]], len(s), sum(1 for i in s if i % 3 == 0)) for s in sessions)
+    assert got == expected and len(expected) == 4
