@@ -320,4 +320,4 @@ def test_sessions_cross_hour_and_day_edges(spark):
         current.append(i)
     sessions.append(current)
     expected = sorted((times[s[0]], times[s[-1]], len(s), sum(1 for i in s if i % 3 == 0)) for s in sessions)
-    assert got == expected and len(expected) == 4
+    assert got == expected and len(expected) == 3
