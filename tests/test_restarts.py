@@ -144,3 +144,37 @@ def test_streaming_snapshot_and_alerts_match_the_batch_results(spark, scratch_di
     query.stop()
     expected = sorted(tuple(r) for r in jobs.late_arrivals(facts).collect())
     assert expected and sorted(tuple(r) for r in jobs.read_alerts(spark, alerts).collect()) == expected
+
+
+def test_hourly_counts_close_hours_and_drop_rows_behind_the_watermark(spark, scratch_dir):
+    base = dt.datetime(2025, 6, 1, 0, 0)
+    rows = []
+    for i in range(12):                       # made-up events, one every 30 minutes, arriving on time
+        t = base + dt.timedelta(minutes=30 * i)
+        rows.append(fact(i + 1, campaign=1, event=t, ingest=t))
+    late_t = base + dt.timedelta(minutes=10)  # an event for the first hour arriving after it closed
+    rows.append(fact(99, campaign=1, event=late_t, ingest=base + dt.timedelta(hours=6)))
+    facts = spark.createDataFrame(rows, FACT_DDL)
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, facts, landing, 13)
+    sink = os.path.join(scratch_dir, "hourly")
+    query = jobs.start_hourly_counts(sources.conversion_stream(spark, landing), sink, os.path.join(scratch_dir, "ck"),
+                                     lateness="1 hour")
+    query.awaitTermination()
+    query.stop()
+    got = {r.hour_start: r.events for r in spark.read.parquet(sink).collect()}
+    # Hours 00..03 are closed by the watermark (latest event 05:30 minus one hour); the late row is dropped.
+    assert got == {base + dt.timedelta(hours=h): 2 for h in range(4)}
+
+
+def test_exported_category_campaign_lines_read_back_to_the_report(spark, sf001):
+    from starlens.plans import staged
+
+    lines = staged.run_export_category_campaign_lines(spark, sf001).collect()
+    back = set()
+    for row in lines:
+        key, measures = row.line.split("\t", 1)
+        category, campaign = key.split("|", 1)
+        revenue, count = [m.split("=", 1)[1] for m in measures.split("\t")]
+        back.add((category, campaign, None if revenue == "null" else Decimal(revenue), int(count)))
+    assert back == {tuple(r) for r in conversions.run_category_campaign_report(spark, sf001).collect()}
