@@ -4,7 +4,8 @@ Every job writes into a folder that must not exist yet (a run folder named with
 the start time, or an explicit new folder), so a rerun never overwrites an earlier
 result. Inputs are read with explicit schemas. Run one from the command line::
 
-    python -m starlens.plans.jobs merchant-report --facts F --merchants M --out OUT/merchant- --lo 20251201 --hi 20251207
+    python -m starlens.plans.jobs merchant-report --facts F --merchants M \\
+        --out OUT/merchant- --lo 20251201 --hi 20251207
 """
 
 from __future__ import annotations

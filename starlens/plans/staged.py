@@ -107,7 +107,8 @@ def ingest_day(ts_col: str = "ingest_ts"):
     return F.date_format(day, "yyyyMMdd").cast("int")
 
 
-def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: str, batch_col: str = "batch") -> DataFrame:
+def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: str,
+                             batch_col: str = "batch") -> DataFrame:
     """Merge arrival batches, in batch order, into a keyed conversion table; returns the table.
 
     ``arrivals`` carries a ``batch_col`` (for example the ingest day). Batches up to

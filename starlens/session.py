@@ -69,11 +69,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -114,14 +109,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a path this library created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically rename a folder (a single metadata operation on HDFS-like stores)."""
     jvm = spark.sparkContext._jvm
@@ -135,6 +122,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 __all__ = [
-    "RECOMMENDED_CONF", "build_session", "checkpoint_root", "work_folder", "local_path",
-    "path_exists", "write_marker", "read_marker", "delete_path", "rename_path",
+    "RECOMMENDED_CONF", "build_session", "checkpoint_root", "work_folder", "path_exists", "write_marker",
+    "read_marker", "rename_path",
 ]
