@@ -20,6 +20,8 @@ def sort_with_position(df: DataFrame, order: list[Column], position_col: str = "
                        num_partitions: int | None = None) -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``position`` column, in position order.
 
+    No second global sort is needed: see the end of the function.
+
     ``order`` should be a total order (include a unique tie-break) for positions to
     be reproducible; rows equal on every ordering key are adjacent either way.
     """
@@ -40,4 +42,7 @@ def sort_with_position(df: DataFrame, order: list[Column], position_col: str = "
     positioned = (tagged.join(F.broadcast(offsets), part_id == F.col("__part"))
                   .withColumn(position_col, (F.col("__offset") + local_index + 1).cast("long"))
                   .drop("__mid", "__part", "__offset"))
-    return positioned.orderBy(position_col)
+    # Partition i of the range partitioning holds the i-th range and the broadcast
+    # join keeps it in place, so a sort inside each partition is enough: reading the
+    # partitions (or the written part files) in order yields positions 1, 2, 3, ...
+    return positioned.sortWithinPartitions(position_col)

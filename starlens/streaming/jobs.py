@@ -79,8 +79,9 @@ def start_merchant_daily_revenue(stream: DataFrame, state_table: str, deltas_tab
         cols = ["conversion_id", "merchant_id", "date_id", "conversion_value", "ingest_ts"]
         incoming = latest_per_key(batch.select(*cols), "conversion_id", "ingest_ts")
         if path_exists(spark, state_table):
-            previous = read_latest(spark, state_table, "conversion_id", "ingest_ts", before=batch_id)
-            previous = previous.join(incoming.select("conversion_id"), "conversion_id", "left_semi")
+            seen = read_batches(spark, state_table, before=batch_id).join(
+                incoming.select("conversion_id"), "conversion_id", "left_semi")
+            previous = resolve_latest(seen, "conversion_id", "ingest_ts")
         else:
             previous = incoming.limit(0)
         prev = previous.select(*[F.col(c).alias(f"prev_{c}") if c != "conversion_id" else F.col(c) for c in cols])

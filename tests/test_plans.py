@@ -41,3 +41,19 @@ def test_word_counts_aggregate_before_the_shuffle(spark, sf001):
 def test_top_k_does_not_sort_everything(spark, sf001):
     plan = plan_of(text.run_top_k_words(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_sorted_lines_come_out_in_position_order(spark, sf001, tmp_path):
+    df = retail.run_sort_order_lines_by_sales_desc(spark, sf001)
+    rows = df.collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert all((a.sales, -a.row_id) >= (b.sales, -b.row_id) for a, b in zip(rows, rows[1:]))
+    out = str(tmp_path / "sorted")
+    df.write.parquet(out)
+    import glob
+
+    import pyarrow.parquet as pq
+    positions = []
+    for path in sorted(glob.glob(f"{out}/part-*.parquet")):
+        positions.extend(pq.read_table(path).column("position").to_pylist())
+    assert positions == list(range(1, len(rows) + 1))
