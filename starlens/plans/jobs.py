@@ -169,6 +169,9 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("snapshot-revenue")
     s.add_argument("snapshots")
     s.add_argument("output")
+    b = sub.add_parser("order-basket")
+    b.add_argument("orders")
+    b.add_argument("out_prefix")
     args = parser.parse_args(argv)
 
     from starlens.session import build_session
@@ -188,6 +191,8 @@ def main(argv: list[str] | None = None) -> None:
         out = top_k_words_job(spark, args.input, args.output, args.k)
     elif args.job == "profit-by-customer":
         out = profit_by_customer_job(spark, args.orders, args.output)
+    elif args.job == "order-basket":
+        out = order_basket_job(spark, args.orders, args.out_prefix)
     else:
         out = snapshot_revenue_job(spark, args.snapshots, args.output)
     print(out)

@@ -69,6 +69,35 @@ def staged_merchant_report(spark: SparkSession, facts: DataFrame, merchants: Dat
     return spark.read.parquet(report)
 
 
+def staged_category_campaign_report(spark: SparkSession, facts: DataFrame, categories: DataFrame,
+                                    campaigns: DataFrame, work_dir: str) -> dict[str, str]:
+    """Category-campaign report as three resumable stages under ``work_dir``.
+
+    Stage one saves the category join rows (category name, campaign id, value);
+    stage two reads only that intermediate and adds campaign names; stage three sums
+    per category and campaign name. Returns the folder of each stage.
+    """
+    first = run_stage(spark, f"{work_dir}/stage1_category",
+                      lambda: conversions.join_conversion_category(facts, categories))
+    second = run_stage(spark, f"{work_dir}/stage2_campaign",
+                       lambda: conversions.join_conversion_category_campaign(spark.read.parquet(first), campaigns))
+    report = run_stage(spark, f"{work_dir}/stage3_report", lambda: spark.read.parquet(second)
+                       .groupBy("category_name", "campaign_name")
+                       .agg(F.sum("conversion_value").alias("total_revenue"),
+                            F.count(F.lit(1)).alias("conversion_count")))
+    return {"category": first, "campaign": second, "report": report}
+
+
+def staged_cohort_report(spark: SparkSession, facts: DataFrame, users: DataFrame, work_dir: str) -> dict[str, str]:
+    """Cohort-country report in two resumable stages: the saved user join rows, then the report."""
+    joined = run_stage(spark, f"{work_dir}/stage1_users", lambda: conversions.join_conversion_user(facts, users))
+    report = run_stage(spark, f"{work_dir}/stage2_report", lambda: spark.read.parquet(joined)
+                       .groupBy("country", "cohort_month")
+                       .agg(F.count_distinct("user_id").alias("distinct_users"),
+                            F.sum("conversion_value").alias("total_revenue")))
+    return {"users": joined, "report": report}
+
+
 def export_category_campaign_lines(report: DataFrame, path: str) -> None:
     """Write category-campaign report rows as labelled key/measure text lines into a new folder."""
     report.select(category_campaign_line(report).alias("value")).write.mode("errorifexists").text(path)
@@ -135,6 +164,39 @@ def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: s
 # ------------------------------------------------------------ table-reading jobs
 
 
+def run_join_conversion_merchant(spark: SparkSession, base: str) -> DataFrame:
+    """The merchant join rows, saved as the intermediate of the merchant report."""
+    work = work_folder(spark, "merchant-join")
+    path = run_stage(spark, f"{work}/stage1_join", lambda: conversions.run_join_conversion_merchant(spark, base))
+    return spark.read.parquet(path)
+
+
+def _category_stages(spark: SparkSession, base: str) -> dict[str, str]:
+    return staged_category_campaign_report(spark, read_table(spark, base, "conversion_facts"),
+                                           read_table(spark, base, "category_dim"),
+                                           read_table(spark, base, "campaign_dim"),
+                                           work_folder(spark, "category-campaign"))
+
+
+def run_join_conversion_category(spark: SparkSession, base: str) -> DataFrame:
+    """The first-leg rows, read back from the saved intermediate."""
+    work = work_folder(spark, "category-join")
+    path = run_stage(spark, f"{work}/stage1_category", lambda: conversions.run_join_conversion_category(spark, base))
+    return spark.read.parquet(path)
+
+
+def run_join_conversion_category_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """The second-leg rows: built from the saved first leg and saved in turn."""
+    return spark.read.parquet(_category_stages(spark, base)["campaign"])
+
+
+def run_join_conversion_user(spark: SparkSession, base: str) -> DataFrame:
+    """The user join rows, saved as the intermediate of the cohort report."""
+    stages = staged_cohort_report(spark, read_table(spark, base, "conversion_facts"),
+                                  read_table(spark, base, "user_dim"), work_folder(spark, "cohort"))
+    return spark.read.parquet(stages["users"])
+
+
 def run_staged_merchant_report(spark: SparkSession, base: str) -> DataFrame:
     return staged_merchant_report(spark, read_table(spark, base, "conversion_facts"),
                                   read_table(spark, base, "merchant_dim"), work_folder(spark, "staged-merchant"))

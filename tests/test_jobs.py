@@ -2,6 +2,7 @@
 
 import glob
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -100,3 +101,38 @@ def test_snapshot_job_skips_the_header_of_each_file(spark, scratch_dir):
     write_text(folder, "b.csv", header + "20250101,1,1,7,1.25,1,2025-01-03\n20250101,1,1,8,3,1,2025-01-03\n")
     out = jobs.snapshot_revenue_job(spark, folder, os.path.join(scratch_dir, "out"))
     assert sorted(read_lines(out)) == ["7\t11.75", "8\t3.00"]
+
+
+def test_snapshot_builds_replace_only_their_own_date(spark, sf001, scratch_dir):
+    from starlens.plans import snapshots
+
+    facts = read_table(spark, sf001, "conversion_facts")
+    table = os.path.join(scratch_dir, "snapshot")
+    snapshots.write_snapshot_partition(snapshots.build_snapshot(facts, "2025-12-10"), table)
+    first = staged.build_snapshot_table(spark, facts, table, "2025-12-11").collect()
+    before = Counter(snapshots.read_snapshot_table(spark, table).collect())
+    again = staged.build_snapshot_table(spark, facts, table, "2025-12-11").collect()
+    after = Counter(snapshots.read_snapshot_table(spark, table).collect())
+    assert before == after and Counter(first) == Counter(again)
+    dates = {r.snapshot_date.isoformat() for r in snapshots.read_snapshot_table(spark, table).collect()}
+    assert dates == {"2025-12-10", "2025-12-11"}
+
+
+def test_validated_order_lines_go_to_two_tables(spark, sf001, scratch_dir):
+    from starlens.plans import retail
+
+    lines = read_table(spark, sf001, "store_orders")
+    ok, bad = os.path.join(scratch_dir, "ok"), os.path.join(scratch_dir, "bad")
+    retail.ingest_store_orders_validated(lines, ok, bad)
+    accepted, rejected = spark.read.parquet(ok), spark.read.parquet(bad)
+    assert accepted.count() + rejected.count() == lines.select("row_id").distinct().count()
+    assert rejected.where("reject_reason IS NULL").count() == 0
+    assert accepted.where("status <> 'ok'").count() == 0
+
+
+def test_staged_category_campaign_report_matches_the_direct_report(spark, sf001, scratch_dir):
+    stages = staged.staged_category_campaign_report(
+        spark, read_table(spark, sf001, "conversion_facts"), read_table(spark, sf001, "category_dim"),
+        read_table(spark, sf001, "campaign_dim"), os.path.join(scratch_dir, "cc"))
+    staged_rows = Counter(spark.read.parquet(stages["report"]).collect())
+    assert staged_rows == Counter(conversions.run_category_campaign_report(spark, sf001).collect())
