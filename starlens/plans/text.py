@@ -105,8 +105,11 @@ def word_document_frequency(lines: DataFrame, min_length: int = MIN_LENGTH) -> D
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cleaned words per file and (file_name null) for the corpus."""
-    words = _words(lines, clean_words("line"), "file_name")
+    """Estimated distinct cleaned words per file and (file_name null) for the corpus.
+
+    A file without words still gets a row, with 0.
+    """
+    words = lines.select("file_name", F.explode_outer(clean_words("line")).alias("word"))
     return words.rollup("file_name").agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 

@@ -321,3 +321,10 @@ def test_sessions_cross_hour_and_day_edges(spark):
     sessions.append(current)
     expected = sorted((times[s[0]], times[s[-1]], len(s), sum(1 for i in s if i % 3 == 0)) for s in sessions)
     assert got == expected and len(expected) == 3
+
+
+def test_a_file_without_words_still_gets_a_distinct_count(spark):
+    lines = spark.createDataFrame([(1, "a.txt", 1, "mot mots mot"), (2, "b.txt", 1, "  ... "), (3, "c.txt", 1, "")],
+                                  "line_id bigint, file_name string, line_no int, line string")
+    got = {r.file_name: r.distinct_words for r in text.approx_distinct_words(lines).collect()}
+    assert got == {"a.txt": 2, "b.txt": 0, "c.txt": 0, None: 2}
