@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import (MICROS_PER_DAY, MICROS_PER_HOUR, date_from_key, lag_micros,
                                         month_index, month_of_key, normalized_event_type, ratio)
+from starlens.operators.cooccurrence import item_pair_counts
 from starlens.operators.dedupe import latest_per_key
 from starlens.operators.joins import join_dimension, join_many_to_many as bag_join
 from starlens.operators.topk import top_k
@@ -298,6 +299,25 @@ def merchant_namesakes(merchants: DataFrame) -> DataFrame:
             .where(F.col("merchant_ids") > 1))
 
 
+def merchant_shared_users(facts: DataFrame, min_shared: int = 5) -> DataFrame:
+    """Merchant pairs whose conversions share at least ``min_shared`` distinct users, with Jaccard.
+
+    Shared-user counts come from blocked matrix products over the user-merchant
+    incidence (see :mod:`starlens.operators.cooccurrence`); the union size is
+    ``users(a) + users(b) - shared``.
+    """
+    incidence = facts.select("user_id", "merchant_id").where(F.col("user_id").isNotNull())
+    shared = item_pair_counts(incidence, "user_id", "merchant_id").where(F.col("shared") >= min_shared)
+    sizes = incidence.distinct().groupBy("merchant_id").agg(F.count(F.lit(1)).alias("users"))
+    a = sizes.select(F.col("merchant_id").alias("item_a"), F.col("users").alias("users_a"))
+    b = sizes.select(F.col("merchant_id").alias("item_b"), F.col("users").alias("users_b"))
+    joined = shared.join(a, "item_a").join(b, "item_b")
+    union = F.col("users_a") + F.col("users_b") - F.col("shared")
+    return joined.select(F.col("item_a").alias("merchant_a"), F.col("item_b").alias("merchant_b"),
+                         F.col("shared").cast("long").alias("shared_users"),
+                         (F.col("shared") / union).cast("double").alias("jaccard"))
+
+
 # ------------------------------------------------------------- deduplicated facts
 
 
@@ -439,6 +459,10 @@ def run_merchant_namesakes(spark: SparkSession, base: str) -> DataFrame:
     return merchant_namesakes(_t(spark, base, "merchant_dim"))
 
 
+def run_merchant_shared_users(spark: SparkSession, base: str) -> DataFrame:
+    return merchant_shared_users(_t(spark, base, "conversion_facts"))
+
+
 def run_dedupe_conversion_facts(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_conversion_facts(_t(spark, base, "conversion_facts"))
 
@@ -607,6 +631,17 @@ SELECT merchant_name, country, count(DISTINCT merchant_id) AS merchant_ids,
 FROM merchant_dim GROUP BY merchant_name, country HAVING count(DISTINCT merchant_id) > 1
 """
 
+MERCHANT_SHARED_USERS_SQL = """
+WITH p AS (SELECT DISTINCT merchant_id, user_id FROM conversion_facts WHERE user_id IS NOT NULL),
+n AS (SELECT merchant_id, count(*) AS users FROM p GROUP BY merchant_id),
+s AS (SELECT a.merchant_id AS merchant_a, b.merchant_id AS merchant_b, count(*) AS shared_users
+      FROM p a JOIN p b ON a.user_id = b.user_id AND a.merchant_id < b.merchant_id
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT s.merchant_a, s.merchant_b, s.shared_users,
+       CAST(s.shared_users AS DOUBLE) / (na.users + nb.users - s.shared_users) AS jaccard
+FROM s JOIN n na ON na.merchant_id = s.merchant_a JOIN n nb ON nb.merchant_id = s.merchant_b
+"""
+
 DEDUPE_CONVERSION_FACTS_SQL = """
 SELECT conversion_id, time_id, date_id, user_id, pin_id, campaign_id, merchant_id, category_id, event_type_id,
        conversion_value, conversion_count, event_ts, ingest_ts

@@ -328,3 +328,25 @@ def test_a_file_without_words_still_gets_a_distinct_count(spark):
                                   "line_id bigint, file_name string, line_no int, line string")
     got = {r.file_name: r.distinct_words for r in text.approx_distinct_words(lines).collect()}
     assert got == {"a.txt": 2, "b.txt": 0, "c.txt": 0, None: 2}
+
+
+def test_pair_counts_match_a_brute_force_count_across_chunks(spark):
+    from itertools import combinations
+
+    from starlens.operators.cooccurrence import item_pair_counts
+
+    # Made-up incidence: one group with many items, repeats, a null item, groups in several chunks.
+    rows = [(1, m) for m in range(12)] + [(2, 1), (2, 2), (2, 2), (3, 5), (3, 1), (4, None), (5, 7), (5, 11)]
+    rows += [(g, g % 4) for g in range(6, 40)] + [(g, (g + 1) % 4) for g in range(6, 40)]
+    df = spark.createDataFrame(rows, "grp long, item long")
+    got = {(r.item_a, r.item_b): r.shared for r in item_pair_counts(df, "grp", "item", partitions=3, chunk=2)
+           .collect()}
+    by_group = {}
+    for g, i in rows:
+        if i is not None:
+            by_group.setdefault(g, set()).add(i)
+    expected = {}
+    for items in by_group.values():
+        for pair in combinations(sorted(items), 2):
+            expected[pair] = expected.get(pair, 0) + 1
+    assert got == expected
