@@ -41,7 +41,7 @@ STORE_ORDERS = (
     "sales decimal(18,4), quantity bigint, discount decimal(18,2), profit decimal(18,4)")
 
 SHOP_CUSTOMERS = (
-    "customer_key bigint, customer_name string, address string, phone string, nation_id int, "
+    "customer_key bigint, customer_name string, address string, nation_id int, phone string, "
     "account_balance decimal(18,2), market_segment string, comment string")
 
 SHOP_ORDERS = (

@@ -48,9 +48,3 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("__seq"), F.col("value").alias("line")))
     numbered = number_lines(raw)
     return numbered.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line")
-
-
-def lines_of_text(df: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Split a text column into one row per line: ``id_col``, 1-based ``line_no``, ``line``."""
-    return df.select(id_col, F.posexplode(F.split(F.col(text_col), "\\r?\\n", -1)).alias("pos", "line")) \
-        .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -9,11 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FACT_TABLES = ("conversion_facts", "conversion_snapshot", "store_orders", "shop_orders",
-               "text_lines", "feed_lines")
-DIMENSION_TABLES = ("user_dim", "merchant_dim", "category_dim", "campaign_dim", "shop_customers")
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

@@ -54,8 +54,8 @@ def test_category_campaign_lines_fail_on_a_name_with_a_delimiter(spark, scratch_
 def test_customer_orders_job_reads_pipe_files(spark, scratch_dir):
     cust = os.path.join(scratch_dir, "customers")
     orders = os.path.join(scratch_dir, "orders")
-    write_text(cust, "customers.tbl", "1|Shopper#1|addr|11-111|3|10.00|BUILDING| hi |\n"
-                                      "2|Shopper#2|addr|22-222|4|-5.00|MACHINERY|x|\n")
+    write_text(cust, "customers.tbl", "1|Shopper#1|addr|3|11-111|10.00|BUILDING| hi |\n"
+                                      "2|Shopper#2|addr|4|22-222|-5.00|MACHINERY|x|\n")
     write_text(orders, "orders.tbl", "10|1|O|100.00|2025-01-01|1-URGENT|Clerk#1|0| first order |\n"
                                      "11|9|O|50.00|2025-01-02|2-HIGH|Clerk#2|0|orphan|\n"
                                      "12|1|F|70.00|2025-01-03|3-MEDIUM|Clerk#3|0|second|\n")
