@@ -1,14 +1,15 @@
 """Pair co-occurrence counts from an incidence table, by blocked matrix products.
 
-For an incidence table of (group, item) pairs (here a user and a merchant she bought
-from), the number of groups two items share is an entry of ``X^T X``, where ``X`` is
-the group-by-item 0/1 matrix. Rows are hash-partitioned by group so each group's items
-sit in one partition; every partition then takes its groups ``chunk`` at a time, builds
-the dense matrix of that chunk over only the items present in it, and multiplies it by
-itself (a float32 matrix product, exact for counts below 2**24). Only the non-zero
-item pairs of each chunk leave Python, and Spark sums them per pair before the shuffle.
-No row is produced per group and item pair, so a group with many items costs one
-matrix product, not a flood of rows.
+For an incidence table of (group, item) pairs (here a user and a merchant the user
+bought from), the number of groups two items share is an entry of ``X^T X``, where
+``X`` is the group-by-item 0/1 matrix. Rows are hash-partitioned by group so each
+group's items sit in one partition; every partition then cuts its groups into chunks
+of at most ``chunk`` incidence rows, builds the dense matrix of a chunk over only the
+items present in it (so at most ``chunk`` by ``chunk``, whatever the number of items
+overall), and multiplies it by itself (a float32 matrix product, exact for counts
+below 2**24). Only the non-zero item pairs of each chunk leave Python, and Spark sums
+them per pair before the shuffle. A single group with more than ``chunk`` items has
+all its item pairs counted once, emitted block by block.
 """
 
 from __future__ import annotations
@@ -34,25 +35,45 @@ def _chunk_pairs(groups: np.ndarray, items: np.ndarray) -> pd.DataFrame:
                          "shared": counts[a, b].astype("int64")})
 
 
+def _all_pairs(items: np.ndarray, block: int) -> Iterator[pd.DataFrame]:
+    """Every pair of ``items`` (sorted, distinct) once, in blocks of at most ``block`` first items."""
+    n = len(items)
+    for lo in range(0, n - 1, block):
+        first = np.arange(lo, min(lo + block, n - 1))
+        reps = n - 1 - first
+        a = np.repeat(first, reps)
+        b = np.concatenate([np.arange(i + 1, n) for i in first])
+        yield pd.DataFrame({"item_a": items[a].astype("int64"), "item_b": items[b].astype("int64"),
+                            "shared": np.ones(len(a), dtype="int64")})
+
+
 def _pairs_of_partition(chunk: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values("grp", kind="stable")
+        rows = pd.concat(frames, ignore_index=True).sort_values(["grp", "item"], kind="stable")
         groups, items = rows["grp"].to_numpy(), rows["item"].to_numpy()
         starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-        for first in range(0, len(starts), chunk):
-            lo = starts[first]
-            hi = starts[first + chunk] if first + chunk < len(starts) else len(groups)
-            out = _chunk_pairs(groups[lo:hi], items[lo:hi])
+        ends = np.r_[starts[1:], len(groups)]
+        lo = 0
+        while lo < len(starts):
+            if ends[lo] - starts[lo] > chunk:
+                yield from _all_pairs(items[starts[lo]:ends[lo]], chunk)
+                lo += 1
+                continue
+            hi = lo + 1
+            while hi < len(starts) and ends[hi] - starts[lo] <= chunk:
+                hi += 1
+            out = _chunk_pairs(groups[starts[lo]:ends[hi - 1]], items[starts[lo]:ends[hi - 1]])
             if len(out):
                 yield out
+            lo = hi
     return run
 
 
 def item_pair_counts(incidence: DataFrame, group_col: str, item_col: str, partitions: int | None = None,
-                     chunk: int = 2048) -> DataFrame:
+                     chunk: int = 4096) -> DataFrame:
     """``(item_a, item_b, shared)`` for every pair of items (``item_a < item_b``) sharing a group.
 
     ``incidence`` holds (group, item) rows; repeats and nulls are dropped first.
