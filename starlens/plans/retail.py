@@ -146,10 +146,13 @@ def validate_store_orders(lines: DataFrame) -> DataFrame:
 
 
 def ingest_store_orders_validated(lines: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write validated lines to an accepted table and rejected lines to a quarantine table."""
+    """Write validated lines to an accepted table and rejected lines to a quarantine table.
+
+    Both folders must be new; an existing folder is never overwritten.
+    """
     checked = validate_store_orders(lines)
-    checked.where(F.col("status") == "ok").write.mode("overwrite").parquet(accepted_path)
-    checked.where(F.col("status") == "rejected").write.mode("overwrite").parquet(rejected_path)
+    checked.where(F.col("status") == "ok").write.mode("errorifexists").parquet(accepted_path)
+    checked.where(F.col("status") == "rejected").write.mode("errorifexists").parquet(rejected_path)
 
 
 # ------------------------------------------------------------------ shop tables
