@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import checkpoint_root
+
 _RECORD_BITS = 33
 
 
@@ -20,14 +22,11 @@ def sort_with_position(df: DataFrame, order: list[Column], position_col: str = "
                        num_partitions: int | None = None) -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``position`` column, in position order.
 
-    No second global sort is needed: see the end of the function.
-
-    ``order`` should be a total order (include a unique tie-break) for positions to
+    Reading the result's partitions in order (or its part files in name order) gives
+    positions 1, 2, 3, ...; no second global sort is needed. ``order`` should be a total order (include a unique tie-break) for positions to
     be reproducible; rows equal on every ordering key are adjacent either way.
     """
     spark = df.sparkSession
-    from starlens.session import checkpoint_root
-
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)

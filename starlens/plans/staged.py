@@ -126,8 +126,8 @@ def build_snapshot_table(spark: SparkSession, facts: DataFrame, table_path: str,
     Only that date's partition is replaced, so rerunning gives the same table.
     """
     snapshots.write_snapshot_partition(snapshots.build_snapshot(facts, snapshot_date), table_path)
-    return snapshots.read_snapshot_table(spark, table_path).where(F.col("snapshot_date") == F.lit(snapshot_date)
-                                                                   .cast("date"))
+    stored = snapshots.read_snapshot_table(spark, table_path)
+    return stored.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
 
 
 def ingest_day(ts_col: str = "ingest_ts"):

@@ -237,3 +237,41 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, lateness:
                       "campaign_id", "events"))
     return (hourly.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: start one streaming job over a landing folder and wait for it.
+
+    ``python -m starlens.streaming.jobs dedup LANDING SINK CHECKPOINT [--once]``; jobs are
+    ``dedup``, ``snapshot``, ``alerts``, ``words`` and ``hourly``. With ``--once`` the
+    job processes what has landed and stops; otherwise it checks for new files every
+    minute.
+    """
+    import argparse
+
+    from starlens.session import build_session
+    from starlens.streaming import sources
+
+    parser = argparse.ArgumentParser(prog="starlens.streaming.jobs")
+    parser.add_argument("job", choices=["dedup", "snapshot", "alerts", "words", "hourly"])
+    parser.add_argument("landing")
+    parser.add_argument("sink")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--once", action="store_true")
+    parser.add_argument("--max-files", type=int, default=100)
+    args = parser.parse_args(argv)
+    spark = build_session()
+    trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
+    if args.job == "words":
+        query = start_word_count(sources.text_line_stream(spark, args.landing, args.max_files), args.sink,
+                                 args.checkpoint, trigger=trigger)
+    else:
+        stream = sources.conversion_stream(spark, args.landing, args.max_files)
+        start = {"dedup": start_conversion_dedup, "snapshot": start_snapshot_maintenance,
+                 "alerts": start_late_arrival_alerts, "hourly": start_hourly_counts}[args.job]
+        query = start(stream, args.sink, args.checkpoint, trigger=trigger)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
