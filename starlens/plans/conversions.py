@@ -19,7 +19,8 @@ from starlens.functions.columns import (MICROS_PER_DAY, MICROS_PER_HOUR, date_fr
                                         month_index, month_of_key, normalized_event_type, ratio)
 from starlens.operators.cooccurrence import item_pair_counts
 from starlens.operators.dedupe import latest_per_key
-from starlens.operators.joins import join_dimension, join_many_to_many as bag_join
+from starlens.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, join_dimension
+from starlens.operators.joins import join_many_to_many as bag_join
 from starlens.operators.topk import top_k
 from starlens.tables import read_table
 
@@ -92,29 +93,41 @@ def merchant_revenue_report(facts: DataFrame, merchants: DataFrame, lo: int | No
     """Revenue per merchant name and country for facts dated in ``[lo, hi]``.
 
     Merchants sharing a name and country merge into one row. The date filter is
-    applied to the facts before anything else, so it reaches the Parquet scan; the
-    facts are then summed per merchant id (partially, before the shuffle), and only
-    one row per merchant meets the dimension. Summing per id first and per name after
-    gives the bag-join result: each matching dimension row takes the id's whole sum.
+    applied to the facts first, so it reaches the Parquet scan. When the merchant
+    projection passes the size check it is broadcast and the facts are joined on the
+    map side and summed once (partially, before the only shuffle); otherwise the
+    facts are first summed per merchant id, so the shuffled join sees one row per
+    merchant. Either way each matching dimension row takes the id's whole sum.
     """
-    per_id = (filter_date_range(facts, lo, hi).groupBy("merchant_id")
-              .agg(F.sum("conversion_value").alias("revenue")))
+    in_range = filter_date_range(facts, lo, hi).select("merchant_id", "conversion_value")
     dim = merchants.select("merchant_id", "merchant_name", "country")
-    joined = join_dimension(per_id, dim, "merchant_id")
+    if has_at_most(dim, DEFAULT_BROADCAST_ROWS):
+        rows = in_range.join(F.broadcast(dim), "merchant_id")
+        return rows.groupBy("merchant_name", "country").agg(F.sum("conversion_value").alias("total_revenue"))
+    per_id = in_range.groupBy("merchant_id").agg(F.sum("conversion_value").alias("revenue"))
+    joined = per_id.join(dim, "merchant_id")
     return joined.groupBy("merchant_name", "country").agg(F.sum("revenue").alias("total_revenue"))
 
 
 def category_campaign_report(facts: DataFrame, categories: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue and joined-row count per category name and campaign name.
 
-    Facts are first reduced to one row per (category id, campaign id) with their sum
-    and row count; the two dimension joins then run on those few rows. A campaign id
-    exported twice multiplies its sums and counts, as the row-level bag join would.
+    With both dimension projections under the size bound, the facts meet them in two
+    map-side broadcast joins and are summed once. Otherwise the facts are first
+    reduced to one row per (category id, campaign id) with their sum and row count,
+    and the joins run on those few rows. A campaign id exported twice multiplies its
+    sums and counts, as the row-level bag join does.
     """
+    cats = categories.select("category_id", "category_name")
+    camps = campaigns.select("campaign_id", "campaign_name")
+    if has_at_most(cats, DEFAULT_BROADCAST_ROWS) and has_at_most(camps, DEFAULT_BROADCAST_ROWS):
+        rows = (facts.select("category_id", "campaign_id", "conversion_value")
+                .join(F.broadcast(cats), "category_id").join(F.broadcast(camps), "campaign_id"))
+        return rows.groupBy("category_name", "campaign_name").agg(
+            F.sum("conversion_value").alias("total_revenue"), F.count(F.lit(1)).alias("conversion_count"))
     per_ids = facts.groupBy("category_id", "campaign_id").agg(
         F.sum("conversion_value").alias("revenue"), F.count(F.lit(1)).alias("rows"))
-    with_category = join_dimension(per_ids, categories.select("category_id", "category_name"), "category_id")
-    joined = join_dimension(with_category, campaigns.select("campaign_id", "campaign_name"), "campaign_id")
+    joined = per_ids.join(cats, "category_id").join(camps, "campaign_id")
     return joined.groupBy("category_name", "campaign_name").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("rows").cast("long").alias("conversion_count"))

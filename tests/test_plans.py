@@ -57,3 +57,17 @@ def test_sorted_lines_come_out_in_position_order(spark, sf001, tmp_path):
     for path in sorted(glob.glob(f"{out}/part-*.parquet")):
         positions.extend(pq.read_table(path).column("position").to_pylist())
     assert positions == list(range(1, len(rows) + 1))
+
+
+def test_reports_agree_when_the_dimensions_are_too_large_to_broadcast(spark, sf001, monkeypatch):
+    from collections import Counter
+
+    broadcast = {name: Counter(job(spark, sf001).collect()) for name, job in (
+        ("merchant", conversions.run_merchant_revenue_report),
+        ("category", conversions.run_category_campaign_report))}
+    monkeypatch.setattr(conversions, "DEFAULT_BROADCAST_ROWS", 0)
+    merchant = conversions.run_merchant_revenue_report(spark, sf001)
+    category = conversions.run_category_campaign_report(spark, sf001)
+    assert "partial_sum" in plan_of(merchant)
+    assert Counter(merchant.collect()) == broadcast["merchant"]
+    assert Counter(category.collect()) == broadcast["category"]
