@@ -1 +1 @@
-"""Jobs: each module builds one family of reports from the project's tables."""
+"""Jobs: each module builds one family of reports from the conversion, retail and text tables."""

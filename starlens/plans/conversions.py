@@ -24,7 +24,7 @@ from starlens.operators.joins import join_many_to_many as bag_join
 from starlens.operators.topk import top_k
 from starlens.tables import read_table
 
-# Date bounds of the project's merchant report (first week of December 2025).
+# Default date bounds of the merchant report (first week of December 2025).
 MERCHANT_REPORT_LO = 20251201
 MERCHANT_REPORT_HI = 20251207
 
@@ -488,7 +488,7 @@ def run_approx_revenue_quantiles_by_merchant(spark: SparkSession, base: str) ->
     return approx_revenue_quantiles_by_merchant(_t(spark, base, "conversion_facts"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 # Each constant states a job's result over the tables registered as views under
 # their own names; the tests compare the Spark job with it.
 

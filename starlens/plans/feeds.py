@@ -20,7 +20,7 @@ def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     return feed_rejects(read_table(spark, base, "feed_lines"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 _CONVERSION_LINES = r"""
 WITH l AS (

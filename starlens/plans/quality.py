@@ -101,7 +101,7 @@ def run_cross_report_totals(spark: SparkSession, base: str) -> DataFrame:
     return cross_report_totals(*[read_table(spark, base, name) for name in names])
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 
 def _duplicates_sql(table: str, key: str) -> str:

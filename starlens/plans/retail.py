@@ -279,7 +279,7 @@ def run_union_tagged_sources(spark: SparkSession, base: str) -> DataFrame:
     return shop_tagged_sources(read_table(spark, base, "shop_customers"), read_table(spark, base, "shop_orders"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 PROFIT_BY_CUSTOMER_SQL = """
 SELECT customer_id, sum(profit) AS total_profit FROM store_orders GROUP BY customer_id

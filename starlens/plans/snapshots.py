@@ -22,7 +22,7 @@ from starlens.tables import read_table
 
 SNAPSHOT_KEYS = ["date_id", "campaign_id", "category_id", "merchant_id"]
 SNAPSHOT_COLUMNS = SNAPSHOT_KEYS + ["total_revenue", "total_conversions", "snapshot_date"]
-# Snapshot date used by the project's snapshot build and refresh.
+# Default snapshot date of the snapshot build and refresh.
 DEFAULT_SNAPSHOT_DATE = "2025-12-11"
 
 
@@ -159,7 +159,7 @@ def run_reconcile_snapshot_with_facts(spark: SparkSession, base: str) -> DataFra
                                          read_table(spark, base, "conversion_facts"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 BUILD_SNAPSHOT_SQL = """
 SELECT date_id, campaign_id, category_id, merchant_id, sum(conversion_value) AS total_revenue,

@@ -240,7 +240,7 @@ def run_build_snapshot_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 # Empty text reads back as null, as the format cannot tell them apart.
 KEYED_TEXT_ROUND_TRIP_SQL = """

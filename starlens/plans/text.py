@@ -15,7 +15,7 @@ from starlens.operators.sketches import frequent_items
 from starlens.operators.topk import checked_k, top_k, top_k_per_group
 from starlens.tables import read_table
 
-# Thresholds of the project's word count: words of at least five characters seen
+# Default thresholds of the word count: words of at least five characters seen
 # at least ten times.
 MIN_LENGTH = 5
 MIN_COUNT = 10
@@ -173,7 +173,7 @@ def run_approx_top_k_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ----------------------------------------------- expected results as DuckDB SQL
 
 # Cleaned words of a line and raw tokens of a line, as DuckDB list expressions.
 _CLEAN = "list_filter(string_split(regexp_replace(lower(line), '[^a-z0-9àçéèê ]', ' ', 'g'), ' '), lambda x: x <> '')"

@@ -1,4 +1,4 @@
-"""Explicit schemas of the project's tables as DDL column lists.
+"""Explicit schemas of the conversion, retail and text tables as DDL column lists.
 
 Readers take them with ``spark.read.schema(...)`` so text files are never sampled
 for type inference.

@@ -1,4 +1,4 @@
-"""Reading the project's tables.
+"""Reading the conversion, retail and text tables.
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside a folder. Reads
 are lazy; Catalyst prunes the columns a job does not use and pushes its filters
