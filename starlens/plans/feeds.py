@@ -22,7 +22,9 @@ def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 # ----------------------------------------------- expected results as DuckDB SQL
 
-_CONVERSION_LINES = r"""
+# Common table expressions that classify every landed line: ``c`` has one row per line
+# with its typed fields and ``outcome`` (skipped, accepted, field_count, bad_value).
+CONVERSION_LINE_OUTCOMES_SQL = r"""
 WITH l AS (
   SELECT line_id, feed, file_name, line_no, line, string_split(line, ',') AS f
   FROM feed_lines WHERE feed = 'conversions'),
@@ -61,13 +63,13 @@ c AS (
   FROM t)
 """
 
-INGEST_CONVERSION_FEED_SQL = _CONVERSION_LINES + """
+INGEST_CONVERSION_FEED_SQL = CONVERSION_LINE_OUTCOMES_SQL + """
 SELECT file_name, line_no, conversion_id, time_id, date_id, user_id, pin_id, campaign_id, merchant_id,
        category_id, event_type_id, conversion_value, conversion_count
 FROM c WHERE outcome = 'accepted'
 """
 
-_SNAPSHOT_LINES = r"""
+SNAPSHOT_LINE_OUTCOMES_SQL = r"""
 WITH l AS (
   SELECT line_id, feed, file_name, line_no, line, string_split(line, ',') AS f
   FROM feed_lines WHERE feed = 'snapshots'),
@@ -102,18 +104,18 @@ c AS (
   FROM t)
 """
 
-INGEST_SNAPSHOT_FEED_SQL = _SNAPSHOT_LINES + """
+INGEST_SNAPSHOT_FEED_SQL = SNAPSHOT_LINE_OUTCOMES_SQL + """
 SELECT file_name, line_no, date_id, campaign_id, category_id, merchant_id, total_revenue, total_conversions,
        snapshot_date
 FROM c WHERE outcome = 'accepted'
 """
 
 FEED_REJECTS_SQL = """
-SELECT * FROM (""" + _CONVERSION_LINES + """
+SELECT * FROM (""" + CONVERSION_LINE_OUTCOMES_SQL + """
   SELECT line_id, feed, file_name, line_no, line, outcome AS reason FROM c
   WHERE outcome IN ('field_count', 'bad_value'))
 UNION ALL
-SELECT * FROM (""" + _SNAPSHOT_LINES + """
+SELECT * FROM (""" + SNAPSHOT_LINE_OUTCOMES_SQL + """
   SELECT line_id, feed, file_name, line_no, line, outcome AS reason FROM c
   WHERE outcome IN ('field_count', 'bad_value'))
 """
