@@ -19,7 +19,7 @@ BATCH = "batch_id"
 
 def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
     """Store ``rows`` as batch ``batch_id`` of the table, replacing an earlier write of that batch."""
-    (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
+    (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).hint("rebalance", BATCH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(table_path))
 
 

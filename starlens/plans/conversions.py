@@ -153,16 +153,18 @@ def cohort_country_report(facts: DataFrame, users: DataFrame) -> DataFrame:
         F.sum("revenue").alias("total_revenue"))
 
 
-def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Cohort report with a HyperLogLog++ estimate of distinct users (relative std. error ``rsd``).
+def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Cohort report with an HLL sketch estimate of distinct users.
 
-    The sketch is merged across partitions, so memory per group stays fixed however
-    many users a group holds.
+    Each group keeps a DataSketches HLL sketch of ``2**lg_k`` buckets (relative
+    standard error about ``1.04 / sqrt(2**lg_k)``, 0.8% by default; small groups are
+    counted exactly). Sketches merge across partitions, so memory per group stays
+    fixed however many users a group holds.
     """
     dim = users.select("user_id", "cohort_month", "country")
     joined = _per_user(facts).join(dim, "user_id")
     return joined.groupBy("country", "cohort_month").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("approx_users"),
         F.sum("revenue").alias("total_revenue"))
 
 

@@ -56,7 +56,7 @@ def write_snapshot_partition(snapshot_rows: DataFrame, table_path: str) -> None:
     Only the partitions present in ``snapshot_rows`` are replaced; other dates stay
     as they are, and writing the same rows again gives the same table.
     """
-    (as_snapshot_table_rows(snapshot_rows).write.mode("overwrite")
+    (as_snapshot_table_rows(snapshot_rows).hint("rebalance", "snapshot_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(table_path))
 
 

@@ -154,7 +154,9 @@ def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: s
     newest = pending.agg(F.max(batch_col).alias("b")).first()["b"]
     if newest is not None:
         latest = latest_per_key(pending, ["conversion_id", batch_col], "ingest_ts")
-        versions = latest.withColumnRenamed(batch_col, keyed_table.BATCH)
+        # Rebalance on the batch column: each batch's rows go to few tasks (few files per
+        # partition), and adaptive execution splits a large batch into advisory-size files.
+        versions = latest.withColumnRenamed(batch_col, keyed_table.BATCH).hint("rebalance", keyed_table.BATCH)
         (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(keyed_table.BATCH).parquet(f"{target}/versions"))
         write_marker(spark, progress, str(int(newest)))
@@ -218,7 +220,7 @@ def run_refresh_snapshot_partition(spark: SparkSession, base: str) -> DataFrame:
     """Copy the stored snapshot into a partitioned table, then refresh one date in place."""
     table = work_folder(spark, "snapshot-table")
     stored = snapshots.as_snapshot_table_rows(read_table(spark, base, "conversion_snapshot"))
-    stored.write.mode("errorifexists").partitionBy("snapshot_date").parquet(table)
+    stored.hint("rebalance", "snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date").parquet(table)
     return snapshots.refresh_snapshot_partition(spark, read_table(spark, base, "conversion_facts"), table)
 
 

@@ -104,13 +104,16 @@ def word_document_frequency(lines: DataFrame, min_length: int = MIN_LENGTH) -> D
         F.sum("n").alias("word_count"))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct cleaned words per file and (file_name null) for the corpus.
 
-    A file without words still gets a row, with 0.
+    DataSketches HLL sketches of ``2**lg_k`` buckets (about 0.8% relative standard
+    error by default, exact for small counts) are built per file and merged for the
+    corpus row. A file without words still gets a row, with 0.
     """
     words = lines.select("file_name", F.explode_outer(clean_words("line")).alias("word"))
-    return words.rollup("file_name").agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("long")
+    return words.rollup("file_name").agg(F.coalesce(sketch, F.lit(0).cast("long")).alias("distinct_words"))
 
 
 def approx_top_k_words(lines: DataFrame, eps: float = 0.0001) -> DataFrame:
