@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starlens import schemas
 from starlens.plans import conversions, retail, snapshots, text
 from starlens.sources.delimited import scan_csv, scan_pipe_table
+from starlens.sources.feeds import ingest_conversion_folder, ingest_snapshot_folder
 from starlens.sources.keyed_text import keyed_line, labelled_measures, money_text, write_keyed_text
 from starlens.sources.sinks import run_folder, write_lines
 from starlens.sources.text import scan_text_lines
@@ -172,6 +173,14 @@ def main(argv: list[str] | None = None) -> None:
     b = sub.add_parser("order-basket")
     b.add_argument("orders")
     b.add_argument("out_prefix")
+    for name in ("ingest-conversions", "ingest-snapshots"):
+        g = sub.add_parser(name)
+        g.add_argument("landing")
+        g.add_argument("output")
+    v = sub.add_parser("validate-orders")
+    v.add_argument("orders")
+    v.add_argument("accepted")
+    v.add_argument("rejected")
     args = parser.parse_args(argv)
 
     from starlens.session import build_session
@@ -193,6 +202,14 @@ def main(argv: list[str] | None = None) -> None:
         out = profit_by_customer_job(spark, args.orders, args.output)
     elif args.job == "order-basket":
         out = order_basket_job(spark, args.orders, args.out_prefix)
+    elif args.job == "ingest-conversions":
+        out = str(ingest_conversion_folder(spark, args.landing, args.output))
+    elif args.job == "ingest-snapshots":
+        out = str(ingest_snapshot_folder(spark, args.landing, args.output))
+    elif args.job == "validate-orders":
+        retail.ingest_store_orders_validated(scan_csv(spark, args.orders, schemas.STORE_ORDERS), args.accepted,
+                                             args.rejected)
+        out = args.accepted
     else:
         out = snapshot_revenue_job(spark, args.snapshots, args.output)
     print(out)
