@@ -2,12 +2,12 @@
 
 For an incidence table of (group, item) pairs (here a user and a merchant the user
 bought from), the number of groups two items share is an entry of ``X^T X``, where
-``X`` is the group-by-item 0/1 matrix. Rows are hash-partitioned by group so each
-group's items sit in one partition; every partition then cuts its groups into chunks
-of at most ``chunk`` incidence rows, builds the dense matrix of a chunk over only the
-items present in it (so at most ``chunk`` by ``chunk``, whatever the number of items
-overall), and multiplies it by itself (a float32 matrix product, exact for counts
-below 2**24). Only the non-zero item pairs of each chunk leave Python, and Spark sums
+``X`` is the group-by-item 0/1 matrix. Rows are hash-partitioned by group and sorted
+within each partition, so the Arrow batches of a partition are streamed and only an
+unfinished group is carried from one batch to the next. Groups are cut into chunks of
+at most ``chunk`` incidence rows; a chunk's dense matrix covers only the items present
+in it (so at most ``chunk`` by ``chunk``, whatever the number of items overall) and is
+multiplied by itself (a float32 matrix product, exact for counts below 2**24). Only the non-zero item pairs of each chunk leave Python, and Spark sums
 them per pair before the shuffle. A single group with more than ``chunk`` items has
 all its item pairs counted once, emitted block by block.
 """
@@ -47,28 +47,41 @@ def _all_pairs(items: np.ndarray, block: int) -> Iterator[pd.DataFrame]:
                             "shared": np.ones(len(a), dtype="int64")})
 
 
+def _chunks(groups: np.ndarray, items: np.ndarray, chunk: int) -> Iterator[pd.DataFrame]:
+    """Pair counts of complete groups, cut into chunks of at most ``chunk`` incidence rows."""
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    ends = np.r_[starts[1:], len(groups)]
+    lo = 0
+    while lo < len(starts):
+        if ends[lo] - starts[lo] > chunk:
+            yield from _all_pairs(items[starts[lo]:ends[lo]], chunk)
+            lo += 1
+            continue
+        hi = lo + 1
+        while hi < len(starts) and ends[hi] - starts[lo] <= chunk:
+            hi += 1
+        out = _chunk_pairs(groups[starts[lo]:ends[hi - 1]], items[starts[lo]:ends[hi - 1]])
+        if len(out):
+            yield out
+        lo = hi
+
+
 def _pairs_of_partition(chunk: int):
+    """Stream a partition sorted by group: whole groups are counted, the last one waits for the next batch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["grp", "item"], kind="stable")
-        groups, items = rows["grp"].to_numpy(), rows["item"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-        ends = np.r_[starts[1:], len(groups)]
-        lo = 0
-        while lo < len(starts):
-            if ends[lo] - starts[lo] > chunk:
-                yield from _all_pairs(items[starts[lo]:ends[lo]], chunk)
-                lo += 1
+        carry_groups = np.empty(0, dtype="int64")
+        carry_items = np.empty(0, dtype="int64")
+        for batch in batches:
+            if not len(batch):
                 continue
-            hi = lo + 1
-            while hi < len(starts) and ends[hi] - starts[lo] <= chunk:
-                hi += 1
-            out = _chunk_pairs(groups[starts[lo]:ends[hi - 1]], items[starts[lo]:ends[hi - 1]])
-            if len(out):
-                yield out
-            lo = hi
+            groups = np.concatenate([carry_groups, batch["grp"].to_numpy(dtype="int64")])
+            items = np.concatenate([carry_items, batch["item"].to_numpy(dtype="int64")])
+            last = np.searchsorted(groups, groups[-1], side="left")
+            carry_groups, carry_items = groups[last:], items[last:]
+            if last:
+                yield from _chunks(groups[:last], items[:last], chunk)
+        if len(carry_groups):
+            yield from _chunks(carry_groups, carry_items, chunk)
     return run
 
 
@@ -81,6 +94,6 @@ def item_pair_counts(incidence: DataFrame, group_col: str, item_col: str, partit
     pairs = (incidence.select(F.col(group_col).cast("long").alias("grp"), F.col(item_col).cast("long").alias("item"))
              .where(F.col("grp").isNotNull() & F.col("item").isNotNull()).distinct())
     parts = partitions or int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_group = pairs.repartition(parts, "grp")
+    by_group = pairs.repartition(parts, "grp").sortWithinPartitions("grp", "item")
     counted = by_group.mapInPandas(_pairs_of_partition(chunk), schema=PAIR_SCHEMA)
     return counted.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))

@@ -339,8 +339,13 @@ def test_pair_counts_match_a_brute_force_count_across_chunks(spark):
     rows = [(1, m) for m in range(12)] + [(2, 1), (2, 2), (2, 2), (3, 5), (3, 1), (4, None), (5, 7), (5, 11)]
     rows += [(g, g % 4) for g in range(6, 40)] + [(g, (g + 1) % 4) for g in range(6, 40)]
     df = spark.createDataFrame(rows, "grp long, item long")
-    got = {(r.item_a, r.item_b): r.shared for r in item_pair_counts(df, "grp", "item", partitions=3, chunk=3)
-           .collect()}
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")   # groups straddle Arrow batches
+    try:
+        got = {(r.item_a, r.item_b): r.shared for r in item_pair_counts(df, "grp", "item", partitions=3, chunk=3)
+               .collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     by_group = {}
     for g, i in rows:
         if i is not None:
