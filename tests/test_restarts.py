@@ -178,3 +178,15 @@ def test_exported_category_campaign_lines_read_back_to_the_report(spark, sf001):
         revenue, count = [m.split("=", 1)[1] for m in measures.split("\t")]
         back.add((category, campaign, None if revenue == "null" else Decimal(revenue), int(count)))
     assert back == {tuple(r) for r in conversions.run_category_campaign_report(spark, sf001).collect()}
+
+
+def test_compaction_keeps_the_latest_view(spark, scratch_dir):
+    table, compacted = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    for batch in range(4):
+        rows = spark.createDataFrame([(k, batch * 10 + k) for k in range(5)], "k bigint, v bigint")
+        keyed_table.write_batch(rows.where(F.col("k") % (batch + 1) == 0), table, batch)
+    before = sorted(keyed_table.read_latest(spark, table, "k", "v").collect())
+    keyed_table.compact(spark, table, compacted, "k", "v", batch_id=4)
+    after = sorted(keyed_table.read_latest(spark, compacted, "k", "v").collect())
+    assert before == after
+    assert keyed_table.read_batches(spark, compacted).select("batch_id").distinct().count() == 1
