@@ -24,6 +24,10 @@ from starlens.operators.joins import join_many_to_many as bag_join
 from starlens.operators.topk import top_k
 from starlens.tables import read_table
 
+# Type of a sum of money amounts (what Spark gives for a sum of decimal(18,2)); sums of
+# partial sums are cast back to it.
+MONEY_SUM = "decimal(28,2)"
+
 # Default date bounds of the merchant report (first week of December 2025).
 MERCHANT_REPORT_LO = 20251201
 MERCHANT_REPORT_HI = 20251207
@@ -106,7 +110,8 @@ def merchant_revenue_report(facts: DataFrame, merchants: DataFrame, lo: int | No
         return rows.groupBy("merchant_name", "country").agg(F.sum("conversion_value").alias("total_revenue"))
     per_id = in_range.groupBy("merchant_id").agg(F.sum("conversion_value").alias("revenue"))
     joined = per_id.join(dim, "merchant_id")
-    return joined.groupBy("merchant_name", "country").agg(F.sum("revenue").alias("total_revenue"))
+    return joined.groupBy("merchant_name", "country").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
 
 
 def category_campaign_report(facts: DataFrame, categories: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def category_campaign_report(facts: DataFrame, categories: DataFrame, campaigns:
         F.sum("conversion_value").alias("revenue"), F.count(F.lit(1)).alias("rows"))
     joined = per_ids.join(cats, "category_id").join(camps, "campaign_id")
     return joined.groupBy("category_name", "campaign_name").agg(
-        F.sum("revenue").alias("total_revenue"),
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
         F.sum("rows").cast("long").alias("conversion_count"))
 
 
@@ -150,7 +155,7 @@ def cohort_country_report(facts: DataFrame, users: DataFrame) -> DataFrame:
     joined = _per_user(facts).join(dim, "user_id")
     return joined.groupBy("country", "cohort_month").agg(
         F.count_distinct("user_id").alias("distinct_users"),
-        F.sum("revenue").alias("total_revenue"))
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
 
 
 def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -165,7 +170,7 @@ def approx_distinct_users_by_cohort(facts: DataFrame, users: DataFrame, lg_k: in
     joined = _per_user(facts).join(dim, "user_id")
     return joined.groupBy("country", "cohort_month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("approx_users"),
-        F.sum("revenue").alias("total_revenue"))
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
 
 
 def top_merchants_by_revenue(facts: DataFrame, merchants: DataFrame, lo: int | None = 20250101,
@@ -190,7 +195,7 @@ def revenue_by_country_month(facts: DataFrame, merchants: DataFrame) -> DataFram
            .agg(F.sum("conversion_value").alias("revenue"), F.count(F.lit(1)).alias("rows")))
     rows = join_dimension(per, merchants.select("merchant_id", "country"), "merchant_id")
     return rows.groupBy("country", "month").agg(
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("rows").cast("long").alias("conversions"),
         F.count_distinct("merchant_id").alias("merchants"))
 
