@@ -160,6 +160,8 @@ def main(argv: list[str] | None = None) -> None:
     w = sub.add_parser("word-frequency")
     w.add_argument("input")
     w.add_argument("out_prefix")
+    w.add_argument("--min-length", type=int, default=5)
+    w.add_argument("--min-count", type=int, default=10)
     t = sub.add_parser("top-k-words")
     t.add_argument("input")
     t.add_argument("output")
@@ -195,7 +197,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "customer-orders":
         out = customer_orders_job(spark, args.customers, args.orders, args.out_prefix)
     elif args.job == "word-frequency":
-        out = word_frequency_job(spark, args.input, args.out_prefix)
+        out = word_frequency_job(spark, args.input, args.out_prefix, args.min_length, args.min_count)
     elif args.job == "top-k-words":
         out = top_k_words_job(spark, args.input, args.output, args.k)
     elif args.job == "profit-by-customer":
