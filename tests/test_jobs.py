@@ -136,3 +136,27 @@ def test_staged_category_campaign_report_matches_the_direct_report(spark, sf001,
         read_table(spark, sf001, "campaign_dim"), os.path.join(scratch_dir, "cc"))
     staged_rows = Counter(spark.read.parquet(stages["report"]).collect())
     assert staged_rows == Counter(conversions.run_category_campaign_report(spark, sf001).collect())
+
+
+def test_cohort_report_job_writes_the_report_to_a_run_folder(spark, sf001, scratch_dir):
+    out = jobs.cohort_report_job(spark, sf001, os.path.join(scratch_dir, "cohort-"))
+    assert os.path.basename(out).startswith("cohort-")
+    written = Counter(spark.read.parquet(out).collect())
+    assert written == Counter(conversions.run_cohort_country_report(spark, sf001).collect())
+
+
+def test_order_basket_job_writes_one_line_per_order(spark, sf001, scratch_dir):
+    orders = os.path.join(scratch_dir, "orders")
+    read_table(spark, sf001, "store_orders").write.option("header", True).csv(orders)
+    out = jobs.order_basket_job(spark, orders, os.path.join(scratch_dir, "basket-"))
+    lines = read_lines(out)
+    from starlens.plans import retail
+
+    expected = {r.order_id: (r.distinct_products, r.total_quantity)
+                for r in retail.run_order_basket_summary(spark, sf001).collect()}
+    got = {}
+    for line in lines:
+        order_id, values = line.split("\t")
+        distinct, quantity = values.split("|")
+        got[order_id] = (int(distinct), int(quantity))
+    assert got == expected
