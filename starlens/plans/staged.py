@@ -249,3 +249,11 @@ KEYED_TEXT_ROUND_TRIP_SQL = """
 SELECT u.user_id, nullif(u.cohort_month, '') AS cohort_month, nullif(u.country, '') AS country, f.conversion_value
 FROM conversion_facts f JOIN user_dim u ON f.user_id = u.user_id
 """
+
+# One labelled line per category-campaign report row.
+EXPORT_CATEGORY_CAMPAIGN_LINES_SQL = """
+SELECT category_name || '|' || campaign_name || chr(9) || 'total_revenue='
+       || coalesce(CAST(CAST(total_revenue AS DECIMAL(28, 2)) AS VARCHAR), 'null')
+       || chr(9) || 'conversion_count=' || CAST(conversion_count AS VARCHAR) AS line
+FROM (""" + conversions.CATEGORY_CAMPAIGN_REPORT_SQL + """)
+"""
