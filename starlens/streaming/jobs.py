@@ -77,27 +77,34 @@ def start_merchant_daily_revenue(stream: DataFrame, state_table: str, deltas_tab
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = ["conversion_id", "merchant_id", "date_id", "conversion_value", "ingest_ts"]
-        incoming = latest_per_key(batch.select(*cols), "conversion_id", "ingest_ts")
-        if path_exists(spark, state_table):
-            seen = read_batches(spark, state_table, before=batch_id).join(
-                incoming.select("conversion_id"), "conversion_id", "left_semi")
-            previous = resolve_latest(seen, "conversion_id", "ingest_ts")
-        else:
-            previous = incoming.limit(0)
-        prev = previous.select(*[F.col(c).alias(f"prev_{c}") if c != "conversion_id" else F.col(c) for c in cols])
-        paired = incoming.join(prev, "conversion_id", "left")
-        winners = paired.where(F.col("prev_ingest_ts").isNull() | (F.col("ingest_ts") >= F.col("prev_ingest_ts")))
-        added = winners.select("merchant_id", "date_id", "conversion_value", F.lit(1).alias("sign"))
-        removed = winners.where(F.col("prev_ingest_ts").isNotNull()).select(
-            F.col("prev_merchant_id").alias("merchant_id"), F.col("prev_date_id").alias("date_id"),
-            F.col("prev_conversion_value").alias("conversion_value"), F.lit(-1).alias("sign"))
-        deltas = added.unionByName(removed).groupBy("merchant_id", "date_id").agg(
-            F.sum(F.col("conversion_value") * F.col("sign")).cast("decimal(28,2)").alias("revenue_delta"),
-            F.sum(F.col("sign")).cast("long").alias("conversions_delta"),
-            F.sum(F.when(F.col("conversion_value").isNotNull(), F.col("sign")).otherwise(0)).cast("long")
-            .alias("valued_delta"))
-        write_batch(winners.select(*cols), state_table, batch_id)
-        write_batch(deltas, deltas_table, batch_id)
+        # The reduced batch is read twice (state lookup and pairing), so it is kept for the batch.
+        incoming = latest_per_key(batch.select(*cols), "conversion_id", "ingest_ts").persist()
+        try:
+            if path_exists(spark, state_table):
+                seen = read_batches(spark, state_table, before=batch_id).join(
+                    incoming.select("conversion_id"), "conversion_id", "left_semi")
+                previous = resolve_latest(seen, "conversion_id", "ingest_ts")
+            else:
+                previous = incoming.limit(0)
+            prev = previous.select(*[F.col(c).alias(f"prev_{c}") if c != "conversion_id" else F.col(c)
+                                     for c in cols])
+            paired = incoming.join(prev, "conversion_id", "left")
+            winners = paired.where(F.col("prev_ingest_ts").isNull()
+                                   | (F.col("ingest_ts") >= F.col("prev_ingest_ts"))).persist()
+            added = winners.select("merchant_id", "date_id", "conversion_value", F.lit(1).alias("sign"))
+            removed = winners.where(F.col("prev_ingest_ts").isNotNull()).select(
+                F.col("prev_merchant_id").alias("merchant_id"), F.col("prev_date_id").alias("date_id"),
+                F.col("prev_conversion_value").alias("conversion_value"), F.lit(-1).alias("sign"))
+            deltas = added.unionByName(removed).groupBy("merchant_id", "date_id").agg(
+                F.sum(F.col("conversion_value") * F.col("sign")).cast("decimal(28,2)").alias("revenue_delta"),
+                F.sum(F.col("sign")).cast("long").alias("conversions_delta"),
+                F.sum(F.when(F.col("conversion_value").isNotNull(), F.col("sign")).otherwise(0)).cast("long")
+                .alias("valued_delta"))
+            write_batch(winners.select(*cols), state_table, batch_id)
+            write_batch(deltas, deltas_table, batch_id)
+            winners.unpersist()
+        finally:
+            incoming.unpersist()
 
     return _start(stream, checkpoint, trigger, merge)
 
