@@ -10,6 +10,7 @@ exactly the result of an uninterrupted run, without counting a row twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def committed_stage(spark: SparkSession, stage_dir: str) -> str | None:
     return f"{stage_dir}/{name.strip()}" if name else None
 
 
-def run_stage(spark: SparkSession, stage_dir: str, build, write=None) -> str:
+def run_stage(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame],
+              write: Callable[[DataFrame, str], None] | None = None) -> str:
     """Run one stage unless it is already committed; returns the committed folder.
 
     ``build()`` returns the stage's DataFrame; ``write(df, path)`` stores it (Parquet
