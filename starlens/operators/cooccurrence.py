@@ -24,51 +24,52 @@ from pyspark.sql import functions as F
 PAIR_SCHEMA = "item_a long, item_b long, shared long"
 
 
-def _chunk_pairs(groups: np.ndarray, items: np.ndarray) -> pd.DataFrame:
-    group_codes, group_index = np.unique(groups, return_inverse=True)
-    item_codes, item_index = np.unique(items, return_inverse=True)
-    matrix = np.zeros((len(group_codes), len(item_codes)), dtype=np.float32)
-    matrix[group_index, item_index] = 1.0
-    counts = matrix.T @ matrix
-    a, b = np.nonzero(np.triu(counts, k=1))
-    return pd.DataFrame({"item_a": item_codes[a].astype("int64"), "item_b": item_codes[b].astype("int64"),
-                         "shared": counts[a, b].astype("int64")})
-
-
-def _all_pairs(items: np.ndarray, block: int) -> Iterator[pd.DataFrame]:
-    """Every pair of ``items`` (sorted, distinct) once, in blocks of at most ``block`` first items."""
-    n = len(items)
-    for lo in range(0, n - 1, block):
-        first = np.arange(lo, min(lo + block, n - 1))
-        reps = n - 1 - first
-        a = np.repeat(first, reps)
-        b = np.concatenate([np.arange(i + 1, n) for i in first])
-        yield pd.DataFrame({"item_a": items[a].astype("int64"), "item_b": items[b].astype("int64"),
-                            "shared": np.ones(len(a), dtype="int64")})
-
-
-def _chunks(groups: np.ndarray, items: np.ndarray, chunk: int) -> Iterator[pd.DataFrame]:
-    """Pair counts of complete groups, cut into chunks of at most ``chunk`` incidence rows."""
-    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-    ends = np.r_[starts[1:], len(groups)]
-    lo = 0
-    while lo < len(starts):
-        if ends[lo] - starts[lo] > chunk:
-            yield from _all_pairs(items[starts[lo]:ends[lo]], chunk)
-            lo += 1
-            continue
-        hi = lo + 1
-        while hi < len(starts) and ends[hi] - starts[lo] <= chunk:
-            hi += 1
-        out = _chunk_pairs(groups[starts[lo]:ends[hi - 1]], items[starts[lo]:ends[hi - 1]])
-        if len(out):
-            yield out
-        lo = hi
+def _pair_counter(chunk: int):
+    """The per-partition pair-count function.
 
+    Everything it needs is defined inside it, so Spark ships it to the Python
+    workers by value and they need nothing but numpy and pandas installed.
+    """
+    def chunk_pairs(groups: np.ndarray, items: np.ndarray) -> pd.DataFrame:
+        group_codes, group_index = np.unique(groups, return_inverse=True)
+        item_codes, item_index = np.unique(items, return_inverse=True)
+        matrix = np.zeros((len(group_codes), len(item_codes)), dtype=np.float32)
+        matrix[group_index, item_index] = 1.0
+        counts = matrix.T @ matrix
+        a, b = np.nonzero(np.triu(counts, k=1))
+        return pd.DataFrame({"item_a": item_codes[a].astype("int64"), "item_b": item_codes[b].astype("int64"),
+                             "shared": counts[a, b].astype("int64")})
+
+    def all_pairs(items: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Every pair of a large group's (sorted, distinct) items once, in blocks."""
+        n = len(items)
+        for lo in range(0, n - 1, chunk):
+            first = np.arange(lo, min(lo + chunk, n - 1))
+            a = np.repeat(first, n - 1 - first)
+            b = np.concatenate([np.arange(i + 1, n) for i in first])
+            yield pd.DataFrame({"item_a": items[a].astype("int64"), "item_b": items[b].astype("int64"),
+                                "shared": np.ones(len(a), dtype="int64")})
+
+    def chunks(groups: np.ndarray, items: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Pair counts of complete groups, cut into chunks of at most ``chunk`` incidence rows."""
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        ends = np.r_[starts[1:], len(groups)]
+        lo = 0
+        while lo < len(starts):
+            if ends[lo] - starts[lo] > chunk:
+                yield from all_pairs(items[starts[lo]:ends[lo]])
+                lo += 1
+                continue
+            hi = lo + 1
+            while hi < len(starts) and ends[hi] - starts[lo] <= chunk:
+                hi += 1
+            out = chunk_pairs(groups[starts[lo]:ends[hi - 1]], items[starts[lo]:ends[hi - 1]])
+            if len(out):
+                yield out
+            lo = hi
 
-def _pairs_of_partition(chunk: int):
-    """Stream a partition sorted by group: whole groups are counted, the last one waits for the next batch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stream a partition sorted by group; the last, maybe unfinished group waits for the next batch."""
         carry_groups = np.empty(0, dtype="int64")
         carry_items = np.empty(0, dtype="int64")
         for batch in batches:
@@ -79,9 +80,9 @@ def _pairs_of_partition(chunk: int):
             last = np.searchsorted(groups, groups[-1], side="left")
             carry_groups, carry_items = groups[last:], items[last:]
             if last:
-                yield from _chunks(groups[:last], items[:last], chunk)
+                yield from chunks(groups[:last], items[:last])
         if len(carry_groups):
-            yield from _chunks(carry_groups, carry_items, chunk)
+            yield from chunks(carry_groups, carry_items)
     return run
 
 
@@ -95,5 +96,5 @@ def item_pair_counts(incidence: DataFrame, group_col: str, item_col: str, partit
              .where(F.col("grp").isNotNull() & F.col("item").isNotNull()).distinct())
     parts = partitions or int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_group = pairs.repartition(parts, "grp").sortWithinPartitions("grp", "item")
-    counted = by_group.mapInPandas(_pairs_of_partition(chunk), schema=PAIR_SCHEMA)
+    counted = by_group.mapInPandas(_pair_counter(chunk), schema=PAIR_SCHEMA)
     return counted.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))

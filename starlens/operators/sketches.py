@@ -21,20 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _truncate(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    floor = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - floor
-    return counts[counts > 0]
+def _summariser(item_col: str, k: int):
+    """The per-partition summary function.
 
+    Everything it needs is defined inside it, so Spark ships it to the Python
+    workers by value and they need nothing but numpy and pandas installed.
+    """
+    def truncate(counts: pd.Series) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        floor = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - floor
+        return counts[counts > 0]
 
-def _summarise(item_col: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch[item_col].value_counts()
-            summary = _truncate(summary.add(counts, fill_value=0).astype("int64"), k)
+            summary = truncate(summary.add(counts, fill_value=0).astype("int64"))
         yield pd.DataFrame({"item": summary.index.astype(object), "counter": summary.values.astype("int64")})
     return run
 
@@ -46,7 +50,7 @@ def frequent_items(items: DataFrame, item_col: str, k: int) -> DataFrame:
     lies in ``[true - n / (k + 1), true]``; at most ``k`` rows come back.
     """
     partial = items.select(F.col(item_col).cast("string").alias(item_col)).where(F.col(item_col).isNotNull()) \
-        .mapInPandas(_summarise(item_col, k), schema="item string, counter long")
+        .mapInPandas(_summariser(item_col, k), schema="item string, counter long")
     merged = partial.groupBy("item").agg(F.sum("counter").alias("counter"))
     floor_row = merged.orderBy(F.desc("counter")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("counter").alias("smallest")).first()
