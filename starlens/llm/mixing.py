@@ -145,7 +145,8 @@ def mix_sources(documents: DataFrame, seed: int = 29, block: int = BLOCK) -> Dat
     while True:
         land = largest <= block
         ready = drawn.withColumn("_block", F.pmod("_order", blocks))
-        moved = (ready.groupBy("_source", "_block").applyInArrow(_decide_block(seed, land), schema=ready.schema)
+        moved = (ready.repartition("_source", "_block").groupBy("_source", "_block")
+                 .applyInArrow(_decide_block(seed, land), schema=ready.schema)
                  .drop("_block").checkpoint())
         open_chance = (F.col("_chance") > 0) & (F.col("_chance") < 1)
         done = moved.where(~open_chance)
