@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -63,16 +64,18 @@ def ranked_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
             .select("conv_id", "message_id", F.col("_known").alias("up"), "score", F.lit(1).cast("long").alias("length"))
             .checkpoint())
     parents = step.where("up is not null").select(F.col("up").alias("message_id")).distinct()
-    total, jumps = step.count(), []
+    total, jumps, ended = step.count(), [], [step.where("up is null")]
     while (1 << len(jumps)) <= total and not step.where("up is not null").isEmpty():
-        jumps.append(step.select(F.col("message_id").alias("_from"), F.col("up").alias("_to")).where("up is not null"))
-        above = step.select(F.col("message_id").alias("_at"), F.col("up").alias("_up"), F.col("score").alias("_score"),
-                            F.col("length").alias("_length"))
-        step = (step.join(above, F.col("up") == F.col("_at"), "left")
-                .select("conv_id", "message_id", F.col("_up").alias("up"),
-                        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-                        (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")).checkpoint())
-    leaves = (step.where("up is null").join(parents, "message_id", "left_anti")
+        climbing = step.where("up is not null")
+        jumps.append(climbing.select(F.col("message_id").alias("_from"), F.col("up").alias("_to")))
+        above = reduce(DataFrame.unionByName, [*ended, climbing]).select(
+            F.col("message_id").alias("_at"), F.col("up").alias("_up"), F.col("score").alias("_score"),
+            F.col("length").alias("_length"))
+        step = (climbing.join(above, F.col("up") == F.col("_at"))
+                .select("conv_id", "message_id", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"),
+                        (F.col("length") + F.col("_length")).alias("length")).checkpoint())
+        ended.append(step.where("up is null"))
+    leaves = (reduce(DataFrame.unionByName, ended).join(parents, "message_id", "left_anti")
               .select(F.struct("conv_id").alias("_tree"), "message_id", (F.col("score") / F.col("length")).alias("mean")))
     best = top_k_per_group(leaves, ["_tree"], [F.desc("mean"), F.asc("message_id")], branches or (1 << 31) - 1,
                            salt_col="message_id", rank_col="branch")
