@@ -22,11 +22,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     Only documents for which ``usable`` holds can be drawn. They are drawn by a hash of the id, so
     the same rows give the same sample.
     """
-    known = (documents.select("doc_id", "text").where(usable)
-             .join(labels.select("doc_id", F.col(label).alias("target")).where("target in (0, 1)"), "doc_id")
-             .withColumn("_draw", F.xxhash64("doc_id")))
-    drawn = [known.where(F.col("target") == t).orderBy("_draw", "text").limit(most[t]) for t in (0, 1)]
-    return drawn[0].unionByName(drawn[1]).select("target", "text")
+    known = labels.select("doc_id", F.col(label).alias("target")).where(usable).distinct()
+    drawn = [known.where(F.col("target") == t).orderBy(F.xxhash64("doc_id")).limit(most[t]) for t in (0, 1)]
+    # At most sum(most) rows, so every executor can hold them and no text is shuffled.
+    return (documents.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+            .select("target", "text"))
 
 
 def collected_features(sample: DataFrame, features: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
