@@ -11,6 +11,7 @@ so the search ends. It stops as soon as no packing could use fewer sequences.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import combinations
@@ -34,25 +35,49 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# The tokenizer's own way to split lower-cased text, for the letters of Latin-1.
+_LETTERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff"
+_NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_BLANK = " \t\n\v\f\r\u0085\u00a0"
+WORD = f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_BLANK}{_LETTERS}{_NUMBERS}]+"
+
+
 def _word_ids(definition: str):
     """A function from a text to its token ids as little-endian bytes.
 
-    The tokenizer splits at white space and drops it, so each word is encoded once and remembered.
+    Texts in Latin-1 are split as the tokenizer does and each word is encoded once and remembered;
+    others are encoded whole, and so are texts that may name a special token.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, known = Tokenizer.from_str(definition), {}
+    tokenizer, known, split = Tokenizer.from_str(definition), {}, re.compile(WORD).findall
+    ends = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    ends[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
+
+    def encoded(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(words: list[str]) -> None:
+        """Encode new words together; each ends with a token that can only end a word."""
+        ids = encoded(" ".join(words))
+        last = np.flatnonzero(ends[ids]) + 1
+        parts = np.split(ids, last[:-1]) if len(last) == len(words) else map(encoded, words)
+        known.update(zip(words, (x.tobytes() for x in parts)))
 
     def ids(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        missing = list({w for w in words if w not in known})
-        if missing:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                missing = list(set(words))
-            found = tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            known.update(zip(missing, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return encoded(text).tobytes()
+        if "<|" in text:
+            return encoded(text).tobytes()
+        words = split(text.lower())
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        missing = list(set(words).difference(known))
+        for i in range(0, len(missing), 1000):
+            learn(missing[i:i + 1000])
         return b"".join(map(known.__getitem__, words))
     return ids
 
@@ -61,7 +86,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
     """``doc_id, piece, start, length, ids_crc32`` of every document, cut into pieces of ``capacity`` tokens at most.
 
     A document's ids end with the separator 0, so an empty or null text is one piece of length 1. The
-    tokenizer must split at spaces and line breaks and give no ids for them.
+    tokenizer must lower-case its input, split it as ``WORD`` does and end words with ``</w>``.
     """
     definition = Path(tokenizer_path).read_text()
     rows = documents.select("doc_id", "text")
