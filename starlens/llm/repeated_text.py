@@ -10,7 +10,7 @@ with a smaller id, or earlier in the same one.
    windows together. Each shard orders its suffixes by rank refinement (Larsson and Sadakane):
    ranks for a prefix of n bytes give those for 2n, and only suffixes that still tie are sorted
    again. Ranks of 64 bytes at a suffix and at an offset of 36 tell which neighbours share a
-   prefix of 100 bytes.
+   prefix of 100 bytes. Stretches that are equal as a whole go in once.
 3. An anchor with more text than a shard holds is worked off in parts. Windows of earlier parts
    are kept as a sorted array of hashes, and those of later parts are looked up in it by binary search.
 """
@@ -76,17 +76,18 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all windows that may have a repeated anchor."""
-    names = ["anchor", "doc_id", "start", "bytes"]
+    names = ["anchor", "doc_id", "start", "bytes", "periodic"]
     for batch in batches:
         out = []
         for row, data in _texts(batch.column("text")):
             doc_id, text = batch.column("doc_id")[row].as_py(), data.tobytes()
             for run in batch.column("runs")[row].as_py():
                 start = max(0, run["first"] + GRAM - LENGTH)
-                out.append((run["anchor"], doc_id, start, text[start:run["last"] + LENGTH]))
-        columns = list(zip(*out)) or [()] * 4
+                out.append((run["anchor"], doc_id, start, text[start:run["last"] + LENGTH], run["first"] < run["last"]))
+        columns = list(zip(*out)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names)
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()))],
+            names)
 
 
 def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
@@ -164,13 +165,37 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             open_anchor = following
         return _spans(doc[repeated], start[repeated])
 
+    # Equal stretches of an anchor need their suffixes sorted only once: all windows of the later ones are repeated.
+    group, texts, copied = [], set(), []
+
+    def needed():
+        return group if len(group) > 1 or group and (group[0][4] or group[0][0] == open_anchor) else []
+
     for batch in batches:
-        for row in zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "start", "bytes"))):
-            if size >= SHARD_BYTES and (row[0] != held[-1][0] or size >= 2 * SHARD_BYTES):
-                yield shard(held, row[0])
-                held, size = [], 0
-            held.append(row)
+        for row in zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "start", "bytes", "periodic"))):
+            if group and row[0] != group[0][0]:
+                held += needed()
+                group, texts = [], set()
+            if row[3] in texts:
+                if len(row[3]) >= LENGTH:
+                    copied.append((row[1], row[2], row[2] + len(row[3])))
+                continue
+            texts.add(row[3])
+            group.append(row)
             size += len(row[3])
+            if size >= SHARD_BYTES:
+                held += needed()
+                if held:
+                    yield shard(held, row[0])
+                # What is left of the open anchor's group stays known through its windows.
+                held, size, texts = [], 0, set()
+                group = [] if open_anchor == row[0] else group
+        if copied:
+            columns = list(zip(*copied))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
+                                             ["doc_id", "begin", "end"])
+            copied = []
+    held += needed()
     if held:
         yield shard(held, None)
 
@@ -208,7 +233,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | (F.col("first") < F.col("last")))
             .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs")))
     parts = texts.join(runs, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
-        _segments, "anchor long, doc_id long, start int, bytes binary")
+        _segments, "anchor long, doc_id long, start int, bytes binary, periodic boolean")
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (parts.repartition(shards, "anchor").sortWithinPartitions("anchor", "doc_id", "start")
              .mapInArrow(_repeats, "doc_id long, begin int, end int")
