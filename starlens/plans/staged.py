@@ -19,7 +19,7 @@ from starlens.operators import keyed_table
 from starlens.operators.dedupe import latest_per_key
 from starlens.plans import conversions, snapshots
 from starlens.plans.jobs import category_campaign_line
-from starlens.session import read_marker, rename_path, work_folder, write_marker
+from starlens.session import checkpoint_root, read_marker, rename_path, work_folder, write_marker
 from starlens.sources.keyed_text import read_keyed_text, write_keyed_text
 from starlens.tables import read_table
 
@@ -142,17 +142,24 @@ def merge_conversion_batches(spark: SparkSession, arrivals: DataFrame, target: s
                              batch_col: str = "batch") -> DataFrame:
     """Merge arrival batches, in batch order, into a keyed conversion table; returns the table.
 
-    ``arrivals`` carries a ``batch_col`` (for example the ingest day). Batches up to
-    the last one recorded as merged are skipped; the rest are merged in one job,
-    each as its own partition of the keyed table, so merging a batch twice changes
-    nothing. A row replaces the stored version of its id when its ``ingest_ts`` is
+    ``arrivals`` carries a ``batch_col`` (for example the ingest day). Batches before
+    the last one recorded as merged are skipped; that one is merged again, because more
+    of its rows may have arrived since. The rest are merged in one job, each as its own
+    partition of the keyed table together with what the partition held, so merging a
+    batch twice changes nothing and a batch may come in parts. A row replaces the stored version of its id when its ``ingest_ts`` is
     greater or equal (a later batch wins a tie); within a batch the greatest
     ``ingest_ts`` wins. The last merged batch is recorded afterwards, so a restart
     resumes after it.
     """
     progress = f"{target}/_last_merged_batch"
     last = read_marker(spark, progress)
-    pending = arrivals if last is None else arrivals.where(F.col(batch_col) > F.lit(int(last)))
+    pending = arrivals
+    if last is not None:
+        stored = (keyed_table.read_batches(spark, f"{target}/versions").where(F.col(keyed_table.BATCH) == int(last))
+                  .withColumnRenamed(keyed_table.BATCH, batch_col))
+        # Saved first, as the partition it comes from is written again below.
+        checkpoint_root(spark)
+        pending = arrivals.where(F.col(batch_col) >= int(last)).unionByName(stored.select(arrivals.columns).checkpoint())
     newest = pending.agg(F.max(batch_col).alias("b")).first()["b"]
     if newest is not None:
         latest = latest_per_key(pending, ["conversion_id", batch_col], "ingest_ts")

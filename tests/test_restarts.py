@@ -5,6 +5,7 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import keyed_table
@@ -79,6 +80,18 @@ def test_merging_batches_twice_changes_nothing(spark, scratch_dir):
     assert first == again == expected
 
 
+@pytest.mark.parametrize("whole_day", [True, False])
+def test_rows_that_arrive_later_on_the_last_merged_day_are_merged(spark, scratch_dir, whole_day):
+    facts = _facts(spark)
+    arrivals = facts.withColumn("batch", F.date_format("ingest_ts", "yyyyMMdd").cast("int")).cache()
+    last = arrivals.agg(F.max("batch")).first()[0]
+    late = (F.col("batch") == last) & (F.col("conversion_id") % 2 == 0)
+    target = os.path.join(scratch_dir, "target")
+    merge_conversion_batches(spark, arrivals.where(~late), target)
+    merged = merge_conversion_batches(spark, arrivals if whole_day else arrivals.where(late), target)
+    assert sorted(merged.collect()) == sorted(conversions.dedupe_conversion_facts(facts).collect())
+
+
 def _land(spark, facts, folder, parts):
     ordered = facts.orderBy("ingest_ts").collect()
     size = -(-len(ordered) // parts)
