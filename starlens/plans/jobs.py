@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 from starlens import schemas
 from starlens.plans import conversions, retail, snapshots, text
 from starlens.sources.delimited import scan_csv, scan_pipe_table
-from starlens.sources.feeds import ingest_conversion_folder, ingest_snapshot_folder
+from starlens.sources.feeds import (accepted_conversions, accepted_snapshots, classify_conversion_lines,
+                                    classify_snapshot_lines, ingest_conversion_folder, ingest_snapshot_folder,
+                                    read_landed_lines)
 from starlens.sources.keyed_text import keyed_line, labelled_measures, money_text, write_keyed_text
 from starlens.sources.sinks import run_folder, write_lines
 from starlens.sources.text import scan_text_lines
 
 
 def read_input(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """An input table: Parquet files, or comma-separated files with a header and ``schema``."""
+    """An input table: Parquet files, or comma-separated files with a header and ``schema``.
+
+    Format ``landed`` is for conversion and snapshot files as they land, with a spare last field and
+    decimal-comma amounts; their valid lines are taken and the amounts repaired.
+    """
     if fmt == "parquet":
         return spark.read.parquet(path)
+    if fmt == "landed" and schema == schemas.CONVERSION_FACTS:
+        return accepted_conversions(classify_conversion_lines(read_landed_lines(spark, path, "conversions")))
+    if fmt == "landed" and schema == schemas.CONVERSION_SNAPSHOT:
+        return accepted_snapshots(classify_snapshot_lines(read_landed_lines(spark, path, "snapshots")))
     if fmt == "csv":
         return scan_csv(spark, path, schema)
     raise ValueError(f"unknown input format {fmt!r}")
@@ -38,7 +48,7 @@ def merchant_report_job(spark: SparkSession, facts_path: str, merchants_path: st
                         lo: int | None = None, hi: int | None = None, fmt: str = "parquet") -> str:
     """Merchant revenue report for ``[lo, hi]`` written as key/value lines to a new run folder."""
     facts = read_input(spark, facts_path, schemas.CONVERSION_FACTS, fmt)
-    merchants = read_input(spark, merchants_path, schemas.MERCHANT_DIM, fmt)
+    merchants = read_input(spark, merchants_path, schemas.MERCHANT_DIM, "csv" if fmt == "landed" else fmt)
     report = conversions.merchant_revenue_report(facts, merchants, lo, hi)
     out = run_folder(out_prefix)
     write_keyed_text(report, ["merchant_name", "country"], ["total_revenue"], out,
@@ -120,9 +130,9 @@ def profit_by_customer_job(spark: SparkSession, orders_path: str, output_folder:
                        output_folder)
 
 
-def snapshot_revenue_job(spark: SparkSession, snapshot_folder: str, output_folder: str) -> str:
-    """Snapshot revenue per merchant from a folder of snapshot files, each with a header."""
-    rows = scan_csv(spark, snapshot_folder, schemas.CONVERSION_SNAPSHOT)
+def snapshot_revenue_job(spark: SparkSession, snapshot_folder: str, output_folder: str, fmt: str = "csv") -> str:
+    """Snapshot revenue per merchant from files with a header each, landed files or a Parquet table."""
+    rows = read_input(spark, snapshot_folder, schemas.CONVERSION_SNAPSHOT, fmt)
     report = snapshots.snapshot_revenue_by_merchant(rows)
     line = F.concat_ws("\t", F.col("merchant_id").cast("string"),
                        F.coalesce(money_text("merchant_revenue"), F.lit("null")))
@@ -146,7 +156,7 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--out", required=True)
     m.add_argument("--lo", type=int)
     m.add_argument("--hi", type=int)
-    m.add_argument("--format", default="parquet")
+    m.add_argument("--format", default="parquet", choices=["csv", "landed", "parquet"])
     c = sub.add_parser("category-campaign")
     c.add_argument("input")
     c.add_argument("output")
@@ -172,6 +182,7 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("snapshot-revenue")
     s.add_argument("snapshots")
     s.add_argument("output")
+    s.add_argument("--format", default="csv", choices=["csv", "landed", "parquet"])
     b = sub.add_parser("order-basket")
     b.add_argument("orders")
     b.add_argument("out_prefix")
@@ -213,7 +224,7 @@ def main(argv: list[str] | None = None) -> None:
                                              args.rejected)
         out = args.accepted
     else:
-        out = snapshot_revenue_job(spark, args.snapshots, args.output)
+        out = snapshot_revenue_job(spark, args.snapshots, args.output, args.format)
     print(out)
 
 

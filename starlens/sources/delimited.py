@@ -16,11 +16,11 @@ def scan_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -
 
     With ``header`` the first line of every file is skipped. Fields may be quoted
     with ``"`` so commas and quotes inside a value survive; a malformed line fails
-    the read rather than yielding shifted columns.
+    the read rather than yielding shifted columns, whichever columns are selected.
     """
     return (spark.read.schema(schema).option("header", header).option("quote", '"').option("escape", '"')
             .option("mode", "FAILFAST").option("recursiveFileLookup", True)
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("columnPruning", False).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def scan_pipe_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

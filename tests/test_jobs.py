@@ -103,6 +103,18 @@ def test_snapshot_job_skips_the_header_of_each_file(spark, scratch_dir):
     assert sorted(read_lines(out)) == ["7\t11.75", "8\t3.00"]
 
 
+def test_landed_snapshots_keep_their_cents(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landed")
+    header = "DATE_ID,CAMPAIGN_ID,CATEGORY_ID,MERCHANT_ID,TOTAL_REVENUE,TOTAL_CONVERSIONS,SNAPSHOT_DATE,\n"
+    write_text(folder, "a.csv", header + "20250101,1,1,7,10,50,2,02/01/2025\n20250101,1,2,7,3,1,02/01/2025,\n")
+    out = jobs.snapshot_revenue_job(spark, folder, os.path.join(scratch_dir, "out"), "landed")
+    assert read_lines(out) == ["7\t13.50"]
+    table = jobs.ingest_snapshot_folder(spark, folder, os.path.join(scratch_dir, "table"))["accepted"]
+    assert read_lines(jobs.snapshot_revenue_job(spark, table, os.path.join(scratch_dir, "again"), "parquet")) == ["7\t13.50"]
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        jobs.snapshot_revenue_job(spark, folder, os.path.join(scratch_dir, "shifted"))
+
+
 def test_snapshot_builds_replace_only_their_own_date(spark, sf001, scratch_dir):
     from starlens.plans import snapshots
 
