@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.llm.textarrays import span_hashes, text_chunks
-from starlens.session import checkpoint_root
 
 LENGTH = 100
 GRAM = 32
 CHOICES = LENGTH - GRAM + 1
 SHARD_BYTES = 4 << 20
+NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -226,9 +226,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     judged on the input, not on what is left. A null text counts as empty. ``doc_id`` must be a whole
     number; rows with a null one keep their text. Equal rows are the same document and give equal results.
     """
-    checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.where("doc_id is not null").mapInArrow(_anchored, "anchor long, doc_id long, first int, last int")
+    # Never null, so that both joins below can share one shuffle of the texts.
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_anchored, "anchor long, doc_id long, first int, last int")
     often = F.count("*").over(Window.partitionBy("anchor"))
     runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | (F.col("first") < F.col("last")))
             .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs")))
@@ -237,9 +237,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (parts.repartition(shards, "anchor").sortWithinPartitions("anchor", "doc_id", "start")
              .mapInArrow(_repeats, "doc_id long, begin int, end int")
-             .groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans")).checkpoint())
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+             .groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    left = texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def run_without_repeats(spark, folder: str) -> DataFrame:
