@@ -10,8 +10,9 @@ Few points are needed, however long the document: only the earliest matter.
 
 Signatures are cut into bands. Documents sharing a band are candidates, and the exact overlap
 of their multisets decides. Exact copies count as one document. Within a band's bucket all are
-first compared with one member; only where members are still in different classes are they
-compared with each other, so a large group of copies never makes all its pairs.
+first compared with one member. Those still outside the bucket's largest class are then compared
+with another member of it, and only what remains apart after that is compared pair by pair, so a
+large group of near copies never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 COMPONENTS = BANDS * ROWS
+PIVOTS = 3  # members of a bucket's largest class that the others are compared with before all pairs are
 
 _SEPARATOR = np.ones(256, bool)
 _SEPARATOR[list(b"0123456789abcdefghijklmnopqrstuvwxyz")] = False
@@ -121,6 +123,13 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], ["doc_id", "elements"])
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements as arrays of numbers."""
+    for batch in batches:
+        lists = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("elements")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "elements"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -149,6 +158,31 @@ def linked_classes(links: DataFrame) -> DataFrame:
             return classes.select(F.col("a").alias("doc_id"), F.col("c").alias("class_id"))
 
 
+def shared_elements(elements: DataFrame) -> DataFrame:
+    """``doc_id, n, shared``: how many elements each document has, and how many of them another one has too.
+
+    Two documents have at most the smaller ``shared`` in common, which rules out most pairs of copies with edits of their own.
+    """
+    each = elements.mapInArrow(_listed, "doc_id long, elements array<long>").select("doc_id", F.explode("elements").alias("element"))
+    alone = (each.groupBy("element").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    return (elements.select("doc_id", (F.octet_length("elements") / 8).cast("long").alias("n")).join(alone, "doc_id", "left")
+            .select("doc_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")))
+
+
+def mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+    """Members of the buckets that hold several classes, with the largest class (``main``) and one document of it (``pivot``).
+
+    Every ``attempt`` picks another pivot.
+    """
+    placed = members.join(classes, "doc_id")
+    sizes = placed.groupBy("band", "class_id").agg(
+        F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", F.lit(attempt))).alias("pivot"))
+    largest = (sizes.groupBy("band").agg(F.max(F.struct("n", -F.col("class_id"), "class_id", "pivot")).alias("top"), F.count("*").alias("k"))
+               .where("k > 1").select("band", F.col("top.class_id").alias("main"), F.col("top.pivot").alias("pivot")))
+    return placed.join(largest, "band")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``documents``.
 
@@ -164,8 +198,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = rows.where("doc_id is not null").mapInArrow(_banded, "doc_id long, bands array<long>")
     single = copies.where("doc_id = copy_of").select("doc_id").distinct()
     bands = signed.join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
-    crowded = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
-    members = bands.join(crowded, "band").select("band", "pivot", "doc_id").checkpoint()
+    crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = bands.join(crowded, "band").select("band", "doc_id").checkpoint()
     elements = (rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .mapInArrow(_elements, "doc_id long, elements binary").checkpoint())
 
@@ -174,18 +208,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             pairs = pairs.join(elements.select(F.col("doc_id").alias(side), F.col("elements").alias(f"{side}_elements")), side)
         return pairs.select("a", "b", "a_elements", "b_elements").mapInArrow(_similar, "a long, b long")
 
-    links = verified(members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()).checkpoint()
-    classes = linked_classes(links)
-    placed = members.join(classes, "doc_id", "left").select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    # Buckets that still hold several classes: all members against those outside the largest class.
-    sizes = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("k")).where("k > 1")
-    mixed_buckets = placed.join(largest, "band")
-    minor = mixed_buckets.where("class_id <> main").select("band", F.col("doc_id").alias("b"), F.col("class_id").alias("other"))
-    pairs = (mixed_buckets.join(minor, "band").where("class_id <> other")
+    classes = elements.select("doc_id", F.col("doc_id").alias("class_id"))
+    links = classes.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
+    for attempt in range(PIVOTS):
+        others = mixed_buckets(members, classes, attempt).where("class_id <> main")
+        links = links.unionByName(verified(others.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())).checkpoint()
+        classes = members.select("doc_id").distinct().join(linked_classes(links), "doc_id", "left").select(
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint()
+    left = mixed_buckets(members, classes, PIVOTS).checkpoint()
+    left = left.join(shared_elements(elements.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
+    minor = left.where("class_id <> main").select(
+        "band", F.col("doc_id").alias("b"), F.col("class_id").alias("other"), F.col("n").alias("m"), F.col("shared").alias("also"))
+    common = F.least("shared", "also")
+    pairs = (left.join(minor, (left.band == minor.band) & (F.col("class_id") != F.col("other"))
+                       & (common >= SIMILAR * (F.col("n") + F.col("m") - common)))
              .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
-    links = links.unionByName(verified(pairs)).checkpoint()
-    classes = linked_classes(links)
+    classes = linked_classes(links.unionByName(verified(pairs)).checkpoint())
     return (copies.join(classes.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id")))
 
