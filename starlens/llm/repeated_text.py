@@ -4,9 +4,9 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier:
 with a smaller id, or earlier in the same one.
 
 1. Every window of ``LENGTH`` bytes names an anchor: of the ``GRAM``-byte strings in it, the one
-   with the smallest hash. Equal windows have equal anchors, so text around anchors that occur
-   once is unique and needs no further work.
-2. The text around repeated anchors goes to the shard of its anchor, which brings all equal
+   with the smallest hash. Equal windows have equal anchors, so windows whose anchor occurs
+   once are unique and need no further work.
+2. The windows of repeated anchors go to the shard of its anchor, which brings all equal
    windows together. Each shard orders its suffixes by rank refinement (Larsson and Sadakane):
    ranks for a prefix of n bytes give those for 2n, and only suffixes that still tie are sorted
    again. Ranks of 64 bytes at a suffix and at an offset of 36 tell which neighbours share a
@@ -34,10 +34,13 @@ NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, first, last)`` of the anchors of all windows of a text; equal neighbours are one run."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(hash, first, last, periodic)``: the anchors of a text, each with the run of windows that have it.
+
+    A run is periodic if its windows find the same string at several places.
+    """
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, bool),)
     at = np.arange(len(data) - GRAM + 1)
     hashes = span_hashes(data, at, at + GRAM)
     # The place in the low bits makes the leftmost of equal strings the smallest.
@@ -50,10 +53,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(least[:len(least) - rest], least[rest:])
     start = np.arange(len(least))
     place = start + ((least & _PLACE).astype(np.int64) - start) % (1 << 24)
-    place = place[np.r_[True, place[1:] != place[:-1]]]
-    kind = hashes[place].view(np.int64)
+    moved = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    kind = hashes[place[moved]].view(np.int64)
     cut = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
-    return kind[cut], place[cut], place[np.r_[cut[1:], len(place)] - 1]
+    return kind[cut], moved[cut], np.r_[moved[cut[1:]], len(place)] - 1, np.diff(np.r_[cut, len(kind)]) > 1
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,14 +67,15 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, found = [], [(np.empty(0, np.int64),) * 3]
+        rows, found = [], [anchors(np.empty(0, np.uint8))]
         for row, data in _texts(batch.column("text")):
             found.append(anchors(data))
             rows.append(np.full(len(found[-1][0]), row))
-        kind, first, last = (np.concatenate(x) for x in zip(*found))
+        kind, first, last, periodic = (np.concatenate(x) for x in zip(*found))
         ids = batch.column("doc_id").take(pa.array(np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(kind), ids, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                                         ["anchor", "doc_id", "first", "last"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(kind), ids, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(periodic)],
+            ["anchor", "doc_id", "first", "last", "periodic"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +86,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data in _texts(batch.column("text")):
             doc_id, text = batch.column("doc_id")[row].as_py(), data.tobytes()
             for run in batch.column("runs")[row].as_py():
-                start = max(0, run["first"] + GRAM - LENGTH)
-                out.append((run["anchor"], doc_id, start, text[start:run["last"] + LENGTH], run["first"] < run["last"]))
+                out.append((run["anchor"], doc_id, run["first"], text[run["first"]:run["last"] + LENGTH], run["periodic"]))
         columns = list(zip(*out)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()))],
@@ -228,10 +231,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     # Never null, so that both joins below can share one shuffle of the texts.
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_anchored, "anchor long, doc_id long, first int, last int")
+    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_anchored, "anchor long, doc_id long, first int, last int, periodic boolean")
     often = F.count("*").over(Window.partitionBy("anchor"))
-    runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | (F.col("first") < F.col("last")))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs")))
+    runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | F.col("periodic"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last", "periodic")).alias("runs")))
     parts = texts.join(runs, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         _segments, "anchor long, doc_id long, start int, bytes binary, periodic boolean")
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
