@@ -99,7 +99,7 @@ def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i:i + len(data)]
-    order, known = np.argsort(key, kind="stable"), 8
+    order, known = np.argsort(key), 8
     key = key[order]
     start = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], np.arange(len(key)), 0))
     ranks = np.zeros(len(data) + depth, np.int64)
@@ -112,7 +112,7 @@ def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
         if not len(order):
             break
         rank, then = ranks[order], ranks[order + known]
-        sorting = np.lexsort((then, rank))
+        sorting = np.argsort((rank << 32) | then)
         order, rank, then = order[sorting], rank[sorting], then[sorting]
         place = np.arange(len(order))
         group = np.maximum.accumulate(np.where(np.r_[True, rank[1:] != rank[:-1]], place, 0))
@@ -123,19 +123,23 @@ def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def repeated_windows(parts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Windows of one shard: ``(part, doc, start, hash, repeated)``; the earliest of equal windows is not repeated."""
+    """Windows of one shard: ``(part, doc, start, hash, repeated)``; the earliest of equal windows is not repeated.
+
+    Parts that can have equal windows are ordered by document and start.
+    """
     data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])
     ranks, begin = prefix_ranks(data, 64), np.cumsum(sizes) - sizes
     count = np.maximum(sizes - LENGTH + 1, 0)
     part = np.repeat(np.arange(len(parts)), count)
     inner = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
     at, doc, start = begin[part] + inner, docs[part], starts[part] + inner
-    head, tail = ranks[at], ranks[at + LENGTH - 64]
-    order = np.lexsort((start, doc, tail, head))
-    head, tail, part, at, doc, start = (x[order] for x in (head, tail, part, at, doc, start))
-    place = np.arange(len(order))
-    first = np.maximum.accumulate(np.where(np.r_[True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])][:len(order)], place, 0))
-    return part, doc, start, span_hashes(data, at, at + LENGTH), (doc != doc[first]) | (start != start[first])
+    key = (ranks[at] << 32) | ranks[at + LENGTH - 64]
+    order = np.argsort(key)
+    key = key[order]
+    group = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    first = np.empty(len(key), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(order, group), np.diff(np.r_[group, len(key)])) if len(key) else first
+    return part, doc, start, span_hashes(data, at, at + LENGTH), first != np.arange(len(first))
 
 
 def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
