@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -73,6 +75,25 @@ def test_near_duplicates_share_a_class(documents):
     assert classes[6] == 6 and classes[7] == 7
 
 
+def test_classes_of_edited_copies_match_a_comparison_of_all_pairs(spark):
+    rng, original = random.Random(8), _prose(8, 150).lower().split()
+    texts = []
+    for i in range(90):
+        words = list(original)
+        for place in rng.sample(range(len(words)), i % 7):
+            words[place] = f"edit{i}x{place}"
+        texts.append(words)
+    bags = [Counter(zip(*(words[k:] for k in range(5)))) for words in texts]
+    expected = list(range(len(bags)))
+    for a, b in combinations(range(len(bags)), 2):
+        if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if c == high else c for c in expected]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert 1 < len(set(expected)) < len(bags)
+    assert dict(near_duplicates(documents).collect()) == dict(enumerate(expected))
+
+
 def test_packed_pieces_have_the_tokenizer_s_ids(documents, rows):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     packed = pack_documents(documents, packing.default_tokenizer()).collect()
