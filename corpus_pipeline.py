@@ -18,6 +18,20 @@ from starlens.llm.toxicity import score_toxicity
 from starlens.session import work_folder
 
 
+def with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that no other row has, in the order of ``doc_id`` with null last.
+
+    It is ``doc_id`` itself where every row has one of its own. Otherwise the numbered rows are saved, so
+    that a row keeps its number however often it is read.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    folder = work_folder(spark, "numbered")
+    (docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id())
+     .write.parquet(folder))
+    return spark.read.parquet(folder)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted to the labels table, does not reject."""
     scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -45,8 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = with_own_ids(spark, docs)
+    copies = mix_sources(rows.withColumn("doc_id", F.col("_row"))).where("copies > 0")
+    repeated = (rows.join(copies.select(F.col("doc_id").alias("_row"), "copies"), "_row")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))))
     return repeated.select(docs.columns)
 
 

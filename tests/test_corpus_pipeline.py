@@ -1,0 +1,24 @@
+"""Stages from raw documents to training sequences, on made-up documents whose ids are null or repeated."""
+
+from collections import Counter
+
+import corpus_pipeline
+from starlens.llm.mixing import mix_sources
+
+SCHEMA = "doc_id long, source string, text string, n_chars long"
+
+
+def _documents(spark, rows):
+    return spark.createDataFrame([(i, source, text, len(text)) for i, source, text in rows], SCHEMA)
+
+
+def test_mix_takes_each_row_as_often_as_decided_for_it_whatever_its_id(spark):
+    rows = [(None if i % 3 == 0 else i % 5, "ab"[i % 2], f"w{i} " * (i % 7 + 1)) for i in range(60)]
+    documents = _documents(spark, rows)
+    mixed = corpus_pipeline.mix_to_targets(spark, documents, "")
+    taken = Counter()
+    for r in mixed.collect():
+        taken[r.source] += len(r.text.split())
+    targets = {"ab"[k]: t for k, t in enumerate(sorted({r.target for r in mix_sources(documents).collect()}))}
+    assert mixed.columns == documents.columns and mixed.where("doc_id is null").count() > 0
+    assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
