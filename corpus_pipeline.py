@@ -40,8 +40,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = with_own_ids(spark, docs)
+    others = near_duplicates(rows.withColumn("doc_id", F.col("_row"))).where("doc_id <> class_id")
+    return rows.join(others.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a cut went through goes too. ``n_chars`` follows the new text.
     """
-    left = without_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("_left"))
-    joined = docs.join(left, "doc_id", "left").where("_left is null or trim(_left) <> ''")
+    rows = with_own_ids(spark, docs)
+    left = without_repeats(rows.withColumn("doc_id", F.col("_row"))).where("n_removed > 0").select(
+        F.col("doc_id").alias("_row"),
+        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("_left"))
+    joined = rows.join(left, "_row", "left").where("_left is null or trim(_left) <> ''")
     changed = {"text": F.coalesce("_left", "text"),
                "n_chars": F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left"))}
     return joined.select([changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

@@ -1,5 +1,6 @@
 """Stages from raw documents to training sequences, on made-up documents whose ids are null or repeated."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -22,3 +23,24 @@ def test_mix_takes_each_row_as_often_as_decided_for_it_whatever_its_id(spark):
     targets = {"ab"[k]: t for k, t in enumerate(sorted({r.target for r in mix_sources(documents).collect()}))}
     assert mixed.columns == documents.columns and mixed.where("doc_id is null").count() > 0
     assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
+
+
+def test_only_near_duplicates_go_whatever_their_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(5)]
+    rows = [(None, "a", texts[0]), (None, "a", texts[1]), (7, "a", texts[2]), (7, "a", texts[3]), (7, "a", texts[3]),
+            (9, "a", texts[2]), (None, "a", texts[3]), (8, "a", texts[4])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _documents(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(zip([None, None, 7, 7, 8], texts))
+
+
+def test_passages_are_cut_from_the_row_that_has_them_whatever_its_id(spark):
+    rng = random.Random(4)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(5)]
+    shared = "".join(rng.choices("abcdefgh", k=150))
+    rows = [(1, "a", own[0] + "1" + shared), (2, "a", own[1]), (2, "a", own[2] + "2" + shared), (None, "a", own[3] + "3" + shared),
+            (None, "a", own[4])]
+    left = corpus_pipeline.cut_repeated_passages(spark, _documents(spark, rows), "").collect()
+    expected = [(1, own[0] + "1" + shared), (2, own[1]), (2, own[2] + "2"), (None, own[3] + "3"), (None, own[4])]
+    assert Counter((r.doc_id, r.text) for r in left) == Counter(expected)
+    assert all(r.n_chars == len(r.text) for r in left)
