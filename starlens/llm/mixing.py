@@ -9,9 +9,10 @@ their probabilities along the direction that changes neither total until one of
 decided. At most two documents of a group stay undecided.
 
 Sources are cut into blocks of about ``BLOCK`` documents, decided in parallel; what the
-blocks leave undecided is gathered into blocks again, until one block of each source is
+blocks leave undecided is gathered into blocks again, until one block of the source is
 left. Only there the last two documents are rounded, to the choice nearest the target, and
-one taken document may be exchanged for another to come nearer still.
+one taken document may be exchanged for another to come nearer still. Decided documents
+come along to fill that last block, so that the exchange has many to choose from.
 """
 
 from __future__ import annotations
@@ -110,12 +111,19 @@ def _exchanged(sizes: np.ndarray, taken: np.ndarray, missing: float) -> np.ndarr
     return taken
 
 
-def _decide_block(seed: int, land: bool):
+def _decide_block(seed: int):
+    """Decides a block. ``_going_on`` says how many of its rows may go on, and afterwards is 0 for those that do not."""
     def run(key, block):
         block = block.sort_by([("_order", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
         rng = np.random.default_rng([seed, zlib.crc32(key[0].as_py().encode()), key[1].as_py()])
-        chances = decide(block["size"].to_numpy(), block["_chance"].to_numpy(), rng, land)
-        return block.set_column(block.schema.get_field_index("_chance"), "_chance", pa.array(chances))
+        most = block["_going_on"][0].as_py()
+        chances = decide(block["size"].to_numpy(), block["_chance"].to_numpy(), rng, land=most == 0)
+        undecided_first = np.argsort((chances == 0) | (chances == 1), kind="stable")
+        going_on = np.zeros(len(chances), np.int64)
+        going_on[undecided_first[:most]] = most
+        for name, values in (("_chance", chances), ("_going_on", going_on)):
+            block = block.set_column(block.schema.get_field_index(name), name, pa.array(values))
+        return block
     return run
 
 
@@ -142,20 +150,21 @@ def mix_sources(documents: DataFrame, seed: int = 29, block: int = BLOCK) -> Dat
              .drop("_ratio"))
     largest = totals.agg(F.max("_rows")).first()[0] or 0
     decided, blocks = None, F.ceil(F.col("_rows") / block)
+    # A source lands in the round in which it has one block. Before, each block sends on its two
+    # undecided rows at most, and as many decided ones as the source's last block has room for.
+    going_on = F.when(blocks > 1, F.greatest(F.lit(2), F.floor(block / blocks))).otherwise(0).cast("long")
     while True:
-        land = largest <= block
-        ready = drawn.withColumn("_block", F.pmod("_order", blocks))
+        ready = drawn.withColumn("_block", F.pmod("_order", blocks)).withColumn("_going_on", going_on)
         moved = (ready.repartition("_source", "_block").groupBy("_source", "_block")
-                 .applyInArrow(_decide_block(seed, land), schema=ready.schema)
+                 .applyInArrow(_decide_block(seed), schema=ready.schema)
                  .drop("_block").checkpoint())
-        open_chance = (F.col("_chance") > 0) & (F.col("_chance") < 1)
-        done = moved.where(~open_chance)
+        done = moved.where("_going_on = 0")
         decided = done if decided is None else decided.unionByName(done)
-        if land:
+        if largest <= block:
             break
-        # Two rows of each block at most are still open.
-        drawn = moved.where(open_chance).withColumn("_rows", 2 * F.ceil(F.col("_rows") / block))
-        largest = 2 * math.ceil(largest / block)
+        drawn = moved.where("_going_on > 0").withColumn("_rows", F.col("_going_on") * blocks)
+        count = math.ceil(largest / block)
+        largest = count * max(2, block // count)
     return decided.select("doc_id", "size", "source_size", "target",
                           (F.col("_whole") + F.col("_chance")).cast("int").alias("copies"))
 

@@ -55,6 +55,18 @@ def test_mix_stays_within_three_copies_and_is_repeatable(documents):
     assert sum({r.target for r in first}) == pytest.approx(sum(r["size"] for r in first))
 
 
+def test_small_and_large_sources_both_come_near_their_targets(spark):
+    rng = random.Random(6)
+    documents = spark.createDataFrame([(i, "w " * rng.randint(100, 500), "a" if i < 40 else "b") for i in range(110)],
+                                      "doc_id long, text string, source string")
+    mixed = mix_sources(documents, block=64).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.target] += r["size"] * r["copies"]
+    assert len(mixed) == 110 and len(taken) == 2
+    assert all(abs(words - target) <= 5 for target, words in taken.items())
+
+
 def test_repeated_bytes_match_a_search_for_every_string(documents, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in rows[:12]:
