@@ -14,7 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
@@ -130,6 +130,19 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def sendable(pieces: list[int], lengths: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One piece, or else two, for every total length that one or two of ``pieces`` have."""
+    by_size: dict[int, tuple[int, ...]] = {}
+    alike: dict[int, list[int]] = {}
+    for i in pieces:
+        by_size.setdefault(int(lengths[i]), (i,))
+        alike.setdefault(int(lengths[i]), []).append(i)
+    for a, b in combinations_with_replacement(alike, 2):
+        if a != b or len(alike[a]) > 1:
+            by_size.setdefault(a + b, (alike[a][0], alike[b][a == b]))
+    return by_size
+
+
 def emptied(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """``bins`` after a local search that empties the least filled bins while fewer bins are possible."""
     bins, least = bins.copy(), -(-int(lengths.sum()) // capacity)
@@ -143,8 +156,7 @@ def emptied(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
             own = np.flatnonzero(bins == source)
             room = np.where((fill > 0) & (np.arange(len(fill)) != source), capacity - fill, 0)
             best = (0, None, None, None)
-            for sent in [(i,) for i in own] + list(combinations(own[:40], 2)):
-                size = int(lengths[list(sent)].sum())
+            for size, sent in sendable(own.tolist(), lengths).items():
                 if size > best[0] and room.max() >= size:
                     best = (size, sent, int(np.where(room >= size, room, capacity + 1).argmin()), None)
                 carried = size - lengths[there]

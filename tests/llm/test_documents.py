@@ -127,6 +127,13 @@ def test_local_search_empties_a_bin_that_best_fit_leaves():
     assert len(set(bins)) == 3 and np.bincount(bins, lengths).max() <= 10
 
 
+def test_local_search_sends_long_pieces_together_from_a_bin_with_many_short_ones():
+    rest = [43, 306, 114, 234, 71, 294, 98, 271, 61, 291, 97, 266, 68, 310]
+    lengths = np.array([2] * 41 + [50, 57, 29] + rest)
+    bins = packing.emptied(lengths, np.array([0] * 44 + [i // 2 + 1 for i in range(14)]), 400)
+    assert len(set(bins)) == 7 and np.bincount(bins, lengths).max() <= 400
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (interleaved_shards(none), mix_sources(none), near_duplicates(none), without_repeats(none),
