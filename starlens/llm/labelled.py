@@ -55,3 +55,13 @@ def scored(documents: DataFrame, score: Callable) -> DataFrame:
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def rows_kept(documents: DataFrame, keep: Callable) -> DataFrame:
+    """The rows of ``documents`` for whose text ``keep`` holds; it turns an array of texts into booleans, null texts stay."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            yield batch.filter(pa.array(keep(texts) | texts.is_null().to_numpy(zero_copy_only=False)))
+
+    return documents.mapInArrow(run, documents.schema)

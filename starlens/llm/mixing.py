@@ -11,7 +11,7 @@ decided. At most two documents of a group stay undecided.
 Sources are cut into blocks of about ``BLOCK`` documents, decided in parallel; what the
 blocks leave undecided is gathered into blocks again, until one block of the source is
 left. Only there the last two documents are rounded, to the choice nearest the target, and
-one taken document may be exchanged for another to come nearer still. Decided documents
+taken documents are exchanged for others while that comes nearer still. Decided documents
 come along to fill that last block, so that the exchange has many to choose from.
 """
 
@@ -96,18 +96,28 @@ def decide(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator, lan
 
 
 def _exchanged(sizes: np.ndarray, taken: np.ndarray, missing: float) -> np.ndarray:
-    """``taken`` with one document exchanged for another if that brings the words nearer by the ``missing`` ones."""
-    inside, outside = np.flatnonzero(taken == 1), np.flatnonzero(taken == 0)
-    if len(inside) and len(outside):
-        outside = outside[np.argsort(sizes[outside], kind="stable")]
-        wanted = sizes[inside] + missing
-        right = np.searchsorted(sizes[outside], wanted).clip(0, len(outside) - 1)
+    """``taken`` with documents exchanged, one for one, while that brings the words nearer by the ``missing`` ones.
+
+    A document of no words stands for the empty place, so one can also be added or given back.
+    """
+    while abs(missing) >= 0.5:
+        inside, outside = np.flatnonzero(taken == 1), np.flatnonzero(taken == 0)
+        inside, outside = np.r_[inside, -1], np.r_[outside, -1]
+        within, without = np.where(inside < 0, 0, sizes[inside]), np.where(outside < 0, 0, sizes[outside])
+        order = np.argsort(without, kind="stable")
+        outside, without = outside[order], without[order]
+        wanted = within + missing
+        right = np.searchsorted(without, wanted).clip(0, len(outside) - 1)
         left = (right - 1).clip(0)
-        near = np.where(np.abs(sizes[outside[left]] - wanted) < np.abs(sizes[outside[right]] - wanted), left, right)
-        off = np.abs(sizes[outside[near]] - wanted)
+        near = np.where(np.abs(without[left] - wanted) < np.abs(without[right] - wanted), left, right)
+        off = np.abs(without[near] - wanted)
         best = int(off.argmin())
-        if off[best] < abs(missing):
-            taken[inside[best]], taken[outside[near[best]]] = 0, 1
+        if off[best] >= abs(missing):
+            break
+        missing += within[best] - without[near[best]]
+        for i, now in ((inside[best], 0), (outside[near[best]], 1)):
+            if i >= 0:
+                taken[i] = now
     return taken
 
 

@@ -11,18 +11,21 @@ Few points are needed, however long the document: only the earliest matter.
 Signatures are cut into bands. Documents sharing a band are candidates, and the exact overlap
 of their multisets decides. Exact copies count as one document. Within a band's bucket all are
 first compared with one member. Those still outside the bucket's largest class are then compared
-with another member of it, and only what remains apart after that is compared pair by pair, so a
-large group of near copies never makes all its pairs.
+with another member of it, and only what remains apart after that is compared pair by pair. Most of
+those pairs are ruled out in the join by a parity sketch: the parities of a text's shingle counts
+in ``CELLS`` cells. Two texts differ in at least as many shingles as their sketches do in bits, so
+no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.textarrays import mixed, span_hashes, text_chunks, words
@@ -32,6 +35,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 COMPONENTS = BANDS * ROWS
+CELLS = 512
+RUN_BYTES = 1 << 18  # text whose shingles are held at a time
 PIVOTS = 3  # members of a bucket's largest class that the others are compared with before all pairs are
 
 _SEPARATOR = np.ones(256, bool)
@@ -44,7 +49,7 @@ def shingle_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
 
     A text of one to four words is a single shingle; one without words has none.
     """
-    for first, data, offsets in text_chunks(pc.utf8_lower(texts)):
+    for first, data, offsets in text_chunks(pc.utf8_lower(texts), RUN_BYTES):
         starts, ends = words(data, _SEPARATOR)
         hashes = span_hashes(data, starts, ends)
         row = np.searchsorted(offsets, starts, side="right") - 1
@@ -111,16 +116,25 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's multiset as sorted hashes of (shingle, occurrence)."""
+    """Each text's multiset as sorted hashes of (shingle, occurrence), and the parities of their number in each cell."""
     for batch in batches:
-        out = []
+        out, sketches = [], []
         for _, rows, row, shingle, count in shingle_counts(batch.column("text")):
             nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             element, owner = mixed(np.repeat(shingle, count) + nth.astype(np.uint64)), np.repeat(row, count)
             order = np.lexsort((element, owner))
             cuts = np.searchsorted(owner[order], np.arange(1, rows))
-            out += [x.tobytes() for x in np.split(element[order], cuts)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], ["doc_id", "elements"])
+            for mine in np.split(element[order], cuts):
+                out.append(mine.tobytes())
+                cells = np.bincount((mine % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                sketches.append(np.packbits((cells & 1).astype(bool)).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                                         ["doc_id", "elements", "parity"])
+
+
+def least_difference(a: str, b: str) -> Column:
+    """The number of bits in which two parity sketches differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(CELLS // 64)])
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +177,7 @@ def shared_elements(elements: DataFrame) -> DataFrame:
 
     Two documents have at most the smaller ``shared`` in common, which rules out most pairs of copies with edits of their own.
     """
-    each = elements.mapInArrow(_listed, "doc_id long, elements array<long>").select("doc_id", F.explode("elements").alias("element"))
+    each = elements.select("doc_id", "elements").mapInArrow(_listed, "doc_id long, elements array<long>").select("doc_id", F.explode("elements").alias("element"))
     alone = (each.groupBy("element").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
              .groupBy("doc_id").agg(F.count("*").alias("alone")))
     return (elements.select("doc_id", (F.octet_length("elements") / 8).cast("long").alias("n")).join(alone, "doc_id", "left")
@@ -193,15 +207,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    copies = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    copies = copies.join(copies.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "digest").select("doc_id", "copy_of").checkpoint()
+    copies = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest")).checkpoint()
+    # Saved, so that adaptive execution can split the rows of a very frequent text among tasks.
+    firsts = (copies.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+              .select("digest", "first").checkpoint())
+    copies = copies.join(firsts, "digest", "left").select("doc_id", F.coalesce("first", "doc_id").alias("copy_of")).checkpoint()
     signed = rows.where("doc_id is not null").mapInArrow(_banded, "doc_id long, bands array<long>")
     single = copies.where("doc_id = copy_of").select("doc_id").distinct()
     bands = signed.join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = bands.join(crowded, "band").select("band", "doc_id").checkpoint()
     elements = (rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(_elements, "doc_id long, elements binary").checkpoint())
+                .mapInArrow(_elements, "doc_id long, elements binary, parity array<long>").checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
@@ -216,12 +233,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         classes = members.select("doc_id").distinct().join(linked_classes(links), "doc_id", "left").select(
             "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint()
     left = mixed_buckets(members, classes, PIVOTS).checkpoint()
-    left = left.join(shared_elements(elements.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
+    left = (left.join(shared_elements(elements.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
+            .join(elements.select("doc_id", "parity"), "doc_id"))
     minor = left.where("class_id <> main").select(
-        "band", F.col("doc_id").alias("b"), F.col("class_id").alias("other"), F.col("n").alias("m"), F.col("shared").alias("also"))
+        "band", F.col("doc_id").alias("b"), F.col("class_id").alias("other"), F.col("n").alias("m"), F.col("shared").alias("also"),
+        F.col("parity").alias("parities"))
     common = F.least("shared", "also")
     pairs = (left.join(minor, (left.band == minor.band) & (F.col("class_id") != F.col("other"))
-                       & (common >= SIMILAR * (F.col("n") + F.col("m") - common)))
+                       & (common >= SIMILAR * (F.col("n") + F.col("m") - common))
+                       & ((1 + SIMILAR) * least_difference("parity", "parities") <= (1 - SIMILAR) * (F.col("n") + F.col("m")) + 1e-6))
              .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
     classes = linked_classes(links.unionByName(verified(pairs)).checkpoint())
     return (copies.join(classes.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")

@@ -73,12 +73,15 @@ def _word_ids(definition: str):
         if "<|" in text:
             return encoded(text).tobytes()
         words = split(text.lower())
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        missing = list(set(words).difference(known))
-        for i in range(0, len(missing), 1000):
-            learn(missing[i:i + 1000])
-        return b"".join(map(known.__getitem__, words))
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            missing = list(set(words).difference(known))
+            for i in range(0, len(missing), 1000):
+                learn(missing[i:i + 1000])
+            return b"".join(map(known.__getitem__, words))
     return ids
 
 

@@ -35,12 +35,13 @@ _PLACE = np.uint64((1 << 24) - 1)
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(hash, first, last, periodic)``: the anchors of a text, each with the run of windows that have it.
+    """``(hash, run)``: the anchors of a text, each with the run of windows that have it.
 
-    A run is periodic if its windows find the same string at several places.
+    ``run`` is the first window shifted left by 32, plus twice the number of windows that follow it, plus 1 if
+    the run is periodic: its windows find the same string at several places.
     """
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, bool),)
+        return (np.empty(0, np.int64),) * 2
     at = np.arange(len(data) - GRAM + 1)
     hashes = span_hashes(data, at, at + GRAM)
     # The place in the low bits makes the leftmost of equal strings the smallest.
@@ -56,7 +57,8 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
     moved = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     kind = hashes[place[moved]].view(np.int64)
     cut = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
-    return kind[cut], moved[cut], np.r_[moved[cut[1:]], len(place)] - 1, np.diff(np.r_[cut, len(kind)]) > 1
+    first, last, periodic = moved[cut], np.r_[moved[cut[1:]], len(place)] - 1, np.diff(np.r_[cut, len(kind)]) > 1
+    return kind[cut], (first << 32) + 2 * (last - first) + periodic
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,11 +73,9 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data in _texts(batch.column("text")):
             found.append(anchors(data))
             rows.append(np.full(len(found[-1][0]), row))
-        kind, first, last, periodic = (np.concatenate(x) for x in zip(*found))
+        kind, run = (np.concatenate(x) for x in zip(*found))
         ids = batch.column("doc_id").take(pa.array(np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kind), ids, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(periodic)],
-            ["anchor", "doc_id", "first", "last", "periodic"])
+        yield pa.RecordBatch.from_arrays([pa.array(kind), ids, pa.array(run)], ["anchor", "doc_id", "run"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +85,9 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for row, data in _texts(batch.column("text")):
             doc_id, text = batch.column("doc_id")[row].as_py(), data.tobytes()
-            for run in batch.column("runs")[row].as_py():
-                out.append((run["anchor"], doc_id, run["first"], text[run["first"]:run["last"] + LENGTH], run["periodic"]))
+            for found in batch.column("runs")[row].as_py():
+                first, more = found["run"] >> 32, found["run"] & 0xFFFFFFFF
+                out.append((found["anchor"], doc_id, first, text[first:first + (more >> 1) + LENGTH], bool(more & 1)))
         columns = list(zip(*out)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()))],
@@ -235,10 +236,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     # Never null, so that both joins below can share one shuffle of the texts.
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_anchored, "anchor long, doc_id long, first int, last int, periodic boolean")
+    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_anchored, "anchor long, doc_id long, run long")
     often = F.count("*").over(Window.partitionBy("anchor"))
-    runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | F.col("periodic"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last", "periodic")).alias("runs")))
+    runs = (found.withColumn("_often", often).where((F.col("_often") > 1) | (F.col("run") % 2 == 1))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "run")).alias("runs")))
     parts = texts.join(runs, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         _segments, "anchor long, doc_id long, start int, bytes binary, periodic boolean")
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,15 +12,16 @@ training; scoring a text needs one number per n-gram.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.labelled import collected_features, id_remainder, labelled_sample, scored
+from starlens.llm.labelled import collected_features, id_remainder, labelled_sample, rows_kept, scored
 from starlens.llm.textarrays import text_chunks
 
 SAMPLE = (3000, 1500)  # most documents labelled 0 and 1 that the model is fitted to
@@ -28,6 +29,7 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 SIZES = (3, 4, 5)
 DIMENSIONS = 4
+RUN_BYTES = 1 << 18  # text whose subwords are held at a time
 LEAST_TEXTS = 5
 PADDING = 100  # subwords with the embedding 0 added to every text, so that a few words alone decide little
 TOXIC_FROM = 0.5
@@ -53,14 +55,17 @@ def _chunk_ngrams(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(rows, buckets)`` of the distinct subwords of each text, sorted by row."""
-    found = [(np.empty(0, np.int64),) * 2]
-    for first, data, offsets in text_chunks(pc.utf8_lower(texts)):
+def subword_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(rows, buckets)`` of the distinct subwords of each text, sorted by row, for one run of texts at a time."""
+    for first, data, offsets in text_chunks(pc.utf8_lower(texts), RUN_BYTES):
         keys = [(np.searchsorted(offsets, at, side="right") - 1 << BUCKET_BITS) + ids for at, ids in _chunk_ngrams(data)]
         keys = np.unique(np.concatenate(keys))
-        found.append((first + (keys >> BUCKET_BITS), keys & (BUCKETS - 1)))
-    return tuple(np.concatenate(x) for x in zip(*found))
+        yield first + (keys >> BUCKET_BITS), keys & (BUCKETS - 1)
+
+
+def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(rows, buckets)`` of the distinct subwords of each text, sorted by row."""
+    return tuple(np.concatenate(x) for x in zip((np.empty(0, np.int64),) * 2, *subword_runs(texts)))
 
 
 @dataclass
@@ -72,9 +77,13 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability from 0 to 1 that each text is toxic."""
-        rows, ids = subwords(texts)
-        count = np.bincount(rows, minlength=len(texts)) + PADDING
-        logits = np.bincount(rows, self.weights[ids], minlength=len(texts)) / count + self.bias
+        count, total = np.full(len(texts), PADDING), np.zeros(len(texts))
+        for rows, ids in subword_runs(texts):
+            if len(rows):
+                run = slice(rows[0], rows[-1] + 1)
+                count[run] += np.bincount(rows - rows[0])
+                total[run] += np.bincount(rows - rows[0], self.weights[ids])
+        logits = total / count + self.bias
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
@@ -119,18 +128,30 @@ def fit_toxicity(sample: DataFrame, passes: int = 8, batch: int = 50, rate: floa
     return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
+def _held_out() -> Column:
+    return F.coalesce(id_remainder(5) == HELD_OUT_FOLD, F.lit(False))
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``documents``.
 
     The model is fitted to a bounded sample (``sample``) of the labelled documents; held-out documents (by a
     hash of their id) are never among them. Only the text is scored, all of it; a null text counts
     as empty, and a text without words gets the score of the bias alone. Repeated rows are scored
-    one by one.
+    one by one; other columns are not read; an empty table gives an empty result.
     """
-    held_out = F.coalesce(id_remainder(5) == HELD_OUT_FOLD, F.lit(False))
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", ~held_out, sample))
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", ~_held_out(), sample))
     return scored(documents, model.score).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> DataFrame:
+    """The rows of ``documents``, all columns as they are, whose text the model of :func:`score_toxicity` does not reject.
+
+    Each row is judged by its own text in the pass that reads it, whatever its id; null texts stay.
+    """
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", ~_held_out(), sample))
+    return rows_kept(documents, lambda texts: model.score(texts) < TOXIC_FROM)
 
 
 def run_score_toxicity(spark, folder: str) -> DataFrame:
