@@ -14,7 +14,7 @@ from starlens.llm.mixing import mix_sources
 from starlens.llm.near_duplicates import near_duplicates
 from starlens.llm.packing import default_tokenizer, pack_documents
 from starlens.llm.repeated_text import without_repeats
-from starlens.llm.toxicity import score_toxicity
+from starlens.llm.toxicity import without_toxic
 from starlens.session import work_folder
 
 
@@ -33,9 +33,8 @@ def with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, fitted to the labels table, does not reject."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that the toxicity model, fitted to the labels table, does not reject; each row by its own text."""
+    return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
