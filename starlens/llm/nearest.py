@@ -11,12 +11,14 @@ always gets its k rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.vectors import BLOCK, best_rows, matrix, searched, usable_vectors
+from starlens.llm.vectors import BLOCK, asked_parts, best_rows, matrix, searched, usable_vectors
 
 PROJECTIONS = 48
 COLLISIONS = 36
@@ -33,13 +35,20 @@ def search_shard(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
     keys = (rows / norms[:, None]) @ directions
     order = np.argsort(keys, axis=0, kind="stable").T.copy()
     keys = np.take_along_axis(keys.T, order, axis=1)
+    out = [found for part in asked_parts(len(queries))
+           for found in _windows_opened(rows, ids, norms, keys, order, queries[part], query_ids[part], directions, k)]
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _windows_opened(rows: np.ndarray, ids: np.ndarray, norms: np.ndarray, keys: np.ndarray, order: np.ndarray, queries: np.ndarray,
+                    query_ids: np.ndarray, directions: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What :func:`search_shard` finds for each query, from the sorted projections ``keys`` and the rows they belong to."""
     lengths = np.linalg.norm(queries, axis=1)
     centres = (queries / lengths[:, None]) @ directions
     half = np.array([WIDTH * r for r in RADII[:-1]] + [np.inf])
     # The windows' ends in each sorted array, by query, radius and projection.
     lows, highs = (np.stack([np.searchsorted(keys[p], centres[:, p, None] + sign * half, side)
                              for p in range(PROJECTIONS)], 2) for sign, side in ((-1, "left"), (1, "right")))
-    out = []
     for q in range(len(queries)):
         collisions = np.zeros(len(rows), np.int64)
         open_rows = ids != query_ids[q]
@@ -60,8 +69,7 @@ def search_shard(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
             # On unit vectors the squared distance is 2 - 2 * cosine.
             if len(near) == k and 2 - 2 * score[-1] <= radius**2:
                 break
-        out.append((np.full(len(near), query_ids[q]), ids[near], score))
-    return tuple(np.concatenate(x) for x in zip(*out))
+        yield np.full(len(near), query_ids[q]), ids[near], score
 
 
 def _search(k: int):

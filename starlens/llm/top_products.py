@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.vectors import BLOCK, Best, best_rows, matrix, searched, usable_vectors
+from starlens.llm.vectors import BLOCK, Best, asked_parts, best_rows, matrix, searched, usable_vectors
 from starlens.session import checkpoint_root
 
 LEAF = 1024
@@ -70,10 +70,12 @@ def _search(k: int):
         names = [f.split()[0] for f in FOUND.split(", ")]
         if not len(rows) or not len(queries):
             return pa.table({n: pa.array([], pa.int64()) for n in names})
-        ids = queries["vec_id"].to_numpy()
-        best = BallTree(matrix(rows), rows["vec_id"].to_numpy()).search(matrix(queries), ids, k, queries["floor"].to_numpy())
-        query, found, scores = best.found()
-        return pa.table(dict(zip(names, (ids[query], found, scores.astype(np.int64)))))
+        ids, asked, floor = queries["vec_id"].to_numpy(), matrix(queries), queries["floor"].to_numpy()
+        tree, out = BallTree(matrix(rows), rows["vec_id"].to_numpy()), []
+        for part in asked_parts(len(ids)):
+            query, found, scores = tree.search(asked[part], ids[part], k, floor[part]).found()
+            out.append((ids[part][query], found, scores.astype(np.int64)))
+        return pa.table(dict(zip(names, map(np.concatenate, zip(*out)))))
     return run
 
 

@@ -2,13 +2,14 @@
 
 Rows are dealt into shards of about ``SHARD`` vectors and queries into blocks of about
 ``BLOCK``. Each pair of a shard and a block is one group for a search function, so a task
-holds one shard and one block whatever the table's size. Each group returns its best rows
-per query, and only those are ranked for the final answer.
+holds one shard and one block whatever the table's size. It builds the shard's index once
+and passes the block through it, ``ASKED`` queries at a time. Each group returns its best
+rows per query, and only those are ranked for the final answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD = 20_000
-BLOCK = 2_000
+BLOCK = 50_000
+ASKED = 2_000  # queries that a search function works on at a time
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, *more: str) -> DataFrame:
     """``vec_id, vector, shard``: rows whose vector is there and has only finite components, as doubles.
 
-    Vectors of different lengths never share a shard.
+    Vectors of different lengths never share a shard. The columns ``more`` are kept, and rows with a null there left out.
     """
     vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = embeddings.select("vec_id", vector.alias("vector")).where(
-        F.col("vec_id").isNotNull() & vector.isNotNull() & (F.size(vector) > 0) & finite)
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = embeddings.select("vec_id", vector.alias("vector"), *more).where(
+        F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & finite).dropna(subset=["vec_id", *more])
     shards = max(1, -(-rows.count() // SHARD))
     return rows.withColumn("shard", F.struct(F.size("vector").alias("length"),
                                              F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("part")))
@@ -49,6 +51,11 @@ def searched(rows: DataFrame, queries: DataFrame, block: Column, blocks: int, se
             .applyInArrow(run, schema))
 
 
+def asked_parts(count: int) -> Iterator[slice]:
+    """The places of ``count`` queries, ``ASKED`` at a time."""
+    return (slice(i, i + ASKED) for i in range(0, count, ASKED))
+
+
 def matrix(table: pa.Table) -> np.ndarray:
     """The ``vector`` column as a matrix with a row for each vector."""
     values = table["vector"].combine_chunks()
