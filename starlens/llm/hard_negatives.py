@@ -13,6 +13,8 @@ is below the k-th highest of their lower bounds can be among the best k.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -42,27 +44,28 @@ class Summaries:
 
 
 def best_within(rows: Summaries, vectors: np.ndarray, anchor: Summaries, which: int, product: np.ndarray, open_rows: np.ndarray,
-                low: float, high: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(places, scores)`` of the ``open_rows`` scoring from ``low`` to ``high`` that can be among the best ``k``.
+                lows: np.ndarray, highs: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each range from ``lows`` to ``highs``: ``(places, scores)`` of the ``open_rows`` in it that can be among the best ``k``.
 
     ``anchor`` has the summaries of the vector ``product`` in row ``which``. All rows with the k-th best score are among them.
     Scores are whole numbers, so half of one is room enough for rounding.
     """
-    left, bar = open_rows, low
+    left, bars = open_rows, lows.copy()
     for (means, deviations), (mean, deviation) in zip(rows.levels, anchor.levels):
         middle, off = means[left] @ mean[which], deviations[left] @ deviation[which]
-        lower, upper = middle - off, middle + off
-        sure = lower[(lower >= low) & (upper <= high)]
-        if len(sure) >= k:
-            bar = max(bar, np.partition(sure, len(sure) - k)[len(sure) - k])
-        left = left[(upper >= bar - 0.5) & (lower <= high + 0.5)]
+        lower, upper, possible = middle - off, middle + off, np.zeros(len(left), bool)
+        for i, (low, high) in enumerate(zip(lows, highs)):
+            sure = lower[(lower >= low) & (upper <= high)]
+            if len(sure) >= k:
+                bars[i] = max(bars[i], np.partition(sure, len(sure) - k)[len(sure) - k])
+            possible |= (upper >= bars[i] - 0.5) & (lower <= high + 0.5)
+        left = left[possible]
     scores = vectors[left] @ product
-    inside = (scores >= low) & (scores <= high)
-    left, scores = left[inside], scores[inside]
-    if len(left) > k:
-        best = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-        left, scores = left[best], scores[best]
-    return left, scores
+    for low, high in zip(lows, highs):
+        inside = np.flatnonzero((scores >= low) & (scores <= high))
+        if len(inside) > k:
+            inside = inside[scores[inside] >= np.partition(scores[inside], len(inside) - k)[len(inside) - k]]
+        yield left[inside], scores[inside]
 
 
 def _search(k: int, same_label: bool):
@@ -74,13 +77,17 @@ def _search(k: int, same_label: bool):
             vectors, ids, labels = matrix(rows), rows["vec_id"].to_numpy(), rows["label"].to_numpy()
             asked = matrix(queries)
             index, anchors = Summaries(vectors), Summaries(asked)
-            columns = [queries[c].to_numpy() for c in ("vec_id", "label", "positive_id", "positive_score", "low", "high")]
-            for q, (anchor, label, positive, score, low, high) in enumerate(zip(*columns)):
-                open_rows = np.flatnonzero(((labels == label) == same_label) & (ids != anchor))
-                places, scores = best_within(index, vectors, anchors, q, asked[q], open_rows, low, high, k)
-                order = np.lexsort((ids[places], -scores))[:k]
-                found = ids[places[order]]
-                out.append((*(np.full(len(found), x) for x in (anchor, positive, score)), found, scores[order].astype(np.int64)))
+            anchor, label, positive, value, low, high = (
+                queries[c].to_numpy() for c in ("vec_id", "label", "positive_id", "positive_score", "low", "high"))
+            by_anchor = np.argsort(anchor, kind="stable")
+            for mine in np.split(by_anchor, np.flatnonzero(np.diff(anchor[by_anchor])) + 1):
+                q = mine[0]
+                open_rows = np.flatnonzero(((labels == label[q]) == same_label) & (ids != anchor[q]))
+                results = best_within(index, vectors, anchors, q, asked[q], open_rows, low[mine], high[mine], k)
+                for i, (places, scores) in zip(mine, results):
+                    order = np.lexsort((ids[places], -scores))[:k]
+                    found = ids[places[order]]
+                    out.append((*(np.full(len(found), x[i]) for x in (anchor, positive, value)), found, scores[order].astype(np.int64)))
         return pa.table(dict(zip(names, map(np.concatenate, zip(*out)))))
     return run
 
@@ -90,7 +97,7 @@ def _best_of_all_shards(rows: DataFrame, queries: DataFrame, k: int, same_label:
     shards = rows.select("shard").distinct().withColumnRenamed("shard", "other")
     asked = (queries.join(shards, F.col("shard.length") == F.col("other.length")).drop("shard").withColumnRenamed("other", "shard"))
     blocks = max(1, -(-queries.count() // BLOCK))
-    found = searched(rows, asked, F.pmod(F.xxhash64(F.lit(1), "vec_id", "positive_id"), F.lit(blocks)), blocks,
+    found = searched(rows, asked, F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)), blocks,
                      _search(k, same_label), FOUND)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
