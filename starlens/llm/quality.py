@@ -1,8 +1,9 @@
 """Text quality by a support vector machine on naive Bayes features.
 
-A document's features are the n-grams (n = 1 to 3) of its tokens' shapes: capitals,
-closing character, and whether the token repeats the one before it. Shapes tell shouted,
-repeated or symbol-ridden text from prose in any language, whatever its words are.
+A document's features are its words and pairs of words, hashed into buckets, and the n-grams
+(n = 1 to 3) of its tokens' shapes: capitals, closing character, and whether the token repeats
+the one before it. Words tell good wording from bad; shapes tell shouted, repeated or
+symbol-ridden text from prose in any language.
 
 Each n-gram counts once per document and is scaled by its log-count ratio, the logarithm
 of how much more often good documents have it than bad ones. A linear hinge-loss model is
@@ -12,6 +13,7 @@ margins into scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.labelled import collected_features, id_remainder, labelled_sample, scored
-from starlens.llm.textarrays import span_hashes, text_chunks, words
+from starlens.llm.textarrays import mixed, span_hashes, text_chunks, words
 
 SAMPLE = (2000, 2000)  # most documents labelled 0 and 1 that the model is fitted to
 GOOD_FROM = 0.7
@@ -34,7 +36,11 @@ _CLOSING[list(b"'\")]}")] = 3
 _CLOSING[list(b"#$%&*+-/<=>@^_`{|~\\([")] = 4
 _CLOSING[list(b"0123456789")] = 5
 SHAPES = 4 * 6 * 2
-FEATURES = SHAPES + SHAPES**2 + SHAPES**3
+SHAPE_NGRAMS = SHAPES + SHAPES**2 + SHAPES**3
+WORD_BITS = 18
+FEATURES = SHAPE_NGRAMS + (1 << WORD_BITS)
+LEAST_TEXTS = 5  # sampled texts that a word or pair must be in to count
+RUN_BYTES = 1 << 18  # text whose features are held at a time
 
 _UPPER = np.zeros(256, np.int32)
 _UPPER[list(range(65, 91))] = 1
@@ -43,10 +49,13 @@ _LETTER[list(range(97, 123))] = 1
 _LETTER[128:] = 1
 
 
-def shape_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(rows, ids)`` of the distinct shape n-grams of each text, sorted by row."""
-    found = [(np.empty(0, np.int64),) * 2]
-    for first, data, offsets in text_chunks(texts):
+def _word_bucket(hashes: np.ndarray) -> np.ndarray:
+    return SHAPE_NGRAMS + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def feature_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(rows, ids)`` of the distinct features of each text, sorted by row, for one run of texts at a time."""
+    for first, data, offsets in text_chunks(texts, RUN_BYTES):
         starts, ends = words(data)
         if not len(starts):
             continue
@@ -62,11 +71,16 @@ def shape_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         triples = np.flatnonzero(row[2:] == row[:-2])
         pair = shape[:-1] * SHAPES + shape[1:]
         ids = np.concatenate([shape, SHAPES + pair[pairs],
-                              SHAPES + SHAPES**2 + pair[triples] * SHAPES + shape[triples + 2]])
-        rows = np.concatenate([row, row[pairs], row[triples]])
+                              SHAPES + SHAPES**2 + pair[triples] * SHAPES + shape[triples + 2],
+                              _word_bucket(hashes), _word_bucket(mixed(hashes[pairs] * np.uint64(31) + hashes[pairs + 1]))])
+        rows = np.concatenate([row, row[pairs], row[triples], row, row[pairs]])
         keys = np.unique(rows * FEATURES + ids)
-        found.append((first + keys // FEATURES, keys % FEATURES))
-    return tuple(np.concatenate(x) for x in zip(*found))
+        yield first + keys // FEATURES, keys % FEATURES
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(rows, ids)`` of the distinct features of each text, sorted by row."""
+    return tuple(np.concatenate(x) for x in zip((np.empty(0, np.int64),) * 2, *feature_runs(texts)))
 
 
 @dataclass
@@ -79,8 +93,9 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability from 0 to 1 that each text is good."""
-        rows, ids = shape_ngrams(texts)
-        margins = np.bincount(rows, self.weights[ids], minlength=len(texts))
+        margins = np.zeros(len(texts))
+        for rows, ids in feature_runs(texts):
+            margins[rows[0]:rows[-1] + 1] += np.bincount(rows - rows[0], self.weights[ids])
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
 
 
@@ -126,13 +141,14 @@ def fit_logistic(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float
 
 def fit_quality(sample: DataFrame) -> QualityModel:
     """The model for a bounded sample of ``target, text``; without both labels all scores are those of the one, or 0.5."""
-    targets, rows = collected_features(sample, shape_ngrams)
+    targets, rows = collected_features(sample, features)
     if len(set(targets.tolist())) < 2:
         return QualityModel(np.zeros(FEATURES), 0.0, 30.0 * (2 * int(targets[0]) - 1) if len(targets) else 0.0)
     seen = [np.bincount(np.concatenate([r for r, t in zip(rows, targets) if t == target]), minlength=FEATURES) + 1.0
             for target in (0, 1)]
     ratio = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
-    ratio[(seen[0] + seen[1]) == 2] = 0
+    often = seen[0] + seen[1] - 2
+    ratio[(often == 0) | ((often < LEAST_TEXTS) & (np.arange(FEATURES) >= SHAPE_NGRAMS))] = 0
     weights = ratio * fit_hinge(rows, ratio, np.where(targets == 1, 1.0, -1.0))
     margins = np.array([weights[r].sum() for r in rows])
     return QualityModel(weights, *fit_logistic(margins, targets))
@@ -143,7 +159,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample: tuple[int, in
 
     The model is fitted to a bounded sample (``sample``) of the labelled documents; held-out documents (by a
     hash of their id) are never among them. Only the text is scored, all of it; a null text counts
-    as empty and gets the score of a text without tokens. Repeated rows are scored one by one.
+    as empty and gets the score of a text without tokens. Repeated rows are scored one by one; other columns
+    are not read; an empty table gives an empty result.
     """
     held_out = F.coalesce(id_remainder(4) == HELD_OUT_FOLD, F.lit(False))
     model = fit_quality(labelled_sample(documents, labels, "quality", ~held_out, sample))

@@ -44,3 +44,29 @@ def test_passages_are_cut_from_the_row_that_has_them_whatever_its_id(spark):
     expected = [(1, own[0] + "1" + shared), (2, own[1]), (2, own[2] + "2"), (None, own[3] + "3"), (None, own[4])]
     assert Counter((r.doc_id, r.text) for r in left) == Counter(expected)
     assert all(r.n_chars == len(r.text) for r in left)
+
+
+def test_toxic_rows_go_by_their_own_text_whatever_their_ids(spark, tmp_path):
+    # Made-up documents: one vocabulary stands for toxic wording.
+    rng = random.Random(5)
+    fine, foul = ([f"{stem}{i}" for i in range(30)] for stem in ("garden", "slur"))
+    labelled = [(i, "a", " ".join(rng.choices(foul if i % 2 else fine, k=40))) for i in range(400)]
+    spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(None, "a", labelled[1][2]), (None, "a", labelled[0][2]), (0, "a", labelled[1][2]), (500, "a", "")]
+    documents = _documents(spark, labelled + odd).unionByName(spark.createDataFrame([(501, "a", None, None)], SCHEMA))
+    kept = corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    expected = [(i, t) for i, _, t in labelled if i % 2 == 0] + [(None, labelled[0][2]), (500, ""), (501, None)]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
+
+
+def test_packing_places_every_token_of_every_row(spark):
+    rows = [(None, "a", "one two"), (1, "a", "one two"), (1, "a", "word " * 5000), (2, None, "")]
+    packed = corpus_pipeline.pack_sequences(spark, _documents(spark, rows), "").collect()
+    assert sorted(r.length for r in packed if r.doc_id != 1) == [1, 3] and sum(r.length for r in packed) == 3 + 3 + 5001 + 1
+
+
+def test_stages_take_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, _documents(spark, []), str(tmp_path)).isEmpty()

@@ -147,3 +147,31 @@ def test_held_out_documents_have_half_the_errors_of_the_commoner_label(spark, da
     held = score(documents, labels).where("held_out").join(labels, "doc_id").select("predicted", label).collect()
     rare = min(np.mean([b == t for _, b in held]) for t in (0, 1))
     assert np.mean([a != b for a, b in held]) <= rare / 2
+
+
+def test_quality_tells_texts_of_equal_shape_apart_by_their_wording(spark):
+    # Made-up texts: lower-case words only, of two vocabularies.
+    rng = random.Random(9)
+    good, bad = ([f"{stem}{'abcdefghij'[i]}" for i in range(10)] for stem in ("clear", "spam"))
+    rows = [(i, " ".join(rng.choices(bad if i % 2 else good, k=30)), 1 - i % 2) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    held = score_quality(frame.select("doc_id", "text"), frame.select("doc_id", "quality")).where("held_out").collect()
+    assert len(held) > 50 and all(r.predicted == 1 - r.doc_id % 2 for r in held)
+
+
+def test_a_mix_with_very_long_documents_still_reaches_its_targets(spark, data_root):
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    taken = Counter()
+    for r in mix_sources(documents).join(documents.select("doc_id", "source"), "doc_id").collect():
+        taken[r.source, r.target] += r["size"] * r["copies"]
+    assert len(taken) > 1 and all(abs(words - target) <= 0.005 * target for (_, target), words in taken.items())
+
+
+def test_each_shard_has_the_mixture_of_the_corpus(spark):
+    rows = [(i, "text", "a" if i % 3 == 0 else "b" if i % 7 else None) for i in range(1000)]
+    placed = interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source, counts = {i: s for i, _, s in rows}, Counter()
+    for r in placed:
+        counts[source[r.doc_id], r.shard] += 1
+    for name, total in Counter(source.values()).items():
+        assert all(abs(counts[name, shard] - total / 8) <= 2 for shard in range(8))
