@@ -45,13 +45,15 @@ WORD = f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_BLANK}{_LETTERS}
 def _word_ids(definition: str):
     """A function from a text to its token ids as little-endian bytes.
 
-    Texts in Latin-1 are split as the tokenizer does and each word is encoded once and remembered;
-    others are encoded whole, and so are texts that may name a special token.
+    Texts in Latin-1 are split at blanks and then as the tokenizer does, and each word is encoded once and
+    remembered; others are encoded whole, and so are texts that may name a special token or hold a separator
+    character that only Python takes for a blank.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, known, split = Tokenizer.from_str(definition), {}, re.compile(WORD).findall
+    chunks: dict[str, bytes] = {}  # what stands between blanks, often a word with its punctuation
     ends = np.zeros(tokenizer.get_vocab_size() + 1, bool)
     ends[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
 
@@ -70,18 +72,21 @@ def _word_ids(definition: str):
             text.encode("latin-1")
         except UnicodeEncodeError:
             return encoded(text).tobytes()
-        if "<|" in text:
+        if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return encoded(text).tobytes()
-        words = split(text.lower())
+        parts = text.lower().split()
         try:
-            return b"".join(map(known.__getitem__, words))
+            return b"".join(map(chunks.__getitem__, parts))
         except KeyError:
-            if len(known) > CACHED_WORDS:
+            if len(known) + len(chunks) > CACHED_WORDS:
                 known.clear()
-            missing = list(set(words).difference(known))
+                chunks.clear()
+            words = {part: split(part) for part in set(parts).difference(chunks)}
+            missing = list({word for found in words.values() for word in found}.difference(known))
             for i in range(0, len(missing), 1000):
                 learn(missing[i:i + 1000])
-            return b"".join(map(known.__getitem__, words))
+            chunks.update((part, b"".join(map(known.__getitem__, found))) for part, found in words.items())
+            return b"".join(map(chunks.__getitem__, parts))
     return ids
 
 
