@@ -155,6 +155,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def may_be_similar(difference: Column) -> Column:
+    """Whether texts of ``n`` and ``m`` elements that differ in at least ``difference`` of them can reach ``SIMILAR``."""
+    return (1 + SIMILAR) * difference <= (1 - SIMILAR) * (F.col("n") + F.col("m")) + 1e-6
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of all documents in ``links`` (``a, b``): the smallest id each can be reached from.
 
@@ -197,6 +202,18 @@ def mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int) -> DataF
     return placed.join(largest, "band")
 
 
+def nearest_pivots(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """``a, b``: for each ``doc_id`` (``b``) the ``pivot`` whose parity sketch is nearest, if the two can be similar at all.
+
+    Pivots only join classes early, so one for each document is enough.
+    """
+    sketches = elements.select("doc_id", "parity", (F.octet_length("elements") / 8).alias("n"))
+    other = sketches.select(F.col("doc_id").alias("pivot"), F.col("parity").alias("parities"), F.col("n").alias("m"))
+    return (pairs.join(sketches, "doc_id").join(other, "pivot").withColumn("off", least_difference("parity", "parities"))
+            .where(may_be_similar(F.col("off"))).groupBy("doc_id").agg(F.min_by("pivot", F.struct("off", "pivot")).alias("a"))
+            .select("a", F.col("doc_id").alias("b")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``documents``.
 
@@ -228,8 +245,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = elements.select("doc_id", F.col("doc_id").alias("class_id"))
     links = classes.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
     for attempt in range(PIVOTS):
-        others = mixed_buckets(members, classes, attempt).where("class_id <> main")
-        links = links.unionByName(verified(others.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())).checkpoint()
+        others = mixed_buckets(members, classes, attempt).where("class_id <> main").select("pivot", "doc_id").distinct()
+        links = links.unionByName(verified(nearest_pivots(others, elements))).checkpoint()
         classes = members.select("doc_id").distinct().join(linked_classes(links), "doc_id", "left").select(
             "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint()
     left = mixed_buckets(members, classes, PIVOTS).checkpoint()
@@ -241,7 +258,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     common = F.least("shared", "also")
     pairs = (left.join(minor, (left.band == minor.band) & (F.col("class_id") != F.col("other"))
                        & (common >= SIMILAR * (F.col("n") + F.col("m") - common))
-                       & ((1 + SIMILAR) * least_difference("parity", "parities") <= (1 - SIMILAR) * (F.col("n") + F.col("m")) + 1e-6))
+                       & may_be_similar(least_difference("parity", "parities")))
              .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
     classes = linked_classes(links.unionByName(verified(pairs)).checkpoint())
     return (copies.join(classes.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")
