@@ -51,6 +51,23 @@ def word_frequency_by_file(lines: DataFrame, min_length: int = MIN_LENGTH, min_c
             .where(F.col("word_count") >= min_count))
 
 
+def corpus_file_keywords(lines: DataFrame, min_length: int = MIN_LENGTH, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart: frequent there and rare among the files.
+
+    A word's score is its count in the file times ``ln(files / files with the word)``, rounded to 6 decimals; ties go
+    to the smaller word (UTF-8 bytes). Words found in every file are never listed, and are dropped before the join
+    that brings file counts and word counts together.
+    """
+    total = lines.select("file_name").distinct().count()
+    words = _words(lines, clean_words("line"), "file_name").where(F.length("word") >= min_length)
+    counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("word_count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_count")).where(F.col("file_count") < total)
+    score = F.round(F.col("word_count") * F.log(F.lit(float(total)) / F.col("file_count")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score).where("score > 0")
+    best = top_k_per_group(scored, ["file_name"], [F.desc("score"), F.asc("word")], k, salt_col="word")
+    return best.select("file_name", F.col("rank").cast("int").alias("rank"), "word", "word_count", "file_count", "score")
+
+
 def token_counts(lines: DataFrame, tokens: Column, *keys: str) -> DataFrame:
     return _words(lines, tokens, *keys).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("word_count"))
 
@@ -135,6 +152,10 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines")
 
 
+def run_corpus_file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return corpus_file_keywords(read_table(spark, base, "text_lines"))
+
+
 def run_word_frequency(spark: SparkSession, base: str) -> DataFrame:
     return word_frequency(_lines(spark, base))
 
@@ -188,6 +209,15 @@ FROM (SELECT line_id, unnest(toks) AS token, unnest(range(1, len(toks) + 1)) AS
       FROM (SELECT line_id, """ + _CLEAN + """ AS toks FROM text_lines))
 """
 
+CORPUS_FILE_KEYWORDS_SQL = """
+WITH c AS (SELECT file_name, word, count(*) AS word_count
+           FROM (SELECT file_name, unnest(""" + _CLEAN + """) AS word FROM text_lines) WHERE length(word) >= 5 GROUP BY ALL),
+s AS (SELECT *, round(word_count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / file_count), 6) AS score
+      FROM (SELECT *, count(*) OVER (PARTITION BY word) AS file_count FROM c))
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, word_count, file_count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM s WHERE score > 0) WHERE rank <= 10
+"""
+
 WORD_FREQUENCY_SQL = """
 SELECT word, count(*) AS word_count
 FROM (SELECT unnest(""" + _CLEAN + """) AS word FROM text_lines)

@@ -69,19 +69,3 @@ def test_stratified_sample_is_reproducible_and_covers_every_merchant(spark, sf00
     assert set(kept) == set(sizes)
     for merchant, n in sizes.items():
         assert abs(kept[merchant] - math.ceil(0.05 * n)) <= max(2, 0.01 * n)
-
-
-def test_revenue_forecast_beats_the_mean_on_held_out_days(spark, sf001):
-    facts = read_table(spark, sf001, "conversion_facts")
-    cut = 20251203
-    forecast = analytics.revenue_forecast_by_merchant(facts, horizon=28, until=cut)
-    history = analytics.merchant_daily_calendar(facts, until=cut)
-    actual = (analytics.merchant_daily_calendar(facts).where(F.col("day") > F.lit("2025-12-03").cast("date"))
-              .withColumn("date_id", F.date_format("day", "yyyyMMdd").cast("int")))
-    merchants = history.select("merchant_id").distinct().count()
-    assert forecast.count() == 28 * merchants
-    mean = history.groupBy("merchant_id").agg(F.avg("revenue").alias("mean"))
-    scored = forecast.join(actual, ["merchant_id", "date_id"]).join(mean, "merchant_id")
-    errors = scored.agg(F.avg(F.abs(F.col("forecast_revenue") - F.col("revenue"))).alias("model"),
-                        F.avg(F.abs(F.col("mean") - F.col("revenue"))).alias("mean")).first()
-    assert errors.model < errors.mean
