@@ -37,7 +37,7 @@ BANDS, ROWS = 25, 5
 COMPONENTS = BANDS * ROWS
 CELLS = 512
 RUN_BYTES = 1 << 18  # text whose shingles are held at a time
-PIVOTS = 3  # members of a bucket's largest class that the others are compared with before all pairs are
+PIVOTS = 2  # members of a bucket's largest class that the others are compared with before all pairs are
 
 _SEPARATOR = np.ones(256, bool)
 _SEPARATOR[list(b"0123456789abcdefghijklmnopqrstuvwxyz")] = False
@@ -192,11 +192,13 @@ def shared_elements(elements: DataFrame) -> DataFrame:
 def mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
     """Members of the buckets that hold several classes, with the largest class (``main``) and one document of it (``pivot``).
 
-    Every ``attempt`` picks another pivot.
+    The pivot is a member that meets many others in its buckets (``reach``), which a text does from which the others were
+    edited. Every ``attempt`` picks another one.
     """
+    central = F.col("reach") * (F.pmod(F.xxhash64("doc_id", F.lit(attempt)), F.lit(1000)) if attempt else 1)
     placed = members.join(classes, "doc_id")
     sizes = placed.groupBy("band", "class_id").agg(
-        F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", F.lit(attempt))).alias("pivot"))
+        F.count("*").alias("n"), F.max_by("doc_id", F.struct(central, "doc_id")).alias("pivot"))
     largest = (sizes.groupBy("band").agg(F.max(F.struct("n", -F.col("class_id"), "class_id", "pivot")).alias("top"), F.count("*").alias("k"))
                .where("k > 1").select("band", F.col("top.class_id").alias("main"), F.col("top.pivot").alias("pivot")))
     return placed.join(largest, "band")
@@ -233,7 +235,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     single = copies.where("doc_id = copy_of").select("doc_id").distinct()
     bands = signed.join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = bands.join(crowded, "band").select("band", "doc_id").checkpoint()
+    members = bands.join(crowded, "band").checkpoint()
+    members = members.select("band", "doc_id").join(members.groupBy("doc_id").agg(F.sum("n").alias("reach")), "doc_id").checkpoint()
     elements = (rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .mapInArrow(_elements, "doc_id long, elements binary, parity array<long>").checkpoint())
 
