@@ -29,7 +29,7 @@ from starlens.llm.textarrays import span_hashes, text_chunks
 LENGTH = 100
 GRAM = 32
 CHOICES = LENGTH - GRAM + 1
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
 
