@@ -123,7 +123,22 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(src_path, dst_path))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it isn't there."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; callers pass only what they wrote themselves in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "checkpoint_root", "work_folder", "path_exists", "write_marker",
-    "read_marker", "rename_path",
+    "read_marker", "rename_path", "list_names", "delete_path",
 ]

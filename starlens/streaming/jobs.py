@@ -22,6 +22,7 @@ from starlens.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, lag_micr
 from starlens.functions.text import clean_words
 from starlens.operators.dedupe import latest_per_key
 from starlens.operators.keyed_table import BATCH, read_batches, read_latest, resolve_latest, write_batch
+from starlens.operators.summed_table import SummedTable
 from starlens.plans.snapshots import SNAPSHOT_KEYS
 from starlens.session import path_exists
 from starlens.sources.feeds import accepted_conversions, classify_conversion_lines, rejected_lines
@@ -60,6 +61,25 @@ def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
     return read_latest(spark, sink, "conversion_id", "ingest_ts")
 
 
+# ------------------------------------------------------ merchant daily arrivals
+
+
+def merchant_arrivals_table(spark: SparkSession, path: str) -> SummedTable:
+    """Rows delivered and their value for each merchant and event day."""
+    return SummedTable(spark, path, ["merchant_id", "date_id"], {"row_count": "bigint", "revenue": "decimal(28,2)"})
+
+
+def start_merchant_arrivals(stream: DataFrame, table: SummedTable, checkpoint: str, compact_every: int = 24,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Add every delivered conversion row to ``table``, and compact it after each ``compact_every`` batches."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.select("merchant_id", "date_id", F.lit(1).alias("row_count"), F.col("conversion_value").alias("revenue")), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    return _start(stream, checkpoint, trigger, merge)
+
+
 # ----------------------------------------------------- merchant daily revenue
 
 
