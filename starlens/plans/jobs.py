@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from starlens import schemas
 from starlens.plans import conversions, retail, snapshots, text
+from starlens.plans.landed import landed_reports_job
 from starlens.sources.delimited import scan_csv, scan_pipe_table
 from starlens.sources.feeds import (accepted_conversions, accepted_snapshots, classify_conversion_lines,
                                     classify_snapshot_lines, ingest_conversion_folder, ingest_snapshot_folder,
                                     read_landed_lines)
 from starlens.sources.keyed_text import keyed_line, labelled_measures, money_text, write_keyed_text
+from starlens.sources.order_lines import ingest_unquoted_order_lines
 from starlens.sources.sinks import run_folder, write_lines
 from starlens.sources.text import scan_text_lines
 
@@ -90,7 +92,7 @@ def cohort_report_job(spark: SparkSession, input_folder: str, out_prefix: str) -
 
 
 def customer_orders_job(spark: SparkSession, customers_path: str, orders_path: str, out_prefix: str) -> str:
-    """Customer-order join over headerless pipe files; ``customer_name|order_comment`` lines in a run folder."""
+    """Customer-order join over headerless pipe files; ``customer_name<TAB>order_comment`` lines in a run folder."""
     customers = scan_pipe_table(spark, customers_path, schemas.SHOP_CUSTOMERS)
     orders = scan_pipe_table(spark, orders_path, schemas.SHOP_ORDERS)
     pairs = retail.join_customer_orders(customers, orders)
@@ -194,6 +196,16 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("orders")
     v.add_argument("accepted")
     v.add_argument("rejected")
+    r = sub.add_parser("landed-reports")
+    r.add_argument("landing")
+    r.add_argument("dimensions")
+    r.add_argument("output")
+    r.add_argument("--lo", type=int)
+    r.add_argument("--hi", type=int)
+    u = sub.add_parser("ingest-unquoted-orders")
+    u.add_argument("orders")
+    u.add_argument("accepted")
+    u.add_argument("rejected")
     args = parser.parse_args(argv)
 
     from starlens.session import build_session
@@ -223,6 +235,11 @@ def main(argv: list[str] | None = None) -> None:
         retail.ingest_store_orders_validated(scan_csv(spark, args.orders, schemas.STORE_ORDERS), args.accepted,
                                              args.rejected)
         out = args.accepted
+    elif args.job == "landed-reports":
+        out = "\n".join(landed_reports_job(spark, args.landing, args.dimensions, args.output, args.lo, args.hi).values())
+    elif args.job == "ingest-unquoted-orders":
+        ingest_unquoted_order_lines(spark, args.orders, args.accepted, args.rejected)
+        out = args.accepted
     else:
         out = snapshot_revenue_job(spark, args.snapshots, args.output, args.format)
     print(out)
