@@ -2,22 +2,75 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlens.sources.feeds import feed_rejects, ingest_conversion_lines, ingest_snapshot_lines
+from starlens.session import work_folder
+from starlens.sources.feeds import (CONVERSION_SCHEMA, REJECT_COLUMNS, SNAPSHOT_SCHEMA, classify_conversion_lines,
+                                    classify_snapshot_lines)
 from starlens.tables import read_table
 
+# For each feed: how its lines are parsed, the columns of a valid row and what the table is partitioned by.
+FEEDS = {
+    "conversions": (classify_conversion_lines, CONVERSION_SCHEMA, ["status"]),
+    "snapshots": (classify_snapshot_lines, SNAPSHOT_SCHEMA, ["status", "snapshot_date"]),
+}
+
+
+def save_feed(lines: DataFrame, feed: str, path: str) -> None:
+    """Parse the lines of one feed once into the new table ``path``: valid rows and, in a partition beside them, invalid lines.
+
+    ``lines`` has ``line_id``, ``feed``, ``file_name``, ``line_no`` and ``line``. Blank lines and headers are left out.
+    """
+    classify, _, partitions = FEEDS[feed]
+    # Only invalid lines keep their text.
+    outcomes = classify(lines).where("status <> 'skipped'").withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
+    rows = outcomes.hint("rebalance", *partitions) if len(partitions) > 1 else outcomes
+    rows.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+
+
+def valid_rows(spark: SparkSession, feed: str, *paths: str) -> DataFrame:
+    """The typed rows that :func:`save_feed` saved."""
+    schema = FEEDS[feed][1]
+    return _saved(spark, "accepted", feed, paths).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def invalid_lines(spark: SparkSession, feed: str, *paths: str) -> DataFrame:
+    """The lines that :func:`save_feed` set aside, unchanged, with ``field_count`` or ``bad_value`` as ``reason``."""
+    return _saved(spark, "rejected", feed, paths).select(REJECT_COLUMNS)
+
+
+def _saved(spark: SparkSession, status: str, feed: str, paths: tuple[str, ...]) -> DataFrame:
+    """Rows of one status; the schema is stated, as tables without rows or with one kind of row tell no types."""
+    columns = {f.name: f.dataType.simpleString() for f in FEEDS[feed][1]}
+    columns |= {"line_id": "bigint", "feed": "string", "line": "string", "reason": "string", "status": "string"}
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    tables = [reader.parquet(path) for path in paths]
+    return reduce(DataFrame.unionByName, tables).where(F.col("status") == status)
+
+
+def _save_lines_of(spark: SparkSession, base: str, feed: str) -> str:
+    path = work_folder(spark, f"feed-{feed}")
+    save_feed(read_table(spark, base, "feed_lines").where(F.col("feed") == feed), feed, path)
+    return path
+
 
 def run_ingest_conversion_feed(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_conversion_lines(read_table(spark, base, "feed_lines"))
+    """The valid conversion rows, read back from the table they were saved in."""
+    return valid_rows(spark, "conversions", _save_lines_of(spark, base, "conversions"))
 
 
 def run_ingest_snapshot_feed(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_snapshot_lines(read_table(spark, base, "feed_lines"))
+    """The valid snapshot rows, read back from a table partitioned by snapshot date."""
+    return valid_rows(spark, "snapshots", _save_lines_of(spark, base, "snapshots"))
 
 
 def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return feed_rejects(read_table(spark, base, "feed_lines"))
+    """The invalid lines of both feeds, read back from beside the valid rows."""
+    conversions, snapshots = [invalid_lines(spark, feed, _save_lines_of(spark, base, feed)) for feed in FEEDS]
+    return conversions.unionByName(snapshots)
 
 
 # ----------------------------------------------- expected results as DuckDB SQL

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.plans import conversions, snapshots
-from starlens.plans.feeds import INGEST_CONVERSION_FEED_SQL, INGEST_SNAPSHOT_FEED_SQL
+from starlens.plans.feeds import INGEST_CONVERSION_FEED_SQL, INGEST_SNAPSHOT_FEED_SQL, save_feed, valid_rows
 from starlens.session import work_folder
-from starlens.sources.feeds import (accepted_conversions, accepted_snapshots, classify_conversion_lines,
-                                    classify_snapshot_lines, read_landed_lines, rejected_lines)
+from starlens.sources.feeds import read_landed_lines
 from starlens.sources.sinks import write_table
 from starlens.tables import read_table
 
@@ -27,16 +26,6 @@ REPORT_COLUMNS = {
 }
 
 
-def save_landed(lines: DataFrame, feed: str, output: str) -> DataFrame:
-    """Parse a feed's lines once; valid rows go to ``output/<feed>``, invalid lines to ``output/<feed>_rejected``."""
-    classify, accepted = {"conversions": (classify_conversion_lines, accepted_conversions),
-                          "snapshots": (classify_snapshot_lines, accepted_snapshots)}[feed]
-    outcomes = write_table(classify(lines).where("status <> 'skipped'"), f"{output}/{feed}_lines")
-    classified = lines.sparkSession.read.parquet(outcomes)
-    write_table(rejected_lines(classified), f"{output}/{feed}_rejected")
-    return lines.sparkSession.read.parquet(write_table(accepted(classified), f"{output}/{feed}"))
-
-
 def write_landed_reports(conversion_lines: DataFrame, snapshot_lines: DataFrame, dims: dict[str, DataFrame], output: str,
                          lo: int | None = conversions.MERCHANT_REPORT_LO,
                          hi: int | None = conversions.MERCHANT_REPORT_HI) -> dict[str, str]:
@@ -45,8 +34,16 @@ def write_landed_reports(conversion_lines: DataFrame, snapshot_lines: DataFrame,
     ``dims`` has ``merchant_dim``, ``category_dim``, ``campaign_dim`` and ``user_dim``; ``lo`` and ``hi`` bound the merchant
     report. Re-sent files count again, as they do in the ingest. Returns the path of each report.
     """
-    facts = save_landed(conversion_lines, "conversions", output)
-    snapshot = save_landed(snapshot_lines, "snapshots", output)
+    spark = conversion_lines.sparkSession
+    for feed, lines in (("conversions", conversion_lines), ("snapshots", snapshot_lines)):
+        save_feed(lines, feed, f"{output}/{feed}")
+    return write_reports(valid_rows(spark, "conversions", f"{output}/conversions"),
+                         valid_rows(spark, "snapshots", f"{output}/snapshots"), dims, output, lo, hi)
+
+
+def write_reports(facts: DataFrame, snapshot: DataFrame, dims: dict[str, DataFrame], output: str, lo: int | None,
+                  hi: int | None) -> dict[str, str]:
+    """Write all five reports over typed conversion and snapshot rows; returns the path of each."""
     reports = {
         "merchant": conversions.merchant_revenue_report(facts, dims["merchant_dim"], lo, hi),
         "category_campaign": conversions.category_campaign_report(facts, dims["category_dim"], dims["campaign_dim"]),
@@ -61,10 +58,10 @@ def landed_reports_job(spark: SparkSession, landing: str, dimensions: str, outpu
                        hi: int | None = None) -> dict[str, str]:
     """All reports from ``landing/conversions`` and ``landing/snapshots`` with the Parquet tables of ``dimensions``."""
     lines = [read_landed_lines(spark, f"{landing}/{feed}", feed) for feed in ("conversions", "snapshots")]
-    return write_landed_reports(*lines, _dimensions(spark, dimensions), output, lo, hi)
+    return write_landed_reports(*lines, report_dimensions(spark, dimensions), output, lo, hi)
 
 
-def _dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def report_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in ("merchant_dim", "category_dim", "campaign_dim", "user_dim")}
 
 
@@ -86,7 +83,7 @@ def run_reports_from_landed_files(spark: SparkSession, base: str) -> DataFrame:
     """All reports over the landed lines of the ``feed_lines`` table."""
     lines = read_table(spark, base, "feed_lines")
     paths = write_landed_reports(lines.where("feed = 'conversions'"), lines.where("feed = 'snapshots'"),
-                                 _dimensions(spark, base), work_folder(spark, "landed-reports"))
+                                 report_dimensions(spark, base), work_folder(spark, "landed-reports"))
     return all_reports(spark, paths)
 
 

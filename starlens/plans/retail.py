@@ -14,6 +14,7 @@ from starlens.functions.columns import ratio
 from starlens.operators.dedupe import distinct_by
 from starlens.operators.ordering import sort_with_position
 from starlens.operators.topk import top_k_per_group
+from starlens.session import work_folder
 from starlens.tables import read_table
 
 
@@ -264,7 +265,10 @@ def run_sort_product_ids_ascending(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_validate_store_orders(spark: SparkSession, base: str) -> DataFrame:
-    return validate_store_orders(_orders(spark, base))
+    """Accepted and rejected lines, read back from the two tables they were saved in."""
+    folder = work_folder(spark, "store-orders")
+    ingest_store_orders_validated(_orders(spark, base), f"{folder}/accepted", f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/accepted", f"{folder}/rejected")
 
 
 def run_join_customer_orders(spark: SparkSession, base: str) -> DataFrame:

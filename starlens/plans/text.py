@@ -200,18 +200,18 @@ def run_approx_top_k_words(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------- expected results as DuckDB SQL
 
 # Cleaned words of a line and raw tokens of a line, as DuckDB list expressions.
-_CLEAN = "list_filter(string_split(regexp_replace(lower(line), '[^a-z0-9àçéèê ]', ' ', 'g'), ' '), lambda x: x <> '')"
+CLEAN_WORDS_SQL = "list_filter(string_split(regexp_replace(lower(line), '[^a-z0-9àçéèê ]', ' ', 'g'), ' '), lambda x: x <> '')"
 _RAW = "list_filter(regexp_split_to_array(line, '[ \\t\\n\\r\\f\\v]+'), lambda x: x <> '')"
 
 NORMALIZE_TOKENS_SQL = """
 SELECT line_id, CAST(position AS INTEGER) AS position, token, CAST(length(token) AS INTEGER) AS token_length
 FROM (SELECT line_id, unnest(toks) AS token, unnest(range(1, len(toks) + 1)) AS position
-      FROM (SELECT line_id, """ + _CLEAN + """ AS toks FROM text_lines))
+      FROM (SELECT line_id, """ + CLEAN_WORDS_SQL + """ AS toks FROM text_lines))
 """
 
 CORPUS_FILE_KEYWORDS_SQL = """
 WITH c AS (SELECT file_name, word, count(*) AS word_count
-           FROM (SELECT file_name, unnest(""" + _CLEAN + """) AS word FROM text_lines) WHERE length(word) >= 5 GROUP BY ALL),
+           FROM (SELECT file_name, unnest(""" + CLEAN_WORDS_SQL + """) AS word FROM text_lines) WHERE length(word) >= 5 GROUP BY ALL),
 s AS (SELECT *, round(word_count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / file_count), 6) AS score
       FROM (SELECT *, count(*) OVER (PARTITION BY word) AS file_count FROM c))
 SELECT file_name, CAST(rank AS INTEGER) AS rank, word, word_count, file_count, score
@@ -220,13 +220,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, w
 
 WORD_FREQUENCY_SQL = """
 SELECT word, count(*) AS word_count
-FROM (SELECT unnest(""" + _CLEAN + """) AS word FROM text_lines)
+FROM (SELECT unnest(""" + CLEAN_WORDS_SQL + """) AS word FROM text_lines)
 WHERE length(word) >= 5 GROUP BY word HAVING count(*) >= 10
 """
 
 WORD_FREQUENCY_BY_FILE_SQL = """
 SELECT file_name, word, count(*) AS word_count
-FROM (SELECT file_name, unnest(""" + _CLEAN + """) AS word FROM text_lines)
+FROM (SELECT file_name, unnest(""" + CLEAN_WORDS_SQL + """) AS word FROM text_lines)
 WHERE length(word) >= 5 GROUP BY file_name, word HAVING count(*) >= 10
 """
 
@@ -239,7 +239,7 @@ ORDER BY word_count DESC, word LIMIT 10
 
 TOP_K_WORDS_NORMALIZED_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS rank, word, word_count
-FROM (SELECT word, count(*) AS word_count FROM (SELECT unnest(""" + _CLEAN + """) AS word FROM text_lines)
+FROM (SELECT word, count(*) AS word_count FROM (SELECT unnest(""" + CLEAN_WORDS_SQL + """) AS word FROM text_lines)
       GROUP BY word)
 ORDER BY word_count DESC, word LIMIT 10
 """
@@ -263,6 +263,6 @@ FROM text_lines GROUP BY file_name
 
 WORD_DOCUMENT_FREQUENCY_SQL = """
 SELECT word, count(DISTINCT file_name) AS file_count, count(DISTINCT line_id) AS line_count, count(*) AS word_count
-FROM (SELECT file_name, line_id, unnest(""" + _CLEAN + """) AS word FROM text_lines)
+FROM (SELECT file_name, line_id, unnest(""" + CLEAN_WORDS_SQL + """) AS word FROM text_lines)
 WHERE length(word) >= 5 GROUP BY word
 """

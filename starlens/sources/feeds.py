@@ -58,6 +58,10 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
 ])
 
+# First field of each feed's header lines.
+HEADERS = {"conversions": "CONVERSION_ID", "snapshots": "DATE_ID"}
+BLANK = "^[ \\t\\n\\r\\f\\x0B]*$"
+
 REJECT_COLUMNS = ["line_id", "feed", "file_name", "line_no", "line", "reason"]
 
 
@@ -87,6 +91,16 @@ def _at(i: int) -> Column:
     return _field(F.col("__fields"), i)
 
 
+def is_data_line(feed: Column | str, line: Column | str) -> Column:
+    """Whether a line is neither blank nor a header of its feed."""
+    feed, line = [F.col(c) if isinstance(c, str) else c for c in (feed, line)]
+    first = F.upper(F.trim(F.substring_index(line, ",", 1)))
+    header = F.lit(False)
+    for name, start in HEADERS.items():
+        header = header | ((feed == name) & (first == start))
+    return ~line.rlike(BLANK) & ~header
+
+
 def _classify(lines: DataFrame, header_name: str, n_fields: int, typed: dict[str, Column],
               valid: list[Column]) -> DataFrame:
     """Add typed columns, ``status`` (skipped/accepted/rejected) and ``reason``.
@@ -99,7 +113,7 @@ def _classify(lines: DataFrame, header_name: str, n_fields: int, typed: dict[str
     # splitting the line again for every field they test.
     split = lines.select("*", F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("__fields"))
     typed_rows = split.select("*", *[expr.alias(name) for name, expr in typed.items()])
-    blank = F.col("line").rlike("^[ \\t\\n\\r\\f\\x0B]*$")
+    blank = F.col("line").rlike(BLANK)
     header = F.coalesce(F.upper(F.trim(_at(0))) == F.lit(header_name), F.lit(False))
     wrong_count = F.size(F.col("__fields")) != F.lit(n_fields)
     ok = F.lit(True)
@@ -132,7 +146,7 @@ def classify_conversion_lines(lines: DataFrame) -> DataFrame:
     # An empty user field means an unknown user; every other id must be present.
     valid = [F.col(c).isNotNull() for c in typed if c not in ("user_id", "event_type_id")]
     valid.append((_at(3) == F.lit("")) | F.col("user_id").isNotNull())
-    return _classify(lines, "CONVERSION_ID", CONVERSION_FIELDS, typed, valid)
+    return _classify(lines, HEADERS["conversions"], CONVERSION_FIELDS, typed, valid)
 
 
 def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -150,7 +164,7 @@ def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
         "total_conversions": _integer(conversions_text, "bigint"),
         "snapshot_date": F.when(date_text.rlike(DAY_MONTH_YEAR), F.try_to_date(date_text, "dd/MM/yyyy")),
     }
-    return _classify(lines, "DATE_ID", SNAPSHOT_FIELDS, typed, [F.col(c).isNotNull() for c in typed])
+    return _classify(lines, HEADERS["snapshots"], SNAPSHOT_FIELDS, typed, [F.col(c).isNotNull() for c in typed])
 
 
 def _with_line_columns(lines: DataFrame) -> DataFrame:
@@ -194,8 +208,8 @@ def feed_rejects(feed_lines: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- file readers
 
 
-def read_landed_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """Lines of every file under ``folder`` with ``file_name`` and 1-based per-file ``line_no``.
+def read_landed_lines(spark: SparkSession, folder: str | list[str], feed: str | None = None) -> DataFrame:
+    """Lines of every file under ``folder``, or of a list of files, with ``file_name`` and 1-based per-file ``line_no``.
 
     Files are read in splits, so a very large landed file is spread over many tasks.
     """

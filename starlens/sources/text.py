@@ -37,7 +37,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .drop("__block", "__seq", "__idx", "__off")
 
 
-def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of every file under ``path`` with ``file_name``, 1-based ``line_no`` and a ``line_id``.
 
     Files are read in splits like any text input; see :func:`number_lines`.
