@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.session import checkpoint_root
+
 
 def _summariser(item_col: str, k: int):
     """The per-partition summary function.
@@ -51,7 +53,9 @@ def frequent_items(items: DataFrame, item_col: str, k: int) -> DataFrame:
     """
     partial = items.select(F.col(item_col).cast("string").alias(item_col)).where(F.col(item_col).isNotNull()) \
         .mapInPandas(_summariser(item_col, k), schema="item string, counter long")
-    merged = partial.groupBy("item").agg(F.sum("counter").alias("counter"))
+    checkpoint_root(items.sparkSession)
+    # Saved, as the counters are read twice; there are at most k for each partition.
+    merged = partial.groupBy("item").agg(F.sum("counter").alias("counter")).checkpoint()
     floor_row = merged.orderBy(F.desc("counter")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("counter").alias("smallest")).first()
     floor = floor_row["smallest"] if floor_row["n"] > k else 0

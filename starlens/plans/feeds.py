@@ -12,23 +12,24 @@ from starlens.sources.feeds import (CONVERSION_SCHEMA, REJECT_COLUMNS, SNAPSHOT_
                                     classify_snapshot_lines)
 from starlens.tables import read_table
 
-# For each feed: how its lines are parsed, the columns of a valid row and what the table is partitioned by.
+# For each feed: how its lines are parsed, and the columns of a valid row.
 FEEDS = {
-    "conversions": (classify_conversion_lines, CONVERSION_SCHEMA, ["status"]),
-    "snapshots": (classify_snapshot_lines, SNAPSHOT_SCHEMA, ["status", "snapshot_date"]),
+    "conversions": (classify_conversion_lines, CONVERSION_SCHEMA),
+    "snapshots": (classify_snapshot_lines, SNAPSHOT_SCHEMA),
 }
 
 
-def save_feed(lines: DataFrame, feed: str, path: str) -> None:
+def save_feed(lines: DataFrame, feed: str, path: str, *partitions: str) -> None:
     """Parse the lines of one feed once into the new table ``path``: valid rows and, in a partition beside them, invalid lines.
 
     ``lines`` has ``line_id``, ``feed``, ``file_name``, ``line_no`` and ``line``. Blank lines and headers are left out.
+    ``partitions`` are columns by which the table is partitioned further.
     """
-    classify, _, partitions = FEEDS[feed]
+    classify, _ = FEEDS[feed]
     # Only invalid lines keep their text.
     outcomes = classify(lines).where("status <> 'skipped'").withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
-    rows = outcomes.hint("rebalance", *partitions) if len(partitions) > 1 else outcomes
-    rows.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+    rows = outcomes.hint("rebalance", *partitions) if partitions else outcomes
+    rows.write.mode("errorifexists").partitionBy("status", *partitions).parquet(path)
 
 
 def valid_rows(spark: SparkSession, feed: str, *paths: str) -> DataFrame:
@@ -51,9 +52,9 @@ def _saved(spark: SparkSession, status: str, feed: str, paths: tuple[str, ...])
     return reduce(DataFrame.unionByName, tables).where(F.col("status") == status)
 
 
-def _save_lines_of(spark: SparkSession, base: str, feed: str) -> str:
+def _save_lines_of(spark: SparkSession, base: str, feed: str, *partitions: str) -> str:
     path = work_folder(spark, f"feed-{feed}")
-    save_feed(read_table(spark, base, "feed_lines").where(F.col("feed") == feed), feed, path)
+    save_feed(read_table(spark, base, "feed_lines").where(F.col("feed") == feed), feed, path, *partitions)
     return path
 
 
@@ -64,7 +65,7 @@ def run_ingest_conversion_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def run_ingest_snapshot_feed(spark: SparkSession, base: str) -> DataFrame:
     """The valid snapshot rows, read back from a table partitioned by snapshot date."""
-    return valid_rows(spark, "snapshots", _save_lines_of(spark, base, "snapshots"))
+    return valid_rows(spark, "snapshots", _save_lines_of(spark, base, "snapshots", "snapshot_date"))
 
 
 def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
