@@ -7,7 +7,7 @@ again, so a lost executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.mixing import mix_sources
@@ -44,6 +44,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(others.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
+def whole_characters(kept: Column) -> Column:
+    """The text in UTF-8 bytes, without bytes that are only a part of a character."""
+    # Such bytes turn into U+FFFD. Those that the text has itself are written as U+0001 and a letter meanwhile.
+    text = kept.cast("string")
+    for character, written in (("\x01", "\x01a"), ("\ufffd", "\x01b")):
+        text = F.replace(text, F.lit(character), F.lit(written))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for character, written in (("\ufffd", "\x01b"), ("\x01", "\x01a")):
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go.
 
@@ -51,8 +63,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rows = with_own_ids(spark, docs)
     left = without_repeats(rows.withColumn("doc_id", F.col("_row"))).where("n_removed > 0").select(
-        F.col("doc_id").alias("_row"),
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("_left"))
+        F.col("doc_id").alias("_row"), whole_characters(F.col("kept")).alias("_left"))
     joined = rows.join(left, "_row", "left").where("_left is null or trim(_left) <> ''")
     changed = {"text": F.coalesce("_left", "text"),
                "n_chars": F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left"))}
