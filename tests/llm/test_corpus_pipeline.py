@@ -70,3 +70,10 @@ def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, _documents(spark, []), str(tmp_path)).isEmpty()
+
+
+def test_cuts_leave_replacement_characters_that_a_text_has_itself(spark):
+    texts = ["a\ufffdb\x01b\x01é".encode() + "é".encode()[:1], "é".encode()[1:] + b"\x01a", b""]
+    rows = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(texts)], "i int, kept binary")
+    found = rows.select("i", corpus_pipeline.whole_characters(rows.kept)).collect()
+    assert [t for _, t in sorted(found)] == ["a\ufffdb\x01b\x01é", "\x01a", ""]
