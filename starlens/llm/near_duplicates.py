@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.textarrays import mixed, span_hashes, text_chunks, words
-from starlens.session import checkpoint_root
+from starlens.session import work_folder
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -160,18 +160,29 @@ def may_be_similar(difference: Column) -> Column:
     return (1 + SIMILAR) * difference <= (1 - SIMILAR) * (F.col("n") + F.col("m")) + 1e-6
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` from a table of their own in the shared folder.
+
+    Unlike a checkpoint, a table tells its size: Spark reads a small one in few tasks and joins it without a shuffle.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "near-duplicates")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of all documents in ``links`` (``a, b``): the smallest id each can be reached from.
 
     Every round takes the smallest class among a document and its neighbours, then that class's own class.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    classes = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("c")).checkpoint()
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(saved)
+    classes = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("c")).transform(saved)
     while True:
         seen = both.join(classes.select(F.col("a").alias("b"), F.col("c").alias("near")), "b").groupBy("a").agg(F.min("near").alias("near"))
         lower = classes.join(seen, "a").select("a", F.col("c").alias("old"), F.least("c", "near").alias("c"))
         jump = classes.select(F.col("a").alias("c"), F.col("c").alias("far"))
-        moved = lower.join(jump, "c", "left").select("a", "old", F.least("c", F.coalesce("far", "c")).alias("c")).checkpoint()
+        moved = lower.join(jump, "c", "left").select("a", "old", F.least("c", F.coalesce("far", "c")).alias("c")).transform(saved)
         classes = moved.select("a", "c")
         if moved.where("c < old").isEmpty():
             return classes.select(F.col("a").alias("doc_id"), F.col("c").alias("class_id"))
@@ -224,21 +235,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     one; null counts as empty. A document without links is its own class. A row with a null id
     takes the class of equal texts, or null. Repeated rows stay.
     """
-    checkpoint_root(documents.sparkSession)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    copies = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest")).checkpoint()
+    copies = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest")).transform(saved)
     # Saved, so that adaptive execution can split the rows of a very frequent text among tasks.
     firsts = (copies.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select("digest", "first").checkpoint())
-    copies = copies.join(firsts, "digest", "left").select("doc_id", F.coalesce("first", "doc_id").alias("copy_of")).checkpoint()
+              .select("digest", "first").transform(saved))
+    copies = copies.join(firsts, "digest", "left").select("doc_id", F.coalesce("first", "doc_id").alias("copy_of")).transform(saved)
     signed = rows.where("doc_id is not null").mapInArrow(_banded, "doc_id long, bands array<long>")
     single = copies.where("doc_id = copy_of").select("doc_id").distinct()
     bands = signed.join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = bands.join(crowded, "band").checkpoint()
-    members = members.select("band", "doc_id").join(members.groupBy("doc_id").agg(F.sum("n").alias("reach")), "doc_id").checkpoint()
+    members = bands.join(crowded, "band").transform(saved)
+    members = members.select("band", "doc_id").join(members.groupBy("doc_id").agg(F.sum("n").alias("reach")), "doc_id").transform(saved)
     elements = (rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(_elements, "doc_id long, elements binary, parity array<long>").checkpoint())
+                .mapInArrow(_elements, "doc_id long, elements binary, parity array<long>").transform(saved))
 
     def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
@@ -249,10 +259,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = classes.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
     for attempt in range(PIVOTS):
         others = mixed_buckets(members, classes, attempt).where("class_id <> main").select("pivot", "doc_id").distinct()
-        links = links.unionByName(verified(nearest_pivots(others, elements))).checkpoint()
+        links = links.unionByName(verified(nearest_pivots(others, elements))).transform(saved)
         classes = members.select("doc_id").distinct().join(linked_classes(links), "doc_id", "left").select(
-            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint()
-    left = mixed_buckets(members, classes, PIVOTS).checkpoint()
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).transform(saved)
+    left = mixed_buckets(members, classes, PIVOTS).transform(saved)
     left = (left.join(shared_elements(elements.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
             .join(elements.select("doc_id", "parity"), "doc_id"))
     minor = left.where("class_id <> main").select(
@@ -263,7 +273,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                        & (common >= SIMILAR * (F.col("n") + F.col("m") - common))
                        & may_be_similar(least_difference("parity", "parities")))
              .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
-    classes = linked_classes(links.unionByName(verified(pairs)).checkpoint())
+    classes = linked_classes(links.unionByName(verified(pairs)).transform(saved))
     return (copies.join(classes.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id")))
 
