@@ -202,6 +202,10 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("output")
     r.add_argument("--lo", type=int)
     r.add_argument("--hi", type=int)
+    n = sub.add_parser("nightly-run")
+    n.add_argument("landing")
+    n.add_argument("dimensions")
+    n.add_argument("warehouse")
     u = sub.add_parser("ingest-unquoted-orders")
     u.add_argument("orders")
     u.add_argument("accepted")
@@ -237,6 +241,10 @@ def main(argv: list[str] | None = None) -> None:
         out = args.accepted
     elif args.job == "landed-reports":
         out = "\n".join(landed_reports_job(spark, args.landing, args.dimensions, args.output, args.lo, args.hi).values())
+    elif args.job == "nightly-run":
+        from starlens.plans.warehouse import nightly_run  # it builds on the jobs above
+
+        out = nightly_run(spark, args.landing, args.dimensions, args.warehouse)
     elif args.job == "ingest-unquoted-orders":
         ingest_unquoted_order_lines(spark, args.orders, args.accepted, args.rejected)
         out = args.accepted
