@@ -1,77 +1,19 @@
-"""A stored table of sums that a stream adds to and that can be compacted while it is read.
-
-Each batch is a folder of its own with sums per key, and reading adds the folders up. Which folders count
-is said by the highest numbered file under ``versions``. It is written aside and renamed into place, so readers go from
-one state to the next in a single step: a batch or compaction that stops halfway leaves only a folder that no version
-names. One writer at a time; any number of readers.
-"""
+"""A stored table of sums that a stream adds to; see :mod:`starlens.operators.folded_table` for how it is kept."""
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.session import delete_path, list_names, read_marker, rename_path, write_marker
-
+from starlens.operators.folded_table import FoldedTable
 
-class SummedTable:
-    """The table at ``path``: ``keys`` and summed ``measures`` (name to type)."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], measures: dict[str, str]):
-        self.spark, self.path, self.keys, self.measures = spark, path, keys, measures
-        self._written: set[str] = set()  # folders written by this object, the only ones it ever removes
-        self._replaced: list[str] = []
+class SummedTable(FoldedTable):
+    """The table at ``path``: ``keys`` (name to type) and summed ``measures`` (name to type)."""
 
-    def _state(self) -> tuple[int, dict]:
-        versions = [int(n) for n in list_names(self.spark, f"{self.path}/versions") if n.isdigit()]
-        if not versions:
-            return 0, {"last_batch": -1, "parts": []}
-        return max(versions), json.loads(read_marker(self.spark, f"{self.path}/versions/{max(versions)}"))
+    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], measures: dict[str, str]):
+        super().__init__(spark, path, ", ".join(f"{name} {kind}" for name, kind in {**keys, **measures}.items()))
+        self.keys, self.measures = keys, measures
 
-    def _publish(self, version: int, state: dict) -> None:
-        aside = f"{self.path}/pending/{uuid.uuid4().hex}"
-        write_marker(self.spark, aside, json.dumps(state))
-        if not rename_path(self.spark, aside, f"{self.path}/versions/{version}"):
-            raise RuntimeError(f"version {version} of {self.path} could not be put in place; is there another writer?")
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(m).cast(kind).alias(m) for m, kind in self.measures.items()])
-
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        self._summed(rows).write.parquet(f"{self.path}/parts/{name}")
-        self._written.add(name)
-        return name
-
-    def parts(self) -> list[str]:
-        """The folders in use."""
-        return self._state()[1]["parts"]
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's sums; a batch that was added before, such as one replayed after a restart, changes nothing."""
-        version, state = self._state()
-        if batch_id > state["last_batch"]:
-            self._publish(version + 1, {"last_batch": batch_id, "parts": [*state["parts"], self._write(rows)]})
-
-    def read(self) -> DataFrame:
-        """The sums of all finished batches. What it returns stays readable until the second compaction after it."""
-        parts = self.parts()
-        if not parts:
-            columns = ", ".join([*(f"{k} long" for k in self.keys), *(f"{m} {kind}" for m, kind in self.measures.items())])
-            return self.spark.createDataFrame([], columns)
-        return self._summed(self.spark.read.parquet(*[f"{self.path}/parts/{p}" for p in parts]))
-
-    def compact(self) -> None:
-        """Fold all finished batches into one folder, and remove folders that the compaction before this one replaced.
-
-        Only folders written by this object are removed; those of earlier runs stay on disk unused.
-        """
-        version, state = self._state()
-        if len(state["parts"]) > 1:
-            self._publish(version + 1, {**state, "parts": [self._write(self.read())]})
-            for name in self._replaced:
-                delete_path(self.spark, f"{self.path}/parts/{name}")
-            self._replaced = [p for p in state["parts"] if p in self._written]

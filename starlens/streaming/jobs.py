@@ -4,9 +4,10 @@ Every job takes a streaming DataFrame (see :mod:`starlens.streaming.sources`), a
 sink folder and a checkpoint folder, and returns the started query. Exactly-once
 results rest on two things: the checkpoint records which input files belong to
 each micro-batch, so a restarted query replays an unfinished batch with the same
-rows; and every sink write replaces the output of its own batch id (a keyed table
-partition, see :mod:`starlens.operators.keyed_table`), so a replay never adds a
-row twice. Stateful jobs keep their aggregation state in the checkpoint.
+rows; and every sink knows its batches, so a replay never adds a row twice. Sinks
+with one row per key are compacted as they grow (:mod:`starlens.operators.folded_table`);
+those that only collect rows have a partition for each batch. Stateful jobs keep
+their state in the checkpoint.
 
 Use ``trigger={"availableNow": True}`` to process what has landed and stop, or
 ``{"processingTime": "1 minute"}`` for a continuously running job.
@@ -14,21 +15,27 @@ Use ``trigger={"availableNow": True}`` to process what has landed and stop, or
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starlens.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, lag_micros
 from starlens.functions.text import clean_words
-from starlens.operators.dedupe import latest_per_key
-from starlens.operators.keyed_table import BATCH, read_batches, read_latest, resolve_latest, write_batch
+from starlens.operators.folded_table import FoldedTable, LatestTable
+from starlens.operators.keyed_table import BATCH, read_batches, write_batch
 from starlens.operators.summed_table import SummedTable
 from starlens.plans.snapshots import SNAPSHOT_KEYS
-from starlens.session import path_exists
+from starlens.schemas import CONVERSION_FACTS
 from starlens.sources.feeds import accepted_conversions, classify_conversion_lines, rejected_lines
 from starlens.sources.text import number_lines
 
 DEFAULT_TRIGGER = {"availableNow": True}
+FAN = 8  # batches of a sink that are folded into one, and so on for what comes of that
+RUN = 64
+MERCHANT_DAY = {"merchant_id": "bigint", "date_id": "int"}
 
 
 def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None, mode: str = "append",
@@ -40,25 +47,30 @@ def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=No
     return writer.foreachBatch(batch_fn).start()
 
 
+def _keep(table: FoldedTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch to its sink, and fold the sink's batches together as they become many."""
+    if not table.add(rows, batch_id):
+        # A replayed batch is stored already, but Spark only saves the state behind rows that are read.
+        rows.write.format("noop").mode("overwrite").save()
+    table.compact(FAN)
+
+
 # ------------------------------------------------------------ conversion dedup
 
 
-def start_conversion_dedup(stream: DataFrame, sink: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Keep one row per ``conversion_id`` (latest ``ingest_ts``) in a keyed sink table.
+def _deduplicated(spark: SparkSession, sink: str) -> LatestTable:
+    return LatestTable(spark, sink, CONVERSION_FACTS, ["conversion_id"], "ingest_ts")
 
-    Each micro-batch is first reduced to its latest version per id and merged into
-    the sink as that batch's partition. Read the current table with
-    :func:`read_deduplicated`.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, "conversion_id", "ingest_ts"), sink, batch_id)
 
-    return _start(stream, checkpoint, trigger, merge)
+def start_conversion_dedup(stream: DataFrame, sink: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep one row per ``conversion_id`` (latest ``ingest_ts``) in ``sink``; read it with :func:`read_deduplicated`."""
+    table = _deduplicated(stream.sparkSession, sink)
+    return _start(stream, checkpoint, trigger, partial(_keep, table))
 
 
 def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, "conversion_id", "ingest_ts")
+    return _deduplicated(spark, sink).read()
 
 
 # ------------------------------------------------------ merchant daily arrivals
@@ -66,7 +78,7 @@ def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
 
 def merchant_arrivals_table(spark: SparkSession, path: str) -> SummedTable:
     """Rows delivered and their value for each merchant and event day."""
-    return SummedTable(spark, path, ["merchant_id", "date_id"], {"row_count": "bigint", "revenue": "decimal(28,2)"})
+    return SummedTable(spark, path, MERCHANT_DAY, {"row_count": "bigint", "revenue": "decimal(28,2)"})
 
 
 def start_merchant_arrivals(stream: DataFrame, table: SummedTable, checkpoint: str, compact_every: int = 24,
@@ -83,88 +95,85 @@ def start_merchant_arrivals(stream: DataFrame, table: SummedTable, checkpoint: s
 # ----------------------------------------------------- merchant daily revenue
 
 
-def start_merchant_daily_revenue(stream: DataFrame, state_table: str, deltas_table: str, checkpoint: str,
+def _merchant_days(spark: SparkSession, sink: str) -> SummedTable:
+    return SummedTable(spark, sink, MERCHANT_DAY, {"revenue": "decimal(28,2)", "conversions": "bigint", "valued": "bigint"})
+
+
+def _version_changes():
+    """The function that keeps the latest version of each conversion of a run as state; made here so that workers get it by value."""
+    def changes(key, batches, state):
+        import pandas as pd
+
+        old = {k: (at, version) for k, at, version in zip(*state.get)} if state.exists else {}
+        new = dict(old)
+        for rows in batches:
+            for k, at, version in zip(rows["conversion_id"].tolist(), rows["arrived"].tolist(), rows["version"]):
+                new[k] = max(new.get(k, (at, version)), (at, version))
+        changed = [k for k in new if new[k] != old.get(k)]
+        if changed:
+            state.update((list(new), [at for at, _ in new.values()], [version for _, version in new.values()]))
+        replaced = [old[k][1] for k in changed if k in old]
+        yield pd.DataFrame({"version": [new[k][1] for k in changed] + replaced, "sign": [1] * len(changed) + [-1] * len(replaced)})
+
+    return changes
+
+
+def start_merchant_daily_revenue(stream: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Keep revenue and conversions per merchant and event day over the latest version of each conversion.
 
-    A micro-batch looks up the previous version of each of its conversions in the
-    keyed ``state_table`` (only batches before it, so a replay sees the same thing),
-    keeps the versions that win, and records signed contributions per merchant day:
-    the new version added, the replaced one taken away. Days are event days, so a
-    row arriving months late still lands on its day. Read the totals with
+    Spark keeps the latest version of every conversion as state, so a micro-batch only touches the conversions in it. A new
+    version adds its value to its merchant's day and takes that of the version it replaces away, wherever that was booked.
+    ``RUN`` neighbouring ids share one state, which bounds its size and saves most calls to Python.
+    Days are event days, so a row arriving months late still lands on its day. Read the totals with
     :func:`read_merchant_daily_revenue`.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = ["conversion_id", "merchant_id", "date_id", "conversion_value", "ingest_ts"]
-        # The reduced batch is read twice (state lookup and pairing), so it is kept for the batch.
-        incoming = latest_per_key(batch.select(*cols), "conversion_id", "ingest_ts").persist()
-        try:
-            if path_exists(spark, state_table):
-                seen = read_batches(spark, state_table, before=batch_id).join(
-                    incoming.select("conversion_id"), "conversion_id", "left_semi")
-                previous = resolve_latest(seen, "conversion_id", "ingest_ts")
-            else:
-                previous = incoming.limit(0)
-            prev = previous.select(*[F.col(c).alias(f"prev_{c}") if c != "conversion_id" else F.col(c)
-                                     for c in cols])
-            paired = incoming.join(prev, "conversion_id", "left")
-            winners = paired.where(F.col("prev_ingest_ts").isNull()
-                                   | (F.col("ingest_ts") >= F.col("prev_ingest_ts"))).persist()
-            added = winners.select("merchant_id", "date_id", "conversion_value", F.lit(1).alias("sign"))
-            removed = winners.where(F.col("prev_ingest_ts").isNotNull()).select(
-                F.col("prev_merchant_id").alias("merchant_id"), F.col("prev_date_id").alias("date_id"),
-                F.col("prev_conversion_value").alias("conversion_value"), F.lit(-1).alias("sign"))
-            deltas = added.unionByName(removed).groupBy("merchant_id", "date_id").agg(
-                F.sum(F.col("conversion_value") * F.col("sign")).cast("decimal(28,2)").alias("revenue_delta"),
-                F.sum(F.col("sign")).cast("long").alias("conversions_delta"),
-                F.sum(F.when(F.col("conversion_value").isNotNull(), F.col("sign")).otherwise(0)).cast("long")
-                .alias("valued_delta"))
-            write_batch(winners.select(*cols), state_table, batch_id)
-            write_batch(deltas, deltas_table, batch_id)
-            winners.unpersist()
-        finally:
-            incoming.unpersist()
-
-    return _start(stream, checkpoint, trigger, merge)
+    booked = "merchant_id bigint, date_id int, conversion_value decimal(18,2)"
+    versions = stream.select(F.expr(f"conversion_id div {RUN}").alias("run"), "conversion_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(-2**63)).alias("arrived"),
+                             F.to_json(F.struct("merchant_id", "date_id", "conversion_value")).alias("version"))
+    state = "ids array<long>, arrived array<long>, versions array<string>"
+    changes = (versions.groupBy("run")
+               .applyInPandasWithState(_version_changes(), "version string, sign long", state, "update", GroupStateTimeout.NoTimeout)
+               .select(F.from_json("version", booked).alias("v"), "sign")
+               .select("v.merchant_id", "v.date_id", (F.col("v.conversion_value") * F.col("sign")).alias("revenue"),
+                       F.col("sign").alias("conversions"), F.when(F.col("v.conversion_value").isNull(), 0).otherwise(F.col("sign")).alias("valued")))
+    return _start(changes, checkpoint, trigger, partial(_keep, _merchant_days(stream.sparkSession, sink)), mode="update")
 
 
-def read_merchant_daily_revenue(spark: SparkSession, deltas_table: str) -> DataFrame:
-    """Current revenue and conversions per merchant and event day from the signed contributions."""
-    totals = read_batches(spark, deltas_table).groupBy("merchant_id", "date_id").agg(
-        F.sum("revenue_delta").alias("revenue"), F.sum("conversions_delta").alias("conversions"),
-        F.sum("valued_delta").alias("valued"))
-    return totals.where(F.col("conversions") > 0).select(
-        "merchant_id", "date_id",
-        F.when(F.col("valued") > 0, F.col("revenue")).cast("decimal(28,2)").alias("revenue"),
-        F.col("conversions").cast("long").alias("conversions"))
+def read_merchant_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """Current revenue and conversions per merchant and event day; revenue is null where no conversion has a value."""
+    return _merchant_days(spark, sink).read().where("conversions > 0").select(
+        "merchant_id", "date_id", F.when(F.col("valued") > 0, F.col("revenue")).alias("revenue"), "conversions")
 
 
 # --------------------------------------------------------- snapshot maintenance
 
 
+def _snapshot_totals(spark: SparkSession, sink: str) -> LatestTable:
+    return LatestTable(spark, sink, "date_id int, campaign_id bigint, category_id bigint, merchant_id bigint, "
+                       "total_revenue decimal(28,2), total_conversions bigint, batch_id bigint", SNAPSHOT_KEYS, BATCH)
+
+
 def start_snapshot_maintenance(stream: DataFrame, sink: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Maintain the day-campaign-category-merchant roll-up incrementally.
 
     A streaming aggregation keeps the running sum and row count of every group in
     its checkpointed state and, per micro-batch, emits the groups that changed; these
-    replace the earlier totals in the keyed sink. Read with :func:`read_snapshot_state`.
+    replace the earlier totals in the sink. Read with :func:`read_snapshot_state`.
     """
-    rollup = stream.groupBy(*SNAPSHOT_KEYS).agg(F.sum("conversion_value").alias("total_revenue"),
+    rollup = stream.groupBy(*SNAPSHOT_KEYS).agg(F.sum("conversion_value").cast("decimal(28,2)").alias("total_revenue"),
                                                 F.count(F.lit(1)).alias("total_conversions"))
+    table = _snapshot_totals(stream.sparkSession, sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        _keep(table, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
 
     return _start(rollup, checkpoint, trigger, merge, mode="update")
 
 
 def read_snapshot_state(spark: SparkSession, sink: str) -> DataFrame:
-    versions = read_batches(spark, sink).withColumn("__batch", F.col(BATCH))
-    latest = resolve_latest(versions, SNAPSHOT_KEYS, "__batch")
-    return latest.select(*SNAPSHOT_KEYS, F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
-                         F.col("total_conversions").cast("long").alias("total_conversions"))
+    return _snapshot_totals(spark, sink).read().drop(BATCH)
 
 
 # ---------------------------------------------------------- late arrival alerts
@@ -224,6 +233,10 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 # ----------------------------------------------------------------- word count
 
 
+def _word_counts(spark: SparkSession, sink: str) -> LatestTable:
+    return LatestTable(spark, sink, "word string, word_count bigint, batch_id bigint", ["word"], BATCH)
+
+
 def start_word_count(stream: DataFrame, sink: str, checkpoint: str, min_length: int = 5,
                      trigger: dict | None = None) -> StreamingQuery:
     """Running counts of cleaned words of at least ``min_length`` characters.
@@ -234,16 +247,16 @@ def start_word_count(stream: DataFrame, sink: str, checkpoint: str, min_length:
     """
     words = stream.select(F.explode(clean_words("line")).alias("word")).where(F.length("word") >= min_length)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    table = _word_counts(stream.sparkSession, sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        _keep(table, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
 
     return _start(counts, checkpoint, trigger, merge, mode="update")
 
 
 def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
-    versions = read_batches(spark, sink).withColumn("__batch", F.col(BATCH))
-    return resolve_latest(versions, "word", "__batch").select("word", F.col("word_count").cast("long"))
+    return _word_counts(spark, sink).read().drop(BATCH)
 
 
 # ------------------------------------------------------- watermarked hourly counts
@@ -270,7 +283,8 @@ def main(argv: list[str] | None = None) -> None:
     """Command line: start one streaming job over a landing folder and wait for it.
 
     ``python -m starlens.streaming.jobs dedup LANDING SINK CHECKPOINT [--once]``; jobs are
-    ``dedup``, ``snapshot``, ``alerts``, ``words`` and ``hourly``. With ``--once`` the
+    ``dedup``, ``revenue``, ``snapshot``, ``alerts``, ``words``, ``hourly`` and ``feed``, which puts accepted and rejected
+    lines into two folders of its sink. With ``--once`` the
     job processes what has landed and stops; otherwise it checks for new files every
     minute.
     """
@@ -280,7 +294,7 @@ def main(argv: list[str] | None = None) -> None:
     from starlens.streaming import sources
 
     parser = argparse.ArgumentParser(prog="starlens.streaming.jobs")
-    parser.add_argument("job", choices=["dedup", "snapshot", "alerts", "words", "hourly"])
+    parser.add_argument("job", choices=["dedup", "revenue", "snapshot", "alerts", "words", "hourly", "feed"])
     parser.add_argument("landing")
     parser.add_argument("sink")
     parser.add_argument("checkpoint")
@@ -292,9 +306,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "words":
         query = start_word_count(sources.text_line_stream(spark, args.landing, args.max_files), args.sink,
                                  args.checkpoint, trigger=trigger)
+    elif args.job == "feed":
+        query = start_feed_ingest(sources.landed_line_stream(spark, args.landing, args.max_files), f"{args.sink}/accepted",
+                                  f"{args.sink}/rejected", args.checkpoint, trigger=trigger)
     else:
         stream = sources.conversion_stream(spark, args.landing, args.max_files)
-        start = {"dedup": start_conversion_dedup, "snapshot": start_snapshot_maintenance,
+        start = {"dedup": start_conversion_dedup, "revenue": start_merchant_daily_revenue, "snapshot": start_snapshot_maintenance,
                  "alerts": start_late_arrival_alerts, "hourly": start_hourly_counts}[args.job]
         query = start(stream, args.sink, args.checkpoint, trigger=trigger)
     query.awaitTermination()

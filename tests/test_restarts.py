@@ -1,7 +1,6 @@
 """Stopped and restarted jobs give the uninterrupted result. All rows are made up for the tests."""
 
 import datetime as dt
-import glob
 import os
 from decimal import Decimal
 
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starlens.operators import keyed_table
 from starlens.plans import conversions
+from starlens.plans.snapshots import rollup_facts
 from starlens.plans.staged import merge_conversion_batches, run_stage, staged_merchant_report
+from starlens.schemas import TEXT_LINES
 from starlens.streaming import jobs, sources
 from tests.test_edge_cases import FACT_DDL, fact
 
@@ -101,41 +102,79 @@ def _land(spark, facts, folder, parts):
             spark.createDataFrame(chunk, FACT_DDL).coalesce(1).write.parquet(os.path.join(folder, f"chunk={i}"))
 
 
-def test_streaming_dedup_and_daily_revenue_survive_a_restart_and_a_replayed_batch(spark, scratch_dir):
+def _forget_last_commit(checkpoint):
+    """As if the job had stopped after writing its last batch: the batch is replayed."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def _run_twice_with_a_replay(start, land_more, checkpoint):
+    """Run a job, replay its last batch, then let it go on with rows that landed later."""
+    for again in (lambda: None, lambda: _forget_last_commit(checkpoint), land_more):
+        again()
+        query = start()
+        query.awaitTermination()
+        query.stop()
+
+
+def _daily(facts):
+    return facts.sparkSession.createDataFrame(
+        [(r.merchant_id, r.date_id, r.revenue, r.conversions) for r in conversions.daily_merchant_revenue(facts).collect()],
+        "merchant_id long, date_id int, revenue decimal(28,2), conversions long")
+
+
+@pytest.mark.parametrize("start, read, expected", [
+    (jobs.start_conversion_dedup, jobs.read_deduplicated, conversions.dedupe_conversion_facts),
+    (jobs.start_merchant_daily_revenue, jobs.read_merchant_daily_revenue, _daily),
+    (jobs.start_snapshot_maintenance, jobs.read_snapshot_state, rollup_facts),
+    (jobs.start_late_arrival_alerts, jobs.read_alerts, jobs.late_arrivals),
+], ids=["dedup", "merchant_daily", "snapshot", "alerts"])
+def test_conversion_streams_survive_restarts_and_replayed_batches(spark, scratch_dir, monkeypatch, start, read, expected):
+    monkeypatch.setattr(jobs, "FAN", 2)
     facts = _facts(spark)
-    landing = os.path.join(scratch_dir, "landing")
-    _land(spark, facts.where(F.col("conversion_id") <= 2), landing + "_a", 1)
+    landing, sink, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "sink", "ckpt"))
     _land(spark, facts, landing, 3)
-    dedup_sink, state, deltas = (os.path.join(scratch_dir, n) for n in ("dedup", "state", "deltas"))
-    ckpt_a, ckpt_b = os.path.join(scratch_dir, "ckpt_a"), os.path.join(scratch_dir, "ckpt_b")
-
-    def run_all():
-        stream = sources.conversion_stream(spark, landing, max_files=1)
-        q1 = jobs.start_conversion_dedup(stream, dedup_sink, ckpt_a)
-        q1.awaitTermination()
-        q1.stop()
-        q2 = jobs.start_merchant_daily_revenue(sources.conversion_stream(spark, landing, max_files=1), state,
-                                               deltas, ckpt_b)
-        q2.awaitTermination()
-        q2.stop()
-
-    run_all()
-    # Forget that the last batch finished, as if the job stopped after writing it: it is replayed.
-    for ckpt in (ckpt_a, ckpt_b):
-        commits = sorted(glob.glob(os.path.join(ckpt, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
-        last = commits[-1]
-        os.remove(last)
-        crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-        if os.path.exists(crc):
-            os.remove(crc)
-    run_all()
-
-    current = conversions.dedupe_conversion_facts(facts)
-    assert sorted(jobs.read_deduplicated(spark, dedup_sink).collect()) == sorted(current.collect())
-    expected = sorted((r.merchant_id, r.date_id, r.revenue, r.conversions)
-                      for r in conversions.daily_merchant_revenue(facts).collect())
-    got = sorted(tuple(r) for r in jobs.read_merchant_daily_revenue(spark, deltas).collect())
-    assert got == expected
+    # Made-up corrections: one moves a conversion to another merchant and day, the other comes after a newer version.
+    late = spark.createDataFrame([fact(2, 20251205, merchant=1, value="6.00", ingest=dt.datetime(2026, 2, 1)),
+                                  fact(1, 20251201, merchant=1, value="11.00", ingest=dt.datetime(2025, 12, 2))], FACT_DDL)
+    _run_twice_with_a_replay(lambda: start(sources.conversion_stream(spark, landing), sink, ckpt),
+                             lambda: _land(spark, late, landing + "/later", 1), ckpt)
+    want = {tuple(r) for r in expected(facts.union(late)).collect()}
+    got = [tuple(r) for r in read(spark, sink).collect()]
+    assert want and set(got) == want
+    assert len(got) == expected(facts.union(late)).count()
+
+
+def test_word_counts_survive_restarts_and_replayed_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FAN", 2)
+    landing, sink, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "sink", "ckpt"))
+
+    def land(name, line):
+        spark.createDataFrame([(1, "f", 1, line)], TEXT_LINES).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("a", "Winter winter sale")
+    land("b", "summer, winter")
+    _run_twice_with_a_replay(lambda: jobs.start_word_count(sources.text_line_stream(spark, landing), sink, ckpt),
+                             lambda: land("c", "summer autumn"), ckpt)
+    assert {tuple(r) for r in jobs.read_word_counts(spark, sink).collect()} == {("winter", 3), ("summer", 2), ("autumn", 1)}
+
+
+def test_feed_ingest_survives_restarts_and_replayed_batches(spark, scratch_dir):
+    landing, accepted, rejected, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "accepted", "rejected", "ckpt"))
+
+    def land(name, line):
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(os.path.join(landing, name))
+
+    land("a", "105000000001,12,20251115,10000000059,177189,3010,2002,1,PURCHASE,12,66,1")
+    land("a2", "not a conversion")
+    land("b", "nor this")
+    _run_twice_with_a_replay(lambda: jobs.start_feed_ingest(sources.landed_line_stream(spark, landing), accepted, rejected, ckpt),
+                             lambda: land("c", "or this"), ckpt)
+    assert sorted(r.line for r in jobs.read_ingested(spark, rejected).collect()) == ["nor this", "not a conversion", "or this"]
+    assert [r.conversion_value for r in jobs.read_ingested(spark, accepted).collect()] == [Decimal("12.66")]
 
 
 def test_streaming_snapshot_and_alerts_match_the_batch_results(spark, scratch_dir):
@@ -147,7 +186,6 @@ def test_streaming_snapshot_and_alerts_match_the_batch_results(spark, scratch_di
                                             os.path.join(scratch_dir, "ck1"))
     query.awaitTermination()
     query.stop()
-    from starlens.plans.snapshots import rollup_facts
     assert sorted(jobs.read_snapshot_state(spark, sink).collect()) == sorted(rollup_facts(facts).collect())
 
     alerts = os.path.join(scratch_dir, "alerts")
