@@ -37,6 +37,7 @@ BANDS, ROWS = 25, 5
 COMPONENTS = BANDS * ROWS
 CELLS = 512
 RUN_BYTES = 1 << 18  # text whose shingles are held at a time
+POINTS = 1 << 14  # points drawn at a time, if no more shingles than that go on
 PIVOTS = 2  # members of a bucket's largest class that the others are compared with before all pairs are
 
 _SEPARATOR = np.ones(256, bool)
@@ -84,15 +85,21 @@ def signatures(rows: int, row: np.ndarray, shingle: np.ndarray, count: np.ndarra
                 break
             size, owner = max(low, 1), row[mine]
             seeds, most = mixed(shingle[mine] + np.uint64(level)), count[mine]
-            time = np.zeros(len(mine))
+            time, drawn = np.zeros(len(mine)), 0
             while len(seeds):
-                seeds = mixed(seeds + np.uint64(0x9E3779B97F4A7C15))
-                time = time - np.log(_uniform(seeds, 1)) / size
-                going = time <= limit[owner]
-                seeds, owner, most, time = seeds[going], owner[going], most[going], time[going]
-                taking = low + np.floor(_uniform(seeds, 2) * size) < most
-                component = (mixed(seeds + np.uint64(3)) % np.uint64(COMPONENTS)).astype(np.int64)
-                np.minimum.at(out, owner[taking] * COMPONENTS + component[taking], time[taking])
+                # The fewer shingles go on, the more points of each are drawn at a time.
+                points = max(1, POINTS // len(seeds))
+                nth = np.arange(drawn, drawn + points, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                point = mixed(seeds[:, None] + nth)
+                gaps = -np.log(_uniform(point, 1)) / size
+                gaps[:, 0] += time
+                times = np.cumsum(gaps, axis=1)  # adds in order, so a shingle's times are the same in every text
+                taking = (times <= limit[owner][:, None]) & (low + np.floor(_uniform(point, 2) * size) < most[:, None])
+                component = (mixed(point[taking] + np.uint64(3)) % np.uint64(COMPONENTS)).astype(np.int64)
+                np.minimum.at(out, np.repeat(owner, taking.sum(1)) * COMPONENTS + component, times[taking])
+                going = times[:, -1] <= limit[owner]
+                seeds, owner, most, time = seeds[going], owner[going], most[going], times[going, -1]
+                drawn += points
             level, low = level + 1, max(1, 2 * low)
         pending &= np.isinf(out.reshape(rows, -1)).any(1)
         limit[pending] *= 2
