@@ -52,20 +52,22 @@ def _word_ids(definition: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, known, split = Tokenizer.from_str(definition), {}, re.compile(WORD).findall
-    chunks: dict[str, bytes] = {}  # what stands between blanks, often a word with its punctuation
+    tokenizer, split = Tokenizer.from_str(definition), re.compile(WORD).findall
+    known: dict[str, bytes] = {}  # words, and what stands between blanks, often a word with its punctuation
     ends = np.zeros(tokenizer.get_vocab_size() + 1, bool)
     ends[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
 
     def encoded(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(words: list[str]) -> None:
         """Encode new words together; each ends with a token that can only end a word."""
         ids = encoded(" ".join(words))
-        last = np.flatnonzero(ends[ids]) + 1
-        parts = np.split(ids, last[:-1]) if len(last) == len(words) else map(encoded, words)
-        known.update(zip(words, (x.tobytes() for x in parts)))
+        cuts = [0, *(4 * (np.flatnonzero(ends[ids]) + 1)).tolist()]
+        if len(cuts) == len(words) + 1:
+            known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))))
+        else:
+            known.update((word, encoded(word).tobytes()) for word in words)
 
     def ids(text: str) -> bytes:
         try:
@@ -76,17 +78,16 @@ def _word_ids(definition: str):
             return encoded(text).tobytes()
         parts = text.lower().split()
         try:
-            return b"".join(map(chunks.__getitem__, parts))
+            return b"".join(map(known.__getitem__, parts))
         except KeyError:
-            if len(known) + len(chunks) > CACHED_WORDS:
+            if len(known) > CACHED_WORDS:
                 known.clear()
-                chunks.clear()
-            words = {part: split(part) for part in set(parts).difference(chunks)}
-            missing = list({word for found in words.values() for word in found}.difference(known))
+            new = {part: split(part) for part in set(parts).difference(known)}
+            missing = list({word for found in new.values() for word in found}.difference(known))
             for i in range(0, len(missing), 1000):
                 learn(missing[i:i + 1000])
-            chunks.update((part, b"".join(map(known.__getitem__, found))) for part, found in words.items())
-            return b"".join(map(chunks.__getitem__, parts))
+            known.update((part, b"".join(map(known.__getitem__, found))) for part, found in new.items() if len(found) > 1)
+            return b"".join(map(known.__getitem__, parts))
     return ids
 
 
