@@ -20,7 +20,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starlens.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, lag_micros
 from starlens.functions.text import clean_words
@@ -34,7 +33,6 @@ from starlens.sources.text import number_lines
 
 DEFAULT_TRIGGER = {"availableNow": True}
 FAN = 8  # batches of a sink that are folded into one, and so on for what comes of that
-RUN = 64
 MERCHANT_DAY = {"merchant_id": "bigint", "date_id": "int"}
 
 
@@ -99,44 +97,27 @@ def _merchant_days(spark: SparkSession, sink: str) -> SummedTable:
     return SummedTable(spark, sink, MERCHANT_DAY, {"revenue": "decimal(28,2)", "conversions": "bigint", "valued": "bigint"})
 
 
-def _version_changes():
-    """The function that keeps the latest version of each conversion of a run as state; made here so that workers get it by value."""
-    def changes(key, batches, state):
-        import pandas as pd
-
-        old = {k: (at, version) for k, at, version in zip(*state.get)} if state.exists else {}
-        new = dict(old)
-        for rows in batches:
-            for k, at, version in zip(rows["conversion_id"].tolist(), rows["arrived"].tolist(), rows["version"]):
-                new[k] = max(new.get(k, (at, version)), (at, version))
-        changed = [k for k in new if new[k] != old.get(k)]
-        if changed:
-            state.update((list(new), [at for at, _ in new.values()], [version for _, version in new.values()]))
-        replaced = [old[k][1] for k in changed if k in old]
-        yield pd.DataFrame({"version": [new[k][1] for k in changed] + replaced, "sign": [1] * len(changed) + [-1] * len(replaced)})
-
-    return changes
-
-
 def start_merchant_daily_revenue(stream: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Keep revenue and conversions per merchant and event day over the latest version of each conversion.
 
-    Spark keeps the latest version of every conversion as state, so a micro-batch only touches the conversions in it. A new
-    version adds its value to its merchant's day and takes that of the version it replaces away, wherever that was booked.
-    ``RUN`` neighbouring ids share one state, which bounds its size and saves most calls to Python.
+    Spark keeps the versions of every conversion as state, each with the time of the micro-batch that brought it, so a
+    micro-batch only touches the conversions in it. Its latest version is added to its merchant's day, and the latest of all
+    earlier micro-batches is taken away, wherever that was booked. A replayed micro-batch keeps its time.
     Days are event days, so a row arriving months late still lands on its day. Read the totals with
     :func:`read_merchant_daily_revenue`.
     """
-    booked = "merchant_id bigint, date_id int, conversion_value decimal(18,2)"
-    versions = stream.select(F.expr(f"conversion_id div {RUN}").alias("run"), "conversion_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(-2**63)).alias("arrived"),
-                             F.to_json(F.struct("merchant_id", "date_id", "conversion_value")).alias("version"))
-    state = "ids array<long>, arrived array<long>, versions array<string>"
-    changes = (versions.groupBy("run")
-               .applyInPandasWithState(_version_changes(), "version string, sign long", state, "update", GroupStateTimeout.NoTimeout)
-               .select(F.from_json("version", booked).alias("v"), "sign")
-               .select("v.merchant_id", "v.date_id", (F.col("v.conversion_value") * F.col("sign")).alias("revenue"),
-                       F.col("sign").alias("conversions"), F.when(F.col("v.conversion_value").isNull(), 0).otherwise(F.col("sign")).alias("valued")))
+    now = F.unix_micros(F.current_timestamp()).alias("now")
+    arrivals = stream.select("conversion_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(-2**63)).alias("arrived"),
+                             "merchant_id", "date_id", "conversion_value", now)
+    versions = arrivals.groupBy("conversion_id").agg(
+        F.collect_set(F.struct("arrived", "merchant_id", "date_id", "conversion_value", "now")).alias("seen"))
+    booked = versions.select("seen", now).select(F.explode(F.array(
+        F.struct(F.array_max("seen").alias("v"), F.lit(1).alias("sign")),
+        F.struct(F.array_max(F.filter("seen", lambda v: v["now"] != F.col("now"))).alias("v"), F.lit(-1).alias("sign")))).alias("b"))
+    changes = booked.where("b.v IS NOT NULL").select(
+        "b.v.merchant_id", "b.v.date_id", (F.col("b.v.conversion_value") * F.col("b.sign")).alias("revenue"),
+        F.col("b.sign").alias("conversions"), F.when(F.col("b.v.conversion_value").isNull(), 0).otherwise(F.col("b.sign")).alias("valued"))
     return _start(changes, checkpoint, trigger, partial(_keep, _merchant_days(stream.sparkSession, sink)), mode="update")
 
 
