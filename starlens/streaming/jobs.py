@@ -28,6 +28,7 @@ from starlens.operators.keyed_table import BATCH, read_batches, write_batch
 from starlens.operators.summed_table import SummedTable
 from starlens.plans.snapshots import SNAPSHOT_KEYS
 from starlens.schemas import CONVERSION_FACTS
+from starlens.session import state_on_disk
 from starlens.sources.feeds import accepted_conversions, classify_conversion_lines, rejected_lines
 from starlens.sources.text import number_lines
 
@@ -42,7 +43,8 @@ def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=No
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
-    return writer.foreachBatch(batch_fn).start()
+    with state_on_disk(stream.sparkSession):
+        return writer.foreachBatch(batch_fn).start()
 
 
 def _keep(table: FoldedTable, rows: DataFrame, batch_id: int) -> None:
@@ -256,8 +258,9 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, lateness:
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
                       "campaign_id", "events"))
-    return (hourly.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    with state_on_disk(stream.sparkSession):
+        return (hourly.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def main(argv: list[str] | None = None) -> None:
