@@ -111,15 +111,15 @@ def start_merchant_daily_revenue(stream: DataFrame, sink: str, checkpoint: str,
     """
     now = F.unix_micros(F.current_timestamp()).alias("now")
     arrivals = stream.select("conversion_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(-2**63)).alias("arrived"),
-                             "merchant_id", "date_id", "conversion_value", now)
-    versions = arrivals.groupBy("conversion_id").agg(
-        F.collect_set(F.struct("arrived", "merchant_id", "date_id", "conversion_value", "now")).alias("seen"))
+                             F.to_json(F.struct("merchant_id", "date_id", "conversion_value")).alias("version"), now)
+    versions = arrivals.groupBy("conversion_id").agg(F.collect_set(F.struct("arrived", "version", "now")).alias("seen"))
     booked = versions.select("seen", now).select(F.explode(F.array(
-        F.struct(F.array_max("seen").alias("v"), F.lit(1).alias("sign")),
-        F.struct(F.array_max(F.filter("seen", lambda v: v["now"] != F.col("now"))).alias("v"), F.lit(-1).alias("sign")))).alias("b"))
-    changes = booked.where("b.v IS NOT NULL").select(
-        "b.v.merchant_id", "b.v.date_id", (F.col("b.v.conversion_value") * F.col("b.sign")).alias("revenue"),
-        F.col("b.sign").alias("conversions"), F.when(F.col("b.v.conversion_value").isNull(), 0).otherwise(F.col("b.sign")).alias("valued"))
+        F.struct(F.array_max("seen")["version"].alias("version"), F.lit(1).alias("sign")),
+        F.struct(F.array_max(F.filter("seen", lambda v: v["now"] != F.col("now")))["version"].alias("version"), F.lit(-1).alias("sign")))).alias("b"))
+    changes = (booked.where("b.version IS NOT NULL")
+               .select(F.from_json("b.version", "merchant_id bigint, date_id int, conversion_value decimal(18,2)").alias("v"), "b.sign")
+               .select("v.merchant_id", "v.date_id", (F.col("v.conversion_value") * F.col("sign")).alias("revenue"),
+                       F.col("sign").alias("conversions"), F.when(F.col("v.conversion_value").isNull(), 0).otherwise(F.col("sign")).alias("valued")))
     return _start(changes, checkpoint, trigger, partial(_keep, _merchant_days(stream.sparkSession, sink)), mode="update")
 
 
