@@ -96,15 +96,18 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """The rank of each suffix of ``data`` by its first ``depth`` bytes (8, 16, 32, ...); equal prefixes, equal ranks."""
-    padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
+    padded = np.r_[data, np.zeros(8, np.uint8)]
     key = np.zeros(len(data), np.uint64)
     for i in range(8):
-        key = (key << np.uint64(8)) | padded[i:i + len(data)]
-    order, known = np.argsort(key), 8
+        key <<= np.uint64(8)
+        key |= padded[i:i + len(data)]
+    order, known = np.argsort(key).astype(np.int32), 8
     key = key[order]
-    start = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], np.arange(len(key)), 0))
-    ranks = np.zeros(len(data) + depth, np.int64)
-    ranks[order] = start + 1
+    start = np.where(np.r_[True, key[1:] != key[:-1]], np.arange(len(key), dtype=np.int32), np.int32(0))
+    del key
+    ranks = np.zeros(len(data) + depth, np.int32)
+    ranks[order] = np.maximum.accumulate(start) + 1
+    del start
     while known < depth:
         # Suffixes that tie with a neighbour; the others have their final rank.
         rank = ranks[order]
@@ -112,35 +115,41 @@ def prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
         order = order[tied | np.r_[tied[1:], False]]
         if not len(order):
             break
-        rank, then = ranks[order], ranks[order + known]
-        sorting = np.argsort((rank << 32) | then)
-        order, rank, then = order[sorting], rank[sorting], then[sorting]
-        place = np.arange(len(order))
-        group = np.maximum.accumulate(np.where(np.r_[True, rank[1:] != rank[:-1]], place, 0))
-        part = np.maximum.accumulate(np.where(np.r_[True, (rank[1:] != rank[:-1]) | (then[1:] != then[:-1])], place, 0))
+        key = ranks[order].astype(np.int64) << 32
+        key |= ranks[order + known]
+        sorting = np.argsort(key)
+        order, key = order[sorting], key[sorting]
+        del sorting
+        rank, place = (key >> 32).astype(np.int32), np.arange(len(order), dtype=np.int32)
+        group = np.maximum.accumulate(np.where(np.r_[True, rank[1:] != rank[:-1]], place, np.int32(0)))
+        part = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], place, np.int32(0)))
         ranks[order] = rank + part - group
         known *= 2
     return ranks
 
 
-def repeated_windows(parts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Windows of one shard: ``(part, doc, start, hash, repeated)``; the earliest of equal windows is not repeated.
+def repeated_windows(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Windows of one shard: ``(data, at, part, repeated)``; the earliest of equal windows is not repeated.
 
-    Parts that can have equal windows are ordered by document and start.
+    Parts that can have equal windows are ordered by document and start. ``at`` is a window's place in ``data``, the bytes of
+    all parts. A shard is far smaller than 2 GB, so 32 bits hold any place in it.
     """
     data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])
-    ranks, begin = prefix_ranks(data, 64), np.cumsum(sizes) - sizes
-    count = np.maximum(sizes - LENGTH + 1, 0)
-    part = np.repeat(np.arange(len(parts)), count)
-    inner = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
-    at, doc, start = begin[part] + inner, docs[part], starts[part] + inner
-    key = (ranks[at] << 32) | ranks[at + LENGTH - 64]
-    order = np.argsort(key)
+    begin, count = np.cumsum(sizes) - sizes, np.maximum(sizes - LENGTH + 1, 0)
+    part = np.repeat(np.arange(len(parts), dtype=np.int32), count)
+    at = np.arange(len(part), dtype=np.int32) + np.repeat((begin - np.cumsum(count) + count).astype(np.int32), count)
+    ranks = prefix_ranks(data, 64)
+    key = ranks[at].astype(np.int64) << 32
+    key |= ranks[at + (LENGTH - 64)]
+    del ranks
+    order = np.argsort(key).astype(np.int32)
     key = key[order]
     group = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-    first = np.empty(len(key), np.int64)
-    first[order] = np.repeat(np.minimum.reduceat(order, group), np.diff(np.r_[group, len(key)])) if len(key) else first
-    return part, doc, start, span_hashes(data, at, at + LENGTH), first != np.arange(len(first))
+    del key
+    repeated = np.ones(len(order), bool)
+    if len(order):
+        repeated[np.minimum.reduceat(order, group)] = False
+    return data, at, part, repeated
 
 
 def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -161,17 +170,25 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def shard(rows, following):
         nonlocal open_anchor, seen
         kinds, docs, starts = (np.array(x, np.int64) for x in list(zip(*rows))[:3])
-        part, doc, start, hashes, repeated = repeated_windows([r[3] for r in rows], docs, starts)
-        if open_anchor is not None:
-            place = np.minimum(np.searchsorted(seen, hashes), max(len(seen) - 1, 0))
-            repeated |= (kinds[part] == open_anchor) & (len(seen) > 0) & (seen[place] == hashes if len(seen) else False)
+        data, at, part, repeated = repeated_windows([r[3] for r in rows])
+        first = np.r_[0, np.cumsum([len(r[3]) for r in rows])]
+
+        def hashes(windows):
+            return span_hashes(data, at[windows], at[windows] + LENGTH)
+
+        if open_anchor is not None and len(seen):
+            mine = np.flatnonzero((kinds == open_anchor)[part])
+            looked_up = hashes(mine)
+            place = np.minimum(np.searchsorted(seen, looked_up), len(seen) - 1)
+            repeated[mine] |= seen[place] == looked_up
         if following != kinds[-1]:
             open_anchor, seen = None, seen[:0]
         else:
-            fresh = hashes[(kinds[part] == following) & ~repeated]
+            fresh = hashes(np.flatnonzero((kinds == following)[part] & ~repeated))
             seen = np.union1d(seen, fresh) if open_anchor == following else np.unique(fresh)
             open_anchor = following
-        return _spans(doc[repeated], start[repeated])
+        part, at = part[repeated], at[repeated]
+        return _spans(docs[part], starts[part] + at - first[part])
 
     # Equal stretches of an anchor need their suffixes sorted only once: all windows of the later ones are repeated.
     group, texts, copied = [], set(), []

@@ -3,15 +3,17 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starlens.llm import packing
+from starlens.llm import packing, repeated_text
 from starlens.llm.mixing import mix_sources
 from starlens.llm.near_duplicates import near_duplicates
 from starlens.llm.packing import pack_documents
@@ -175,3 +177,22 @@ def test_each_shard_has_the_mixture_of_the_corpus(spark):
         counts[source[r.doc_id], r.shard] += 1
     for name, total in Counter(source.values()).items():
         assert all(abs(counts[name, shard] - total / 8) <= 2 for shard in range(8))
+
+
+def test_a_shard_of_repeated_passages_takes_little_memory():
+    """Pairs of random pieces, made up for the test, that are equal but for their last byte."""
+    size = repeated_text.SHARD_BYTES
+    data = np.random.default_rng(1).integers(97, 123, size // 2, np.uint8).tobytes()
+    rows = [(i // 1024, i // 1024 * 2 + twin, 0, data[i:i + 1024] + end, False)
+            for i in range(0, len(data), 1024) for twin, end in enumerate((b"a", b"b"))]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_())
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "doc_id", "start", "bytes", "periodic"])
+    tracemalloc.start()
+    try:
+        spans = [span for found in repeated_text._repeats(iter([batch])) for span in found.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(s["doc_id"] for s in spans) == list(range(1, len(rows), 2))
+    assert {(s["begin"], s["end"]) for s in spans} == {(0, 1024)}
+    assert peak < 80 * size
