@@ -38,6 +38,7 @@ COMPONENTS = BANDS * ROWS
 CELLS = 512
 RUN_BYTES = 1 << 18  # text whose shingles are held at a time
 POINTS = 1 << 14  # points drawn at a time, if no more shingles than that go on
+ID_CELLS = 1 << 25  # of the bitmap that keeps rows nobody asked for out of shuffles: 4 MB
 PIVOTS = 2  # members of a bucket's largest class that the others are compared with before all pairs are
 
 _SEPARATOR = np.ones(256, bool)
@@ -178,6 +179,28 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose ``doc_id`` isn't in ``ids``; a join with ``ids`` settles the rest.
+
+    Joining large texts shuffles all of them, however few are wanted. A bitmap of hashed ids, whose size is bounded, drops
+    the others where they are read.
+    """
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_CELLS))
+    bucket, place = F.bitmap_bucket_number(cell), F.bitmap_bit_position(cell)
+    marks = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring(F.col("marks"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marks), bucket == F.col("bucket"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is in ``ids``, which has none twice.
+
+    This isn't a semi-join, because Spark would run that first, and so shuffle all rows.
+    """
+    return likely(rows, ids).join(ids, "doc_id")
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of all documents in ``links`` (``a, b``): the smallest id each can be reached from.
 
@@ -195,15 +218,16 @@ def linked_classes(links: DataFrame) -> DataFrame:
             return classes.select(F.col("a").alias("doc_id"), F.col("c").alias("class_id"))
 
 
-def shared_elements(elements: DataFrame) -> DataFrame:
-    """``doc_id, n, shared``: how many elements each document has, and how many of them another one has too.
+def shared_elements(elements: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, n, shared`` for the documents in ``ids``: how many elements each has, and how many of them another one has too.
 
     Two documents have at most the smaller ``shared`` in common, which rules out most pairs of copies with edits of their own.
     """
-    each = elements.select("doc_id", "elements").mapInArrow(_listed, "doc_id long, elements array<long>").select("doc_id", F.explode("elements").alias("element"))
+    each = with_ids(elements.select("doc_id", "elements"), ids).mapInArrow(_listed, "doc_id long, elements array<long>").select("doc_id", F.explode("elements").alias("element"))
     alone = (each.groupBy("element").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
              .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    return (elements.select("doc_id", (F.octet_length("elements") / 8).cast("long").alias("n")).join(alone, "doc_id", "left")
+    sizes = elements.select("doc_id", (F.octet_length("elements") / 8).cast("long").alias("n")).join(ids, "doc_id", "left_semi")
+    return (sizes.join(alone, "doc_id", "left")
             .select("doc_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")))
 
 
@@ -254,13 +278,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = bands.join(crowded, "band").transform(saved)
     members = members.select("band", "doc_id").join(members.groupBy("doc_id").agg(F.sum("n").alias("reach")), "doc_id").transform(saved)
-    elements = (rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    elements = (with_ids(rows, members.select("doc_id").distinct()).dropDuplicates(["doc_id"])
                 .mapInArrow(_elements, "doc_id long, elements binary, parity array<long>").transform(saved))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = both = pairs.transform(saved)
         for side in "ab":
-            pairs = pairs.join(elements.select(F.col("doc_id").alias(side), F.col("elements").alias(f"{side}_elements")), side)
-        return pairs.select("a", "b", "a_elements", "b_elements").mapInArrow(_similar, "a long, b long")
+            wanted = likely(elements.select("doc_id", "elements"), pairs.select(F.col(side).alias("doc_id")))
+            both = both.join(wanted.select(F.col("doc_id").alias(side), F.col("elements").alias(f"{side}_elements")), side)
+        return both.select("a", "b", "a_elements", "b_elements").mapInArrow(_similar, "a long, b long")
 
     classes = elements.select("doc_id", F.col("doc_id").alias("class_id"))
     links = classes.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
@@ -270,7 +296,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         classes = members.select("doc_id").distinct().join(linked_classes(links), "doc_id", "left").select(
             "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).transform(saved)
     left = mixed_buckets(members, classes, PIVOTS).transform(saved)
-    left = (left.join(shared_elements(elements.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
+    left = (left.join(shared_elements(elements, left.select("doc_id").distinct()), "doc_id")
             .join(elements.select("doc_id", "parity"), "doc_id"))
     minor = left.where("class_id <> main").select(
         "band", F.col("doc_id").alias("b"), F.col("class_id").alias("other"), F.col("n").alias("m"), F.col("shared").alias("also"),

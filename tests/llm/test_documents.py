@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from starlens.llm import packing, repeated_text
 from starlens.llm.mixing import mix_sources
-from starlens.llm.near_duplicates import near_duplicates
+from starlens.llm.near_duplicates import likely, near_duplicates, with_ids
 from starlens.llm.packing import pack_documents
 from starlens.llm.quality import score_quality
 from starlens.llm.repeated_text import without_repeats
@@ -108,6 +108,19 @@ def test_classes_of_edited_copies_match_a_comparison_of_all_pairs(spark):
     assert dict(near_duplicates(documents).collect()) == dict(enumerate(expected))
 
 
+def test_rows_of_other_documents_are_dropped_before_the_join(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
+    wanted = spark.range(-20_000, 20_000, 7).selectExpr("id AS doc_id")
+    found = likely(rows, wanted.union(wanted)).collect()
+    assert len(found) == len(set(found)) < 6_000
+    expected = [(i, str(i)) for i in range(-20_000, 20_000, 7)]
+    assert set(expected) <= set(found)
+    kept = with_ids(rows, wanted)
+    assert sorted(kept.collect()) == expected
+    joins = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert ["strategy=broadcast" in line for line in joins] == [False, True]  # the last runs first
+
+
 def test_packed_pieces_have_the_tokenizer_s_ids(documents, rows):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     packed = pack_documents(documents, packing.default_tokenizer()).collect()
