conversion_cube: users are counted without multiplying their rows by eight

Symptom: The cube spilled to disk and shuffled five times its input.
Evidence: Every row of a user was copied for each of the eight groupings before users were counted. With 1.8 million facts, 4 cores and a 2 GB heap, that step spilled 117 MB to disk and a task held up to 343 MB.
Fix: A user's rows are brought together once and sorted, and the user counts at the first row of each group. Only the sums of each country, category and month go through the eight groupings. The sorting step keeps the session's number of shuffle partitions.
Effect: at 1 GB of input CPU 1010 -> 400 s, shuffle 2.16 -> 1.19 GB, spill 1.27 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 65 -> 8 s, peak JVM execution memory of a task 906 -> 269 MB; at 6 GB of input CPU 5228 -> 1223 s, shuffle 13.36 -> 6.05 GB, spill 9.10 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 118 -> 13 s, peak JVM execution memory of a task 1779 -> 436 MB; with hot keys, at 1 GB of input CPU 920 -> 385 s, shuffle 2.12 -> 1.17 GB, spill 1.26 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 59 -> 7 s, peak JVM execution memory of a task 906 -> 269 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.joins import join_dimension
@@ -13,22 +13,54 @@ from starlens.tables import read_table
 DIMENSIONS = {"merchant_country": "by_country", "category_name": "by_category", "month": "by_month"}
 
 
+# Every choice of dimensions is the beginning of one of these orders.
+ORDERS = [["merchant_country", "category_name", "month"], ["category_name", "month", "merchant_country"],
+          ["month", "merchant_country", "category_name"]]
+# For each value of grouping_id(), from all dimensions (0) to none (7): the order that begins with them, and how many they are.
+BEGINNINGS = [(0, 3), (0, 2), (2, 2), (0, 1), (1, 2), (1, 1), (2, 1), (0, 0)]
+
+
+def _values_shared(order: list[str]) -> Column:
+    """How many leading values of ``order`` a row shares with the same user's row before it in that order; -1 for the first."""
+    rows = Window.partitionBy("user_id", "spread").orderBy(*order)
+    shared = F.when(F.row_number().over(rows) == 1, -1)
+    for size, column in enumerate(order[:-1]):
+        shared = shared.when(~F.col(column).eqNullSafe(F.lag(column).over(rows)), size)
+    return shared.otherwise(len(order) - 1)
+
+
 def conversion_cube(facts: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
     """One row for each combination of country, category and month, and for each subtotal up to the grand total.
 
     A dimension that a row isn't grouped by is null and its ``by_`` column false; a null in a grouped one is a group of its
-    own. Every delivered row counts, also without a merchant or category. Facts are reduced to one row per merchant,
-    category, month and user before they are joined and multiplied by the eight groupings. No rows give no groups.
+    own. Every delivered row counts, also without a merchant or category. No rows give no groups.
+
+    A user counts in a group at the first of their rows there, which sorting finds. So only the sums of each country,
+    category and month are multiplied by the eight groupings, not the rows of each user.
     """
-    per_user = facts.groupBy("merchant_id", "category_id", F.floor(F.col("date_id") / 100).cast("int").alias("month"), "user_id").agg(
-        F.sum("conversion_value").cast(MONEY_SUM).alias("value"), F.count(F.lit(1)).alias("rows"))
-    named = join_dimension(join_dimension(per_user, merchants.select("merchant_id", F.col("country").alias("merchant_country")),
+    month = F.floor(F.col("date_id") / 100).cast("int").alias("month")
+    named = join_dimension(join_dimension(facts.select("merchant_id", "category_id", month, "user_id", "conversion_value"),
+                                          merchants.select("merchant_id", F.col("country").alias("merchant_country")),
                                           "merchant_id", "left"),
                            categories.select("category_id", "category_name"), "category_id", "left")
-    totals = named.cube(*DIMENSIONS).agg(
+    per_user = named.groupBy(*DIMENSIONS, "user_id").agg(
+        F.sum("conversion_value").cast(MONEY_SUM).alias("value"), F.count(F.lit(1)).alias("rows"))
+    # Rows without a user count for no user, so they needn't meet in one task.
+    per_user = per_user.withColumn("spread", F.when(F.col("user_id").isNull(), F.xxhash64(*DIMENSIONS)))
+    # Sorted rows take many times their shuffled size; a set number of partitions keeps Spark from merging them by that size.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_user = per_user.repartition(partitions, "user_id", "spread")
+    for i, order in enumerate(ORDERS):
+        per_user = per_user.withColumn(f"shared_{i}", _values_shared(order))
+    users = {f"users_{grouping}": F.count_if(F.col("user_id").isNotNull() & (F.col(f"shared_{i}") < size))
+             for grouping, (i, size) in enumerate(BEGINNINGS)}
+    finest = per_user.groupBy(*DIMENSIONS).agg(
+        F.sum("value").cast(MONEY_SUM).alias("value"), F.sum("rows").alias("rows"),
+        *[count.alias(name) for name, count in users.items()])
+    totals = finest.cube(*DIMENSIONS).agg(
         *[(F.grouping(column) == 0).alias(flag) for column, flag in DIMENSIONS.items()],
         F.sum("value").cast(MONEY_SUM).alias("revenue"), F.sum("rows").alias("conversions"),
-        F.count_distinct("user_id").alias("distinct_users"))
+        F.array(*[F.sum(name) for name in users])[F.grouping_id()].alias("distinct_users"))
     return totals.select(*DIMENSIONS.values(), *DIMENSIONS, "revenue", "conversions", "distinct_users")
 
 

@@ -355,3 +355,29 @@ def test_pair_counts_match_a_brute_force_count_across_chunks(spark):
         for pair in combinations(sorted(items), 2):
             expected[pair] = expected.get(pair, 0) + 1
     assert got == expected
+
+
+def test_the_cube_counts_each_user_once_in_every_group(spark):
+    from itertools import product
+
+    from starlens.plans.cube import conversion_cube
+
+    # Made-up facts: rows without a user, merchant or category, repeated rows, and an id that a dimension has twice.
+    rows = [(date, user, merchant, category, Decimal(n % 5) if n % 7 else None) for n, (date, user, merchant, category) in enumerate(
+        product((20250131, 20250201, 20250228), (1, 2, 3, None), (1, 2, 3, None), (1, 2, None))) if n % 4 != 1] * 2
+    countries, names = {1: ["DE"], 2: ["FR", "DE"], 3: [None]}, {1: ["a"], 2: ["b"]}
+    expected = {}
+    for date, user, merchant, category, value in rows:
+        for values in product(countries.get(merchant, [None]), names.get(category, [None]), [date // 100]):
+            for flags in product((True, False), repeat=3):
+                group = expected.setdefault(flags + tuple(v if by else None for v, by in zip(values, flags)), ([], set()))
+                group[0].append(value)
+                group[1].add(user)
+    got = conversion_cube(
+        spark.createDataFrame(rows, "date_id int, user_id long, merchant_id long, category_id long, conversion_value decimal(18,2)"),
+        spark.createDataFrame([(k, v) for k, vs in countries.items() for v in vs], "merchant_id long, country string"),
+        spark.createDataFrame([(k, v) for k, vs in names.items() for v in vs], "category_id long, category_name string")).collect()
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in got} == {
+        key: (sum(v for v in values if v is not None) if any(v is not None for v in values) else None, len(values), len(users - {None}))
+        for key, (values, users) in expected.items()}
+    assert len(got) == len(expected)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starlens.plans import conversions, retail, text
+from starlens.plans import conversions, cube, retail, text
 
 
 def plan_of(df) -> str:
@@ -71,3 +71,8 @@ def test_reports_agree_when_the_dimensions_are_too_large_to_broadcast(spark, sf0
     assert "partial_sum" in plan_of(merchant)
     assert Counter(merchant.collect()) == broadcast["merchant"]
     assert Counter(category.collect()) == broadcast["category"]
+
+
+def test_the_cube_multiplies_sums_by_its_groupings_and_not_the_rows_of_each_user(spark, sf001):
+    expands = [line for line in plan_of(cube.run_conversion_cube(spark, sf001)).splitlines() if "Expand " in line]
+    assert len(expands) == 1 and "user_id" not in expands[0]
