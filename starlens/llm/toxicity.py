op10_score_toxicity: distinct subwords are found by sorting

Symptom: Scoring texts for toxicity took far more CPU time than reading them and adding up their weights should.
Evidence: In a profile of one process, np.unique took three quarters of the time: it puts all subwords of a run of text into a hash table before it sorts the distinct ones. Searching the text that each subword belongs to took another 5 %.
Fix: The subwords are sorted as they are and neighbours compared, and each byte's text is looked up instead of searched. The scores of 20,000 documents are the same to the last bit.
Effect: at 0.6 GB of input CPU 413 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3250 -> 2088 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 76 -> 46 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 334 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,8 +58,12 @@ def _chunk_ngrams(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 def subword_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(rows, buckets)`` of the distinct subwords of each text, sorted by row, for one run of texts at a time."""
     for first, data, offsets in text_chunks(pc.utf8_lower(texts), RUN_BYTES):
-        keys = [(np.searchsorted(offsets, at, side="right") - 1 << BUCKET_BITS) + ids for at, ids in _chunk_ngrams(data)]
-        keys = np.unique(np.concatenate(keys))
+        rows = np.repeat(np.arange(len(offsets) - 1) << BUCKET_BITS, np.diff(offsets))
+        keys = np.concatenate([rows[at] + ids for at, ids in _chunk_ngrams(data)])
+        keys.sort()  # takes a fraction of the time of np.unique
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        keys = keys[new]
         yield first + (keys >> BUCKET_BITS), keys & (BUCKETS - 1)
 
 

@@ -20,7 +20,7 @@ from starlens.llm.packing import pack_documents
 from starlens.llm.quality import score_quality
 from starlens.llm.repeated_text import without_repeats
 from starlens.llm.sharding import interleaved_shards
-from starlens.llm.toxicity import score_toxicity
+from starlens.llm.toxicity import BUCKET_BITS, SIZES, score_toxicity, subwords
 
 # The extra columns carry names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, size int, shard string, class_id long"
@@ -209,3 +209,16 @@ def test_a_shard_of_repeated_passages_takes_little_memory():
     assert sorted(s["doc_id"] for s in spans) == list(range(1, len(rows), 2))
     assert {(s["begin"], s["end"]) for s in spans} == {(0, 1024)}
     assert peak < 80 * size
+
+
+def test_subwords_are_distinct_in_each_text_and_sorted():
+    # Made-up texts: none, empty, without words, repeated words, several bytes a letter, and more than is read in one run.
+    texts = [None, "", " .,! ", "Ab ab AB abc", "na\u00efve caf\u00e9s", "one two-three  one", "longer text " * 30000, "x", None]
+    expected = []
+    for row, text in enumerate(texts):
+        data = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in f" {(text or '').lower()} ".encode())
+        grams = {data[i:i + n] for n in SIZES for i in range(len(data) - n + 1) if 32 not in data[i + 1:i + n - 1]}
+        buckets = {(int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15) % 2**64 >> 64 - BUCKET_BITS for gram in grams}
+        expected += [(row, bucket) for bucket in sorted(buckets)]
+    assert [*zip(*(x.tolist() for x in subwords(pa.array(texts))))] == expected
+    assert [len(x) for x in subwords(pa.array([], pa.string()))] == [0, 0]
